@@ -108,28 +108,54 @@ def assess(latest: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> Data
     )
 
 
-def finish_clean(assessed: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
-    """Clean-session columns of the rows whose status is ok."""
-    ok = assessed.filter(F.col("status") == "ok")
+def clean_projection(params: CleaningParams = DEFAULT_CLEANING) -> list[F.Column]:
+    """The clean-session columns computed from an assessed version."""
     idle = F.greatest(F.col("session_hours") - F.col("charging_hours"), F.lit(0.0))
     util = F.when(
         F.col("session_hours") > 0, clip(F.col("charging_hours") / F.col("session_hours"), 0.0, 1.0)
     ).otherwise(F.lit(0.0))
-    return ok.select(
-        "session_id",
-        "station_id",
+    return [
+        F.col("session_id"),
+        F.col("station_id"),
         F.coalesce(strip_label("site"), F.lit("unknown")).alias("site_label"),
-        "user_id",
-        "connect_ts",
-        "disconnect_ts",
-        "done_ts",
-        "kwh",
-        "session_hours",
-        "charging_hours",
+        F.col("user_id"),
+        F.col("connect_ts"),
+        F.col("disconnect_ts"),
+        F.col("done_ts"),
+        F.col("kwh"),
+        F.col("session_hours"),
+        F.col("charging_hours"),
         idle.alias("idle_hours"),
         util.alias("utilization"),
         (F.col("kwh") * F.lit(params.flat_price)).alias("revenue"),
-    )
+    ]
+
+
+def finish_clean(assessed: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
+    """Clean-session columns of the rows whose status is ok."""
+    return assessed.filter(F.col("status") == "ok").select(*clean_projection(params))
+
+
+STATE_COLUMNS = ["session_id", "modified_at", "status", *[c for c in CLEAN_COLUMNS if c != "session_id"]]
+
+
+def version_states(assessed: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
+    """Each assessed version with its status and clean columns, for keyed merges.
+
+    Rejected versions are kept (as tombstones) so a later merge knows the
+    session's newest stamp and removes any older clean row.
+    """
+    cols = clean_projection(params)
+    return assessed.select(cols[0], "modified_at", "status", *cols[1:])
+
+
+def newest_state(states: DataFrame) -> DataFrame:
+    """Keep the newest state per session (equal stamps are copies)."""
+    return latest_versions(states)
+
+
+def clean_from_states(states: DataFrame) -> DataFrame:
+    return states.filter(F.col("status") == "ok").select(*CLEAN_COLUMNS)
 
 
 def finish_quarantine(assessed: DataFrame) -> DataFrame:

@@ -1,0 +1,80 @@
+"""A keyed table kept current by merges, with versions and a commit log.
+
+Merges never overwrite the version they read: version ``v + 1`` is written
+from version ``v`` and the batch, then ``v + 1`` is appended to the commit
+log.  A merge that stops before its commit leaves the table at ``v``;
+running it again writes ``v + 1`` again from the same inputs, so a restarted
+stream (whose checkpoint replays the unfinished batch under the same id)
+converges to the same table, with nothing lost or counted twice.
+
+Layout under ``root``: ``state/version=<n>/`` holds each version, and
+``commits/`` is a small Parquet log of committed version numbers.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kilowatt.sources.sinks import write_table
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.state_dir = os.path.join(root, "state")
+        self.commit_dir = os.path.join(root, "commits")
+
+    def committed(self) -> int | None:
+        """The latest committed version, or None before the first commit."""
+        try:
+            log = self.spark.read.parquet(self.commit_dir)
+        except Exception:
+            return None
+        row = log.agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def committed_at_most(self, version: int) -> int | None:
+        try:
+            log = self.spark.read.parquet(self.commit_dir)
+        except Exception:
+            return None
+        row = log.filter(F.col("version") <= version).agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table at ``version`` (default: the latest committed); empty before any commit."""
+        v = self.committed() if version is None else version
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(os.path.join(self.state_dir, f"version={v}"))
+
+    def write_version(self, df: DataFrame, version: int) -> None:
+        write_table(df.select(*[f.name for f in self.schema.fields]), os.path.join(self.state_dir, f"version={version}"))
+        log = self.spark.createDataFrame([(version,)], "version long")
+        log.write.mode("append").parquet(self.commit_dir)
+
+    def merge(self, batch: DataFrame, merge: Merge, version: int | None = None) -> int:
+        """Write ``merge(current, batch)`` as the next version and commit it.
+
+        With ``version`` given (a stream's batch id), the merge reads the
+        latest version committed before it and writes ``version + 1``, so a
+        replayed batch rewrites the same version from the same input.
+        """
+        if version is None:
+            base = self.committed()
+            target = 0 if base is None else base + 1
+        else:
+            base = self.committed_at_most(version)
+            target = version + 1
+        current = self.read(base) if base is not None else self.spark.createDataFrame([], self.schema)
+        self.write_version(merge(current, batch), target)
+        return target
