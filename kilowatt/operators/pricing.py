@@ -27,6 +27,7 @@ from kilowatt.functions.expressions import (
     utc_hour,
     utc_weekday,
 )
+from kilowatt.operators.sessions import CLEAN_SESSIONS_SQL
 
 SCHEDULE_COLUMNS = [
     "hour",
@@ -210,3 +211,99 @@ __all__ = [
     "offpeak_uplift",
     "week_grid",
 ]
+
+
+# DuckDB statements of the tariff queries over the clean sessions, used to
+# check the Spark operators.
+
+DEMAND_PROFILE_SQL = CLEAN_SESSIONS_SQL + """
+SELECT hour, day_of_week, avg(utilization) AS predicted_util, sum(kwh) AS kwh, count(*) AS session_count
+FROM clean_sessions GROUP BY hour, day_of_week
+"""
+
+_PRICED_CELLS_SQL = """
+, profile AS (
+  SELECT {by} hour, day_of_week, avg(utilization) AS predicted_util, sum(kwh) AS kwh, count(*) AS session_count
+  FROM clean_sessions GROUP BY {by} hour, day_of_week
+),
+priced AS (
+  SELECT *, CASE WHEN predicted_util >= 0.8 THEN 1.3 + 0.5 * least((predicted_util - 0.8) / 0.2, 1.0)
+                 WHEN predicted_util <= 0.3 THEN 0.85 - 0.25 * least((0.3 - predicted_util) / 0.3, 1.0)
+                 ELSE 1.0 END AS tariff_multiplier
+  FROM profile
+),
+projected AS (
+  SELECT *, 15.0 AS old_price, 15.0 * tariff_multiplier AS new_price,
+         1.0 - 0.3 * (15.0 * tariff_multiplier - 15.0) / 15.0 AS f,
+         CASE WHEN hour <= 6 OR hour >= 22 THEN 'Off-Peak'
+              WHEN hour BETWEEN 7 AND 9 OR hour BETWEEN 14 AND 16 THEN 'Shoulder' ELSE 'Peak' END AS period
+  FROM priced
+),
+schedule AS (
+  SELECT {by} hour, day_of_week, predicted_util, kwh, session_count, tariff_multiplier, old_price, new_price, period,
+         kwh * f AS kwh_adj, session_count AS sessions_old, CAST(roundbankers(session_count * f, 0) AS BIGINT) AS sessions_new,
+         least(greatest(predicted_util * f, 0.0), 1.0) AS util_after,
+         old_price * kwh AS revenue_old, new_price * kwh * f AS revenue_new, new_price * kwh * f - old_price * kwh AS revenue_diff
+  FROM projected
+)
+"""
+
+SCHEDULE_SQL = CLEAN_SESSIONS_SQL + _PRICED_CELLS_SQL.format(by="")
+
+TARIFF_SCHEDULE_SQL = SCHEDULE_SQL + "SELECT * FROM schedule"
+
+SITE_TARIFF_SCHEDULE_SQL = CLEAN_SESSIONS_SQL + _PRICED_CELLS_SQL.format(by="site_label,") + """
+SELECT site_label, hour, day_of_week, predicted_util, kwh, session_count, tariff_multiplier, new_price, period,
+       kwh_adj, sessions_new, util_after, revenue_old, revenue_new, revenue_diff FROM schedule
+"""
+
+TARIFF_SUMMARY_SQL = SCHEDULE_SQL + """
+, s AS (
+  SELECT sum(revenue_old) AS o, sum(revenue_new) AS n, avg(predicted_util) AS ub, avg(util_after) AS ua,
+         sum(sessions_old) FILTER (WHERE period = 'Off-Peak') AS so, sum(sessions_new) FILTER (WHERE period = 'Off-Peak') AS sn
+  FROM schedule
+)
+SELECT 'total_revenue_old' AS metric, roundbankers(o * 100, 0) / 100 AS value FROM s
+UNION ALL SELECT 'total_revenue_new', roundbankers(n * 100, 0) / 100 FROM s
+UNION ALL SELECT 'revenue_gain_pct', roundbankers(CASE WHEN o = 0 THEN 0 ELSE (n - o) * 100.0 / o END * 100, 0) / 100 FROM s
+UNION ALL SELECT 'util_before', roundbankers(ub * 10000, 0) / 10000 FROM s
+UNION ALL SELECT 'util_after', roundbankers(ua * 10000, 0) / 10000 FROM s
+UNION ALL SELECT 'offpeak_uplift_pct', roundbankers(coalesce(CASE WHEN so = 0 THEN 0 ELSE (sn - so) * 100.0 / so END, 0) * 100, 0) / 100 FROM s
+"""
+
+HOURLY_TARIFF_SQL = SCHEDULE_SQL + """
+SELECT hour, avg(tariff_multiplier) AS mean_multiplier, 15.0 * avg(tariff_multiplier) AS hourly_price,
+       CASE WHEN 15.0 * avg(tariff_multiplier) > 15.0 THEN 'above' WHEN 15.0 * avg(tariff_multiplier) < 15.0 THEN 'below' ELSE 'flat' END AS direction
+FROM schedule GROUP BY hour
+"""
+
+PERIOD_REVENUE_CHANGE_SQL = SCHEDULE_SQL + """
+SELECT period, sum(revenue_old) AS revenue_old, sum(revenue_new) AS revenue_new,
+       CASE WHEN sum(revenue_old) = 0 THEN 0.0 ELSE (sum(revenue_new) - sum(revenue_old)) * 100.0 / sum(revenue_old) END AS change_pct
+FROM schedule GROUP BY period
+"""
+
+UTILIZATION_SHIFT_SQL = SCHEDULE_SQL + """
+, vals AS (
+  SELECT 'before' AS which, predicted_util AS v FROM schedule UNION ALL SELECT 'after', util_after FROM schedule
+),
+bins AS (
+  SELECT w.which, b.bin FROM (VALUES ('before'), ('after')) w(which), range(1, 40) b(bin)
+)
+SELECT bins.which, CAST(bins.bin AS INTEGER) AS bin,
+       (SELECT count(*) FROM vals WHERE vals.which = bins.which
+          AND least(greatest(CAST(floor(v * 39) AS BIGINT) + 1, 1), 39) = bins.bin) AS cells
+FROM bins
+"""
+
+MULTIPLIER_GRID_SQL = SCHEDULE_SQL + """
+SELECT d.d AS day_of_week, ['Mon','Tue','Wed','Thu','Fri','Sat','Sun'][d.d + 1] AS day_label, h.h AS hour,
+       s.tariff_multiplier AS multiplier
+FROM range(7) d(d) CROSS JOIN range(24) h(h)
+LEFT JOIN schedule s ON s.day_of_week = d.d AND s.hour = h.h
+"""
+
+OFFPEAK_UPLIFT_SQL = SCHEDULE_SQL + """
+SELECT hour, sum(sessions_old) AS sessions_old, sum(sessions_new) AS sessions_new
+FROM schedule WHERE period = 'Off-Peak' GROUP BY hour
+"""

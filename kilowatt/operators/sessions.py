@@ -247,3 +247,101 @@ def queue_length_proxy(clean: DataFrame) -> DataFrame:
 
 def distinct_sites(clean: DataFrame) -> DataFrame:
     return clean.groupBy("site_label").agg(F.count(F.lit(1)).alias("sessions"))
+
+
+# DuckDB statement of session cleaning, used to check the Spark operators.
+# Times are naive UTC timestamps; ``clean_sessions`` is the last view.
+def _parse_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[A-Za-z]{{3}}, \\d{{2}} [A-Za-z]{{3}} \\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} GMT') "
+        f"THEN try_strptime(substr({col}, 6, 20), '%d %b %Y %H:%M:%S') "
+        f"WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+        f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') "
+        f"WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}[+-]\\d{{2}}:\\d{{2}}') "
+        f"THEN try_strptime(substr({col}, 1, 19), '%Y-%m-%dT%H:%M:%S') "
+        f"- to_minutes(CAST((CASE WHEN substr({col}, 20, 1) = '-' THEN -1 ELSE 1 END) "
+        f"* (CAST(substr({col}, 21, 2) AS INTEGER) * 60 + CAST(substr({col}, 24, 2) AS INTEGER)) AS BIGINT)) END"
+    )
+
+
+SQL_WHITESPACE = r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CLEAN_SESSIONS_SQL = f"""
+WITH versions AS (
+  SELECT session_id, modified_at, station_id, site, user_id, connection_time, disconnect_time, kwh_delivered,
+         {_parse_sql('connection_time')} AS connect_ts,
+         {_parse_sql('disconnect_time')} AS disconnect_ts,
+         {_parse_sql('done_charging_time')} AS done_ts
+  FROM charge_sessions
+),
+latest AS (
+  SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY modified_at DESC) = 1
+),
+assessed AS (
+  SELECT *,
+         (epoch_us(disconnect_ts) - epoch_us(connect_ts)) / 3.6e9 AS session_hours,
+         (epoch_us(coalesce(done_ts, disconnect_ts)) - epoch_us(connect_ts)) / 3.6e9 AS charging_hours,
+         coalesce(CASE WHEN isnan(kwh_delivered) THEN NULL ELSE kwh_delivered END, 0.0) AS kwh,
+         CASE WHEN connect_ts IS NULL OR disconnect_ts IS NULL THEN 'missing_time'
+              WHEN (epoch_us(disconnect_ts) - epoch_us(connect_ts)) / 3.6e9 > 0
+               AND (epoch_us(disconnect_ts) - epoch_us(connect_ts)) / 3.6e9 < 48 THEN 'ok'
+              ELSE 'bad_duration' END AS status
+  FROM latest
+),
+clean_sessions AS (
+  SELECT session_id, station_id,
+         coalesce(lower(regexp_replace(site, '^{SQL_WHITESPACE}+|{SQL_WHITESPACE}+$', '', 'g')), 'unknown') AS site_label,
+         user_id, connect_ts, disconnect_ts, done_ts, kwh, session_hours, charging_hours,
+         greatest(session_hours - charging_hours, 0.0) AS idle_hours,
+         CASE WHEN session_hours > 0 THEN least(greatest(charging_hours / session_hours, 0.0), 1.0) ELSE 0.0 END AS utilization,
+         kwh * 15.0 AS revenue,
+         hour(connect_ts) AS hour, isodow(connect_ts) - 1 AS day_of_week, CAST(connect_ts AS DATE) AS date,
+         week(connect_ts) AS week, month(connect_ts) AS month
+  FROM assessed WHERE status = 'ok'
+)
+"""
+
+SESSION_INGEST_SQL = CLEAN_SESSIONS_SQL + """
+SELECT session_id, station_id, site_label, user_id, connect_ts, disconnect_ts, done_ts, kwh, session_hours,
+       charging_hours, idle_hours, utilization, revenue FROM clean_sessions
+"""
+
+PARSE_SESSION_TIMES_SQL = f"""
+SELECT DISTINCT session_id, modified_at,
+       {_parse_sql('connection_time')} AS connect_ts,
+       {_parse_sql('disconnect_time')} AS disconnect_ts,
+       {_parse_sql('done_charging_time')} AS done_ts
+FROM charge_sessions
+"""
+
+CLEANING_AUDIT_SQL = CLEAN_SESSIONS_SQL + """
+SELECT (SELECT count(*) FROM charge_sessions) AS rows_read, count(*) AS sessions,
+       count(*) FILTER (WHERE status = 'missing_time') AS dropped_missing_time,
+       count(*) FILTER (WHERE status = 'bad_duration') AS dropped_duration,
+       count(*) FILTER (WHERE status = 'ok') AS kept
+FROM assessed
+"""
+
+SESSION_QUARANTINE_SQL = CLEAN_SESSIONS_SQL + """
+SELECT session_id, modified_at, status AS reason, connection_time, disconnect_time,
+       CASE WHEN status = 'missing_time' THEN NULL ELSE session_hours END AS session_hours
+FROM assessed WHERE status <> 'ok'
+"""
+
+SESSION_CALENDAR_SQL = CLEAN_SESSIONS_SQL + """
+SELECT session_id, hour, day_of_week, dayname(connect_ts) AS day_name,
+       CASE WHEN day_of_week >= 5 THEN 1 ELSE 0 END AS is_weekend, month, date, week,
+       CASE WHEN hour BETWEEN 7 AND 10 OR hour BETWEEN 17 AND 20 THEN 'peak'
+            WHEN hour BETWEEN 11 AND 16 THEN 'shoulder' ELSE 'off-peak' END AS period
+FROM clean_sessions
+"""
+
+QUEUE_LENGTH_PROXY_SQL = CLEAN_SESSIONS_SQL + """
+SELECT session_id, station_id || '_' || strftime(connect_ts, '%Y-%m-%d_%H') AS station_hour_key,
+       count(*) OVER (PARTITION BY station_id, date_trunc('hour', connect_ts)) AS queue_length_proxy
+FROM clean_sessions
+"""
+
+DISTINCT_SITES_SQL = CLEAN_SESSIONS_SQL + """
+SELECT site_label, count(*) AS sessions FROM clean_sessions GROUP BY site_label
+"""
