@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULT_MONITORING, DEFAULT_TARIFF, MonitoringParams, TariffParams
+from kilowatt.operators.sessions import CLEAN_SESSIONS_SQL
 from kilowatt.functions.expressions import (
     TARIFF_PERIODS,
     clip,
@@ -328,3 +329,105 @@ def final_parameters(history: DataFrame, limits: MonitoringParams = DEFAULT_MONI
     s, d = next_bonuses(F.col("surge_bonus"), F.col("discount_bonus"), F.col("avg_utilization"), F.col("offpeak_util"), limits)
     e = next_elasticity(F.col("elasticity"), F.col("price_change_frac"), F.col("volume_change_frac"), limits)
     return last.select("policy_id", e.alias("elasticity"), s.alias("surge_bonus"), d.alias("discount_bonus"))
+
+
+# DuckDB statements of policy scoring, used to check the Spark operators.
+POLICY_PRICING_SQL = CLEAN_SESSIONS_SQL + """
+, cells AS (
+  SELECT date_trunc('week', connect_ts) AS window_start, hour, day_of_week, avg(utilization) AS util, sum(kwh) AS kwh
+  FROM clean_sessions GROUP BY 1, 2, 3
+),
+m AS (
+  SELECT c.*, p.policy_id, p.elasticity, p.surge_bonus, p.discount_bonus,
+         CASE WHEN util >= 0.8 THEN 1.3 + 0.5 * least((util - 0.8) / 0.2, 1.0)
+              WHEN util <= 0.3 THEN 0.85 - 0.25 * least((0.3 - util) / 0.3, 1.0) ELSE 1.0 END AS m0
+  FROM cells c CROSS JOIN tariff_policies p
+),
+priced AS (
+  SELECT *, CASE WHEN m0 > 1 THEN least(m0 + surge_bonus, 2.0) WHEN m0 < 1 THEN greatest(m0 - discount_bonus, 0.5) ELSE 1.0 END AS multiplier
+  FROM m
+),
+moved AS (
+  SELECT *, 15.0 * multiplier AS new_price, (15.0 * multiplier - 15.0) / 15.0 AS price_change,
+         -elasticity * (15.0 * multiplier - 15.0) / 15.0 AS volume_change
+  FROM priced
+),
+policy_cells AS (
+  SELECT policy_id, window_start, hour, day_of_week,
+         CASE WHEN hour <= 6 OR hour >= 22 THEN 'Off-Peak'
+              WHEN hour BETWEEN 7 AND 9 OR hour BETWEEN 14 AND 16 THEN 'Shoulder' ELSE 'Peak' END AS period,
+         util, kwh, multiplier, new_price, price_change, volume_change,
+         kwh * (1 + volume_change) AS kwh_adj,
+         least(greatest(util * (1 + volume_change), 0.0), 1.0) AS util_adj,
+         new_price * kwh * (1 + volume_change) AS revenue,
+         CASE WHEN least(greatest(util * (1 + volume_change), 0.0), 1.0) > 0.9
+              THEN (least(greatest(util * (1 + volume_change), 0.0), 1.0) - 0.9) * 150 ELSE 0.0 END AS wait_minutes,
+         elasticity, surge_bonus, discount_bonus
+  FROM moved
+)
+"""
+
+POLICY_PRICING_REPORT_SQL = POLICY_PRICING_SQL + """
+SELECT policy_id, window_start, hour, day_of_week, period, util, kwh, multiplier, new_price, price_change,
+       volume_change, kwh_adj, util_adj, revenue, wait_minutes FROM policy_cells
+"""
+
+POLICY_KPIS_SQL = POLICY_PRICING_SQL + """
+, kpis AS (
+  SELECT policy_id, window_start, sum(revenue) AS total_revenue, avg(util_adj) AS avg_utilization,
+         avg(wait_minutes) AS avg_wait_minutes, sum(revenue) / greatest(sum(kwh_adj), 1.0) AS pricing_efficiency,
+         coalesce(avg(util_adj) FILTER (WHERE period = 'Off-Peak'), 0.0) AS offpeak_util,
+         avg(price_change) AS price_change_frac, avg(volume_change) AS volume_change_frac,
+         any_value(elasticity) AS elasticity, any_value(surge_bonus) AS surge_bonus, any_value(discount_bonus) AS discount_bonus
+  FROM policy_cells GROUP BY policy_id, window_start
+)
+"""
+
+POLICY_KPIS_REPORT_SQL = POLICY_KPIS_SQL + """
+SELECT policy_id, window_start, total_revenue, avg_utilization, avg_wait_minutes, pricing_efficiency, offpeak_util,
+       price_change_frac, volume_change_frac FROM kpis
+"""
+
+RECOMMEND_BONUSES_SQL = POLICY_KPIS_SQL + """
+SELECT policy_id, window_start,
+       CASE WHEN avg_utilization > 0.75 THEN least(surge_bonus + 0.04, 0.30)
+            WHEN avg_utilization < 0.45 THEN greatest(surge_bonus - 0.02, -0.10) ELSE surge_bonus END AS next_surge_bonus,
+       CASE WHEN offpeak_util < 0.35 THEN least(discount_bonus + 0.04, 0.20) ELSE greatest(discount_bonus - 0.02, -0.05) END AS next_discount_bonus
+FROM kpis
+"""
+
+UPDATE_ELASTICITY_SQL = POLICY_KPIS_SQL + """
+SELECT policy_id, window_start,
+       0.9 * elasticity + 0.1 * abs(volume_change_frac) / greatest(abs(price_change_frac), 0.000001) AS next_elasticity
+FROM kpis
+"""
+
+MONITORING_SUMMARY_SQL = POLICY_KPIS_SQL + """
+, ends AS (
+  SELECT policy_id, arg_min(avg_wait_minutes, window_start) AS w0, arg_max(avg_wait_minutes, window_start) AS w1,
+         avg(abs(volume_change_frac)) AS resp, arg_max(pricing_efficiency, window_start) AS eff,
+         arg_max(avg_utilization, window_start) AS util, arg_max(total_revenue, window_start) AS rev
+  FROM kpis GROUP BY policy_id
+)
+SELECT policy_id,
+       roundbankers(CASE WHEN w0 > 0 THEN (w0 - w1) / w0 * 100 ELSE 0.0 END * 100, 0) / 100 AS wait_reduction_pct,
+       roundbankers(resp * 10000, 0) / 10000 AS customer_response_rate,
+       roundbankers(eff * 10000, 0) / 10000 AS final_efficiency,
+       roundbankers(util * 10000, 0) / 10000 AS final_utilization,
+       roundbankers(rev * 100, 0) / 100 AS final_revenue
+FROM ends
+"""
+
+KPI_TREND_SQL = POLICY_KPIS_SQL + """
+, flagged AS (
+  SELECT *, avg_wait_minutes > median(avg_wait_minutes) OVER (PARTITION BY policy_id) AS high_wait FROM kpis
+)
+SELECT policy_id, window_start, 'total_revenue' AS kpi, total_revenue AS value, high_wait FROM flagged
+UNION ALL SELECT policy_id, window_start, 'avg_utilization', avg_utilization, high_wait FROM flagged
+UNION ALL SELECT policy_id, window_start, 'avg_wait_minutes', avg_wait_minutes, high_wait FROM flagged
+UNION ALL SELECT policy_id, window_start, 'pricing_efficiency', pricing_efficiency, high_wait FROM flagged
+"""
+
+POLICY_WAIT_CHECK_SQL = POLICY_PRICING_SQL + """
+SELECT policy_id, window_start, hour, day_of_week, util_adj, wait_minutes FROM policy_cells WHERE wait_minutes > 0
+"""

@@ -139,3 +139,74 @@ def missing_counts(readings: DataFrame, time_steps: DataFrame) -> DataFrame:
     return counts.unpivot(["cells"], MEASURES, "measure", "missing").select(
         "measure", F.col("cells").cast("long").alias("cells"), F.col("missing").cast("long").alias("missing")
     )
+
+
+# DuckDB statement of the panel, used to check the Spark operators.  The
+# fill takes the last earlier value, else the first value of the series.
+def _fill_sql(m: str) -> str:
+    return f"coalesce(last_value({m} IGNORE NULLS) OVER upto, first_value({m} IGNORE NULLS) OVER whole) AS {m}"
+
+
+PANEL_SQL = f"""
+WITH axis AS (
+  SELECT step, make_timestamp(year, month, day, hour, minute, second) AS ts FROM time_steps
+),
+zone_ids AS (SELECT DISTINCT zone_id FROM zone_readings),
+readings AS (SELECT DISTINCT ON (zone_id, step) * FROM zone_readings),
+dense AS (
+  SELECT z.zone_id, a.step, a.ts, r.occupancy, r.price, r.duration, r.volume
+  FROM zone_ids z CROSS JOIN axis a LEFT JOIN readings r ON r.zone_id = z.zone_id AND r.step = a.step
+),
+filled AS (
+  SELECT zone_id, step, ts, {_fill_sql('occupancy')}, {_fill_sql('price')}, {_fill_sql('duration')}, {_fill_sql('volume')}
+  FROM dense
+  WINDOW upto AS (PARTITION BY zone_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         whole AS (PARTITION BY zone_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+panel AS (
+  SELECT f.zone_id, f.step, f.ts, f.occupancy, f.price, f.duration, f.volume,
+         CASE WHEN g.charger_count IS NULL OR g.charger_count <= 0 THEN 0.0
+              WHEN f.occupancy IS NULL THEN NULL
+              ELSE least(greatest(f.occupancy / g.charger_count, 0.0), 1.0) END AS occupancy_rate
+  FROM filled f LEFT JOIN grid_zones g ON g.zone_id = f.zone_id
+)
+"""
+
+PANEL_INGEST_SQL = PANEL_SQL + "SELECT * FROM panel"
+
+PANEL_TIME_AXIS_SQL = """
+SELECT step, make_timestamp(year, month, day, hour, minute, second) AS ts, hour,
+       isodow(make_timestamp(year, month, day, hour, minute, second)) - 1 AS day_of_week,
+       CASE WHEN isodow(make_timestamp(year, month, day, hour, minute, second)) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM time_steps
+"""
+
+FILL_PANEL_GAPS_SQL = f"""
+WITH readings AS (SELECT DISTINCT ON (zone_id, step) zone_id, step, occupancy, price, duration, volume FROM zone_readings)
+SELECT zone_id, step, {_fill_sql('occupancy')}, {_fill_sql('price')}, {_fill_sql('duration')}, {_fill_sql('volume')}
+FROM readings
+WINDOW upto AS (PARTITION BY zone_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       whole AS (PARTITION BY zone_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+OCCUPANCY_RATE_SQL = """
+WITH readings AS (SELECT DISTINCT ON (zone_id, step) zone_id, step, occupancy FROM zone_readings)
+SELECT r.zone_id, r.step, g.charger_count AS capacity,
+       CASE WHEN g.charger_count IS NULL OR g.charger_count <= 0 THEN 0.0
+            WHEN r.occupancy IS NULL THEN NULL
+            ELSE least(greatest(r.occupancy / g.charger_count, 0.0), 1.0) END AS occupancy_rate
+FROM readings r LEFT JOIN grid_zones g ON g.zone_id = r.zone_id
+"""
+
+PANEL_MISSING_COUNTS_SQL = """
+WITH zone_ids AS (SELECT DISTINCT zone_id FROM zone_readings),
+readings AS (SELECT DISTINCT ON (zone_id, step) * FROM zone_readings),
+dense AS (
+  SELECT r.occupancy, r.price, r.duration, r.volume
+  FROM zone_ids z CROSS JOIN time_steps t LEFT JOIN readings r ON r.zone_id = z.zone_id AND r.step = t.step
+)
+SELECT 'occupancy' AS measure, count(*) AS cells, count(*) FILTER (WHERE occupancy IS NULL) AS missing FROM dense
+UNION ALL SELECT 'price', count(*), count(*) FILTER (WHERE price IS NULL) FROM dense
+UNION ALL SELECT 'duration', count(*), count(*) FILTER (WHERE duration IS NULL) FROM dense
+UNION ALL SELECT 'volume', count(*), count(*) FILTER (WHERE volume IS NULL) FROM dense
+"""

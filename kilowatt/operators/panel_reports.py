@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from kilowatt.functions.expressions import PEAK_HOURS, in_bands, is_weekend, weekday0
 from kilowatt.operators import distributions as D
+from kilowatt.operators.panel import PANEL_SQL
 from kilowatt.operators.pricing import week_grid
+from kilowatt.operators.session_reports import _density_sql, _histogram_sql
 
 
 def top_zones(panel: DataFrame, k: int = 20, measure: str = "occupancy") -> DataFrame:
@@ -169,3 +171,96 @@ def price_histogram(panel: DataFrame, bins: int = 50) -> DataFrame:
 
 def rate_density(panel: DataFrame, points: int = 200) -> DataFrame:
     return D.kernel_density(D.as_values(panel, "occupancy_rate"), points, pad_bandwidths=3.0, clamp=(0.0, 1.0))
+
+
+# DuckDB statements of the panel reports, used to check the Spark operators.
+def _top_sql(k: int, measure: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, zone_id) AS INTEGER) AS rank, zone_id, total
+FROM (SELECT zone_id, sum({measure}) AS total FROM panel GROUP BY zone_id)
+QUALIFY rank <= {k}
+"""
+
+
+TOP_ZONES_SQL = PANEL_SQL + _top_sql(20, "occupancy")
+
+TOP_ZONE_HOURLY_OCCUPANCY_SQL = PANEL_SQL + f"""
+, top AS ({_top_sql(20, "occupancy")})
+SELECT zone_id, hour(ts) AS hour, avg(occupancy) AS mean_occupancy
+FROM panel WHERE zone_id IN (SELECT zone_id FROM top) GROUP BY 1, 2
+"""
+
+ZONE_PRICE_OCCUPANCY_SQL = PANEL_SQL + """
+, means AS (SELECT zone_id, avg(price) AS mean_price, avg(occupancy_rate) AS mean_rate FROM panel GROUP BY zone_id)
+SELECT m.zone_id, m.mean_price, m.mean_rate, coalesce(g.cbd, 0) AS cbd
+FROM means m LEFT JOIN grid_zones g ON g.zone_id = m.zone_id
+WHERE m.mean_price IS NOT NULL AND m.mean_rate IS NOT NULL
+"""
+
+PRICE_OCCUPANCY_FIT_SQL = ZONE_PRICE_OCCUPANCY_SQL.replace(
+    "SELECT m.zone_id, m.mean_price, m.mean_rate, coalesce(g.cbd, 0) AS cbd", ", zpo AS (SELECT m.zone_id, m.mean_price, m.mean_rate"
+).replace(
+    "WHERE m.mean_price IS NOT NULL AND m.mean_rate IS NOT NULL",
+    """WHERE m.mean_price IS NOT NULL AND m.mean_rate IS NOT NULL)
+SELECT count(*) AS n,
+       CASE WHEN count(*) > 2 AND var_samp(mean_price) > 0 AND var_samp(mean_rate) > 0
+            THEN covar_samp(mean_rate, mean_price) / sqrt(var_samp(mean_price) * var_samp(mean_rate)) END AS correlation,
+       CASE WHEN count(*) > 2 AND var_samp(mean_price) > 0 THEN covar_samp(mean_rate, mean_price) / var_samp(mean_price) END AS slope,
+       CASE WHEN count(*) > 2 AND var_samp(mean_price) > 0
+            THEN avg(mean_rate) - covar_samp(mean_rate, mean_price) / var_samp(mean_price) * avg(mean_price) END AS intercept
+FROM zpo""",
+)
+
+NETWORK_SQL = PANEL_SQL + """
+, network AS (
+  SELECT step, ts, hour(ts) AS hour, isodow(ts) - 1 AS day_of_week, CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+         avg(occupancy_rate) AS network_rate
+  FROM panel GROUP BY step, ts
+)
+"""
+
+NETWORK_OCCUPANCY_SQL = NETWORK_SQL + "SELECT * FROM network"
+
+WEEKLY_PROFILE_SQL = NETWORK_SQL + """
+, cells AS (SELECT day_of_week, hour, avg(network_rate) AS mean_rate FROM network GROUP BY 1, 2)
+SELECT d.d AS day_of_week, h.h AS hour, c.mean_rate
+FROM range(7) d(d) CROSS JOIN range(24) h(h) LEFT JOIN cells c ON c.day_of_week = d.d AND c.hour = h.h
+"""
+
+WEEKEND_OCCUPANCY_SQL = NETWORK_SQL + """
+SELECT k.k AS is_weekend, (SELECT avg(network_rate) FROM network n WHERE n.is_weekend = k.k) AS mean_rate FROM range(2) k(k)
+"""
+
+ZONE_PEAK_CONTRAST_SQL = PANEL_SQL + f"""
+, top AS ({_top_sql(15, "occupancy_rate")})
+SELECT zone_id,
+       avg(occupancy_rate) FILTER (WHERE hour(ts) BETWEEN 7 AND 10 OR hour(ts) BETWEEN 17 AND 20) AS peak_rate,
+       avg(occupancy_rate) FILTER (WHERE NOT (hour(ts) BETWEEN 7 AND 10 OR hour(ts) BETWEEN 17 AND 20)) AS other_rate
+FROM panel WHERE zone_id IN (SELECT zone_id FROM top) GROUP BY zone_id
+"""
+
+PANEL_SUMMARY_SQL = PANEL_SQL + """
+, z AS (SELECT zone_id, avg(occupancy) AS o, avg(price) AS p, avg(volume) AS v, avg(occupancy_rate) AS r FROM panel GROUP BY zone_id)
+SELECT min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT step) AS steps, count(DISTINCT zone_id) AS zones,
+       (SELECT avg(o) FROM z) AS mean_occupancy, (SELECT avg(p) FROM z) AS mean_price,
+       (SELECT avg(v) FROM z) AS mean_volume, (SELECT avg(r) FROM z) AS mean_rate, max(occupancy_rate) AS max_rate
+FROM panel
+"""
+
+ROLLING_VOLATILITY_SQL = NETWORK_SQL + f"""
+, top AS ({_top_sql(5, "occupancy_rate")}),
+series AS (
+  SELECT 'network' AS series, step, network_rate AS rate FROM network
+  UNION ALL SELECT CAST(zone_id AS VARCHAR), step, occupancy_rate FROM panel WHERE zone_id IN (SELECT zone_id FROM top)
+),
+k AS (SELECT CASE WHEN least(24, count(*) // 4) = 0 THEN 24 WHEN least(24, count(*) // 4) = 1 THEN 2
+                  ELSE least(24, count(*) // 4) END AS k FROM time_steps)
+SELECT series, step, rate,
+       CASE WHEN count(rate) OVER w >= 2 THEN stddev_samp(rate) OVER w END AS volatility
+FROM series
+WINDOW w AS (PARTITION BY series ORDER BY step ROWS BETWEEN (SELECT k - 1 FROM k) PRECEDING AND CURRENT ROW)
+"""
+
+PRICE_HISTOGRAM_SQL = PANEL_SQL + _histogram_sql("SELECT price AS v FROM panel WHERE price IS NOT NULL", 50)
+
+RATE_DENSITY_SQL = PANEL_SQL + _density_sql("SELECT occupancy_rate AS v FROM panel WHERE occupancy_rate IS NOT NULL", 200, 3.0, True)

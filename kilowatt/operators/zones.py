@@ -73,3 +73,31 @@ def zone_graph_shape(links: DataFrame) -> DataFrame:
         F.count_if(F.col("adjacent") == 1).cast("long").alias("adjacent_edges"),
         F.avg("distance_km").alias("mean_distance_km"),
     ).select(nodes.scalar().alias("nodes"), "edges", "adjacent_edges", "mean_distance_km")
+
+
+# DuckDB statements of the dimension queries, used to check the Spark operators.
+ENRICH_ZONES_SQL = """
+SELECT zone_id, CAST(zone_id AS VARCHAR) AS zone_key, charger_count, fast_count, area_km2, cbd, dynamic_pricing,
+       coalesce(CASE WHEN charger_count <> 0 THEN fast_count / charger_count END, 0.0) AS fast_ratio,
+       coalesce(CASE WHEN area_km2 <> 0 THEN charger_count / area_km2 END, 0.0) AS charger_density
+FROM grid_zones
+"""
+
+CLEAN_CHARGER_SITES_SQL = """
+SELECT station_id, zone_id, longitude, latitude, fast, slow, charger_count,
+       coalesce(CASE WHEN charger_count <> 0 THEN fast / charger_count END, 0.0) AS fast_ratio
+FROM charger_sites WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND charger_count IS NOT NULL
+"""
+
+NETWORK_INVENTORY_SQL = """
+SELECT count(*) AS zones, count(*) FILTER (WHERE cbd = 1) AS cbd_zones, count(*) FILTER (WHERE cbd <> 1) AS other_zones,
+       count(*) FILTER (WHERE dynamic_pricing = 1) AS dynamic_pricing_zones, coalesce(sum(charger_count), 0) AS zone_chargers,
+       (SELECT count(*) FROM charger_sites) AS stations, (SELECT coalesce(sum(charger_count), 0) FROM charger_sites) AS station_chargers
+FROM grid_zones
+"""
+
+ZONE_GRAPH_SHAPE_SQL = """
+SELECT (SELECT count(DISTINCT z) FROM (SELECT src_zone AS z FROM zone_links UNION ALL SELECT dst_zone FROM zone_links)) AS nodes,
+       count(*) AS edges, count(*) FILTER (WHERE adjacent = 1) AS adjacent_edges, avg(distance_km) AS mean_distance_km
+FROM zone_links WHERE src_zone <> dst_zone
+"""

@@ -8,7 +8,13 @@ from compare import assert_same
 from conftest import data_dir
 from kilowatt.operators import pricing as P
 from kilowatt.operators import sessions as S
+from kilowatt.operators import monitoring as M
+from kilowatt.operators import panel as PN
+from kilowatt.operators import panel_reports as PR
+from kilowatt.operators import zones as Z
 from kilowatt.operators import session_reports as R
+from kilowatt.plans import monitoring_jobs as MJ
+from kilowatt.plans import panel_jobs as PJ
 from kilowatt.plans import session_jobs, session_report_jobs as RJ, tariff_jobs
 
 ROUNDED_TOTALS = {"tariff_summary", "period_summary", "monitoring_summary"}
@@ -45,6 +51,34 @@ CASES = {
     "energy_density": (RJ.energy_density, R.ENERGY_DENSITY_SQL),
     "utilization_density": (RJ.utilization_density, R.UTILIZATION_DENSITY_SQL),
     "duration_density": (RJ.duration_density, R.DURATION_DENSITY_SQL),
+    "policy_pricing": (MJ.policy_pricing, M.POLICY_PRICING_REPORT_SQL),
+    "policy_kpis": (MJ.policy_kpis, M.POLICY_KPIS_REPORT_SQL),
+    "recommend_bonuses": (MJ.recommend_bonuses, M.RECOMMEND_BONUSES_SQL),
+    "update_elasticity": (MJ.update_elasticity, M.UPDATE_ELASTICITY_SQL),
+    "monitoring_summary": (MJ.monitoring_summary, M.MONITORING_SUMMARY_SQL),
+    "kpi_trend": (MJ.kpi_trend, M.KPI_TREND_SQL),
+    "policy_wait_check": (MJ.policy_wait_check, M.POLICY_WAIT_CHECK_SQL),
+    "panel_ingest": (PJ.panel, PN.PANEL_INGEST_SQL),
+    "panel_time_axis": (PJ.panel_time_axis, PN.PANEL_TIME_AXIS_SQL),
+    "fill_panel_gaps": (PJ.fill_panel_gaps, PN.FILL_PANEL_GAPS_SQL),
+    "occupancy_rate": (PJ.occupancy_rate, PN.OCCUPANCY_RATE_SQL),
+    "panel_missing_counts": (PJ.panel_missing_counts, PN.PANEL_MISSING_COUNTS_SQL),
+    "enrich_zones": (PJ.enrich_zones, Z.ENRICH_ZONES_SQL),
+    "clean_charger_sites": (PJ.clean_charger_sites, Z.CLEAN_CHARGER_SITES_SQL),
+    "network_inventory": (PJ.network_inventory, Z.NETWORK_INVENTORY_SQL),
+    "zone_graph_shape": (PJ.zone_graph_shape, Z.ZONE_GRAPH_SHAPE_SQL),
+    "top_zones": (PJ.top_zones, PR.TOP_ZONES_SQL),
+    "top_zone_hourly_occupancy": (PJ.top_zone_hourly_occupancy, PR.TOP_ZONE_HOURLY_OCCUPANCY_SQL),
+    "zone_price_occupancy": (PJ.zone_price_occupancy, PR.ZONE_PRICE_OCCUPANCY_SQL),
+    "price_occupancy_fit": (PJ.price_occupancy_fit, PR.PRICE_OCCUPANCY_FIT_SQL),
+    "network_occupancy": (PJ.network_occupancy, PR.NETWORK_OCCUPANCY_SQL),
+    "weekly_profile": (PJ.weekly_profile, PR.WEEKLY_PROFILE_SQL),
+    "weekend_occupancy": (PJ.weekend_occupancy, PR.WEEKEND_OCCUPANCY_SQL),
+    "zone_peak_contrast": (PJ.zone_peak_contrast, PR.ZONE_PEAK_CONTRAST_SQL),
+    "panel_summary": (PJ.panel_summary, PR.PANEL_SUMMARY_SQL),
+    "rolling_volatility": (PJ.rolling_volatility, PR.ROLLING_VOLATILITY_SQL),
+    "price_histogram": (PJ.price_histogram, PR.PRICE_HISTOGRAM_SQL),
+    "rate_density": (PJ.rate_density, PR.RATE_DENSITY_SQL),
 }
 
 
