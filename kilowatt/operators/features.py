@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from kilowatt.functions.expressions import is_weekend, utc_hour, utc_weekday, weekday0
 from kilowatt.operators.ordering import BLOCK, POS, attach_blocks, block_table, lay_out
 from kilowatt.operators.panel_reports import keep_zones, top_zones
-from kilowatt.operators.sessions import with_queue_proxy
+from kilowatt.operators.panel import PANEL_SQL
+from kilowatt.operators.sessions import CLEAN_SESSIONS_SQL, with_queue_proxy
 from kilowatt.plans.storage import join_small
 
 SESSION_FEATURES = ["hour", "day_of_week", "is_weekend", "month", "kwh_lag1", "queue_length_proxy"]
@@ -105,3 +106,47 @@ def zone_features(panel: DataFrame, k: int = 20, train_share: float = 0.8) -> Da
     out = out.withColumn("_rn", F.row_number().over(w)).withColumn("_m", F.count(F.lit(1)).over(zone))
     out = out.withColumn("is_train", F.col("_rn") <= F.floor(F.col("_m").cast("double") * F.lit(train_share)))
     return out.select("zone_id", "step", "ts", *ZONE_FEATURES, "label", "is_train")
+
+
+# DuckDB statements of the feature tables, used to check the Spark operators
+# (a plain global window states the order these operators distribute).
+PREVIOUS_SESSION_ENERGY_SQL = CLEAN_SESSIONS_SQL + """
+SELECT session_id, connect_ts, lag(kwh) OVER (ORDER BY connect_ts, session_id) AS kwh_lag1 FROM clean_sessions
+"""
+
+SESSION_FEATURES_SQL = CLEAN_SESSIONS_SQL + """
+, f AS (
+  SELECT session_id, connect_ts, hour, day_of_week, CASE WHEN day_of_week >= 5 THEN 1 ELSE 0 END AS is_weekend, month,
+         lag(kwh) OVER (ORDER BY connect_ts, session_id) AS kwh_lag1,
+         count(*) OVER (PARTITION BY station_id, date_trunc('hour', connect_ts)) AS queue_length_proxy,
+         utilization AS label
+  FROM clean_sessions
+),
+kept AS (SELECT * FROM f WHERE kwh_lag1 IS NOT NULL)
+SELECT session_id, hour, day_of_week, is_weekend, month, kwh_lag1, queue_length_proxy, label,
+       row_number() OVER (ORDER BY connect_ts, session_id) <= floor(0.8 * count(*) OVER ()) AS is_train
+FROM kept
+"""
+
+ZONE_FEATURES_SQL = PANEL_SQL + """
+, top AS (
+  SELECT zone_id FROM (SELECT zone_id, sum(occupancy) AS total FROM panel GROUP BY zone_id)
+  ORDER BY total DESC NULLS LAST, zone_id LIMIT 20
+),
+f AS (
+  SELECT zone_id, step,
+         lag(occupancy_rate, 1) OVER w AS lag_1, lag(occupancy_rate, 2) OVER w AS lag_2, lag(occupancy_rate, 3) OVER w AS lag_3,
+         lag(occupancy_rate, 6) OVER w AS lag_6, lag(occupancy_rate, 12) OVER w AS lag_12,
+         CASE WHEN count(occupancy_rate) OVER t = 12 THEN avg(occupancy_rate) OVER t END AS rolling_mean_12,
+         hour(ts) AS hour, isodow(ts) - 1 AS day_of_week, CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+         occupancy_rate AS label
+  FROM panel WHERE zone_id IN (SELECT zone_id FROM top)
+  WINDOW w AS (PARTITION BY zone_id ORDER BY step), t AS (PARTITION BY zone_id ORDER BY step ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+),
+kept AS (
+  SELECT * FROM f WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL AND lag_3 IS NOT NULL AND lag_6 IS NOT NULL
+    AND lag_12 IS NOT NULL AND rolling_mean_12 IS NOT NULL AND label IS NOT NULL
+)
+SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY step) <= floor(0.8 * count(*) OVER (PARTITION BY zone_id)) AS is_train
+FROM kept
+"""

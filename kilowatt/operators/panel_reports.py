@@ -15,6 +15,7 @@ from kilowatt.operators import distributions as D
 from kilowatt.operators.panel import PANEL_SQL
 from kilowatt.operators.pricing import week_grid
 from kilowatt.operators.session_reports import _density_sql, _histogram_sql
+from kilowatt.operators.sessions import CLEAN_SESSIONS_SQL
 
 
 def top_zones(panel: DataFrame, k: int = 20, measure: str = "occupancy") -> DataFrame:
@@ -264,3 +265,21 @@ WINDOW w AS (PARTITION BY series ORDER BY step ROWS BETWEEN (SELECT k - 1 FROM k
 PRICE_HISTOGRAM_SQL = PANEL_SQL + _histogram_sql("SELECT price AS v FROM panel WHERE price IS NOT NULL", 50)
 
 RATE_DENSITY_SQL = PANEL_SQL + _density_sql("SELECT occupancy_rate AS v FROM panel WHERE occupancy_rate IS NOT NULL", 200, 3.0, True)
+
+HOURLY_COMPARISON_SQL = CLEAN_SESSIONS_SQL.rstrip() + ",\n" + PANEL_SQL.strip()[len("WITH "):] + """
+, days AS (SELECT greatest(count(DISTINCT date), 1) AS d FROM clean_sessions),
+counts AS (SELECT hour, count(*) AS n FROM clean_sessions GROUP BY hour),
+zone_hours AS (SELECT zone_id, hour(ts) AS hour, avg(occupancy_rate) AS r FROM panel GROUP BY 1, 2),
+rates AS (SELECT hour, avg(r) AS panel_rate FROM zone_hours GROUP BY hour)
+SELECT h.h AS hour, coalesce(c.n, 0) / (SELECT d FROM days) AS sessions_per_day, coalesce(r.panel_rate, 0.0) AS panel_rate
+FROM range(24) h(h) LEFT JOIN counts c ON c.hour = h.h LEFT JOIN rates r ON r.hour = h.h
+"""
+
+WEEKDAY_COMPARISON_SQL = CLEAN_SESSIONS_SQL.rstrip() + ",\n" + PANEL_SQL.strip()[len("WITH "):] + """
+, weeks AS (SELECT greatest(count(DISTINCT week), 1) AS w FROM clean_sessions),
+counts AS (SELECT day_of_week, count(*) AS n FROM clean_sessions GROUP BY 1),
+zone_days AS (SELECT zone_id, isodow(ts) - 1 AS day_of_week, avg(occupancy_rate) AS r FROM panel GROUP BY 1, 2),
+rates AS (SELECT day_of_week, avg(r) AS panel_rate FROM zone_days GROUP BY 1)
+SELECT d.d AS day_of_week, coalesce(c.n, 0) / (SELECT w FROM weeks) AS sessions_per_week, coalesce(r.panel_rate, 0.0) AS panel_rate
+FROM range(7) d(d) LEFT JOIN counts c ON c.day_of_week = d.d LEFT JOIN rates r ON r.day_of_week = d.d
+"""

@@ -8,11 +8,13 @@ from compare import assert_same
 from conftest import data_dir
 from kilowatt.operators import pricing as P
 from kilowatt.operators import sessions as S
+from kilowatt.operators import features as FT
 from kilowatt.operators import monitoring as M
 from kilowatt.operators import panel as PN
 from kilowatt.operators import panel_reports as PR
 from kilowatt.operators import zones as Z
 from kilowatt.operators import session_reports as R
+from kilowatt.plans import forecast_jobs as FJ
 from kilowatt.plans import monitoring_jobs as MJ
 from kilowatt.plans import panel_jobs as PJ
 from kilowatt.plans import session_jobs, session_report_jobs as RJ, tariff_jobs
@@ -79,6 +81,11 @@ CASES = {
     "rolling_volatility": (PJ.rolling_volatility, PR.ROLLING_VOLATILITY_SQL),
     "price_histogram": (PJ.price_histogram, PR.PRICE_HISTOGRAM_SQL),
     "rate_density": (PJ.rate_density, PR.RATE_DENSITY_SQL),
+    "hourly_comparison": (PJ.hourly_comparison, PR.HOURLY_COMPARISON_SQL),
+    "weekday_comparison": (PJ.weekday_comparison, PR.WEEKDAY_COMPARISON_SQL),
+    "previous_session_energy": (FJ.previous_session_energy, FT.PREVIOUS_SESSION_ENERGY_SQL),
+    "session_features": (FJ.session_features, FT.SESSION_FEATURES_SQL),
+    "zone_features": (FJ.zone_features, FT.ZONE_FEATURES_SQL),
 }
 
 
