@@ -29,7 +29,8 @@ def steps(spark: SparkSession, data_dir: str) -> int:
 def write_panel(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the panel partitioned by wall-clock date; overwriting makes reruns converge."""
     path = os.path.join(out_dir, "panel")
-    write_table(panel(spark, data_dir).withColumn("date", F.to_date("ts")), path, partition_by=["date"])
+    dated = panel(spark, data_dir).withColumn("date", F.to_date("ts")).repartitionByRange("date", "zone_id", "step")
+    write_table(dated, path, partition_by=["date"])
     return path
 
 
