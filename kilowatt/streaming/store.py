@@ -67,14 +67,19 @@ class VersionedTable:
 
         With ``version`` given (a stream's batch id), the merge reads the
         latest version committed before it and writes ``version + 1``, so a
-        replayed batch rewrites the same version from the same input.
+        replayed batch finds its version already committed and leaves it, or
+        rewrites it from the same input if the earlier run stopped first.
         """
         if version is None:
             base = self.committed()
             target = 0 if base is None else base + 1
         else:
-            base = self.committed_at_most(version)
             target = version + 1
+            if self.committed_at_most(target) == target:
+                # A replayed batch whose version is already committed: the
+                # same inputs wrote it, so leave it for its readers.
+                return target
+            base = self.committed_at_most(version)
         current = self.read(base) if base is not None else self.spark.createDataFrame([], self.schema)
         self.write_version(merge(current, batch), target)
         return target
