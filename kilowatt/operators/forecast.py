@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -107,13 +108,20 @@ def load_model(model: str, model_dir: str) -> PipelineModel:
 def train_all(
     session_feats: DataFrame, zone_feats: DataFrame, model_dir: str, preset: ForecastPreset = FULL_FORECAST
 ) -> dict[str, PipelineModel]:
-    """Fit (or load) the four forecasters on their training rows."""
+    """Fit (or load) the four forecasters on their training rows.
+
+    The fits are independent, so they are submitted from separate driver
+    threads and Spark runs their jobs side by side on the cluster.
+    """
     tables = {"session": session_feats, "zone": zone_feats}
-    models = {}
-    for model, task in MODEL_TASKS.items():
-        train = tables[task].filter(F.col("is_train"))
-        models[model] = fit_or_load(model, train, model_dir, preset)
-    return models
+
+    def fit(model: str) -> PipelineModel:
+        train = tables[MODEL_TASKS[model]].filter(F.col("is_train"))
+        return fit_or_load(model, train, model_dir, preset)
+
+    with ThreadPoolExecutor(max_workers=len(MODEL_TASKS)) as pool:
+        fitted = dict(zip(MODEL_TASKS, pool.map(fit, MODEL_TASKS)))
+    return fitted
 
 
 def row_key(task: str) -> F.Column:
