@@ -26,8 +26,8 @@ def merge_readings(current: DataFrame, batch: DataFrame) -> DataFrame:
     return current.unionByName(new)
 
 
-def readings_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, ZONE_READINGS)
+def readings_store(spark: SparkSession, root: str, buckets: int = 64) -> VersionedTable:
+    return VersionedTable(spark, root, ZONE_READINGS, keys=["zone_id", "step"], buckets=buckets)
 
 
 def stream_readings(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> VersionedTable:

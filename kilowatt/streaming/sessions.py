@@ -37,8 +37,8 @@ def merge_states(current: DataFrame, batch: DataFrame) -> DataFrame:
     return S.newest_state(current.unionByName(batch))
 
 
-def session_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, state_schema(spark))
+def session_store(spark: SparkSession, root: str, buckets: int = 64) -> VersionedTable:
+    return VersionedTable(spark, root, state_schema(spark), keys=["session_id"], buckets=buckets)
 
 
 def upsert(store: VersionedTable, raw_batch: DataFrame, batch_id: int | None = None) -> int:

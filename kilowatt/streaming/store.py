@@ -1,85 +1,107 @@
-"""A keyed table kept current by merges, with versions and a commit log.
+"""A keyed table kept current by merges, stored in hash buckets with versions.
 
-Merges never overwrite the version they read: version ``v + 1`` is written
-from version ``v`` and the batch, then ``v + 1`` is appended to the commit
-log.  A merge that stops before its commit leaves the table at ``v``;
-running it again writes ``v + 1`` again from the same inputs, so a restarted
-stream (whose checkpoint replays the unfinished batch under the same id)
-converges to the same table, with nothing lost or counted twice.
+Rows are spread over ``buckets`` hash buckets of their key.  A merge reads
+only the buckets its batch touches, writes their merged rows as a new
+version of those buckets, and then commits the version with one append to a
+small log.  Reading the table takes, for every bucket, its newest committed
+version, so a batch costs what it touches, not the size of the table.
 
-Layout under ``root``: ``state/version=<n>/`` holds each version, and
-``commits/`` is a small Parquet log of committed version numbers.
+A merge that stops before its commit leaves the table as it was; running it
+again writes the same version from the same inputs.  A stream's replayed
+batch finds its version already committed and leaves it, so restarts
+neither lose nor double-count data.
+
+Layout under ``root``: ``state/version=<v>/bucket=<b>/`` holds data and
+``commits/`` is a Parquet log of (version, bucket) rows; ``bucket = -1``
+marks the version itself as committed.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilowatt.sources.sinks import write_table
-
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+COMMITTED = -1
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], buckets: int = 64):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.keys = list(keys)
+        self.buckets = buckets
         self.state_dir = os.path.join(root, "state")
         self.commit_dir = os.path.join(root, "commits")
 
-    def committed(self) -> int | None:
-        """The latest committed version, or None before the first commit."""
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(self.commit_dir)
+            return self.spark.read.schema("version long, bucket int").parquet(self.commit_dir)
         except Exception:
             return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
 
-    def committed_at_most(self, version: int) -> int | None:
-        try:
-            log = self.spark.read.parquet(self.commit_dir)
-        except Exception:
+    def committed(self, at_most: int | None = None) -> int | None:
+        """The newest committed version (not above ``at_most``), or None."""
+        log = self._log()
+        if log is None:
             return None
-        row = log.filter(F.col("version") <= version).agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        done = log.filter(F.col("bucket") == COMMITTED)
+        if at_most is not None:
+            done = done.filter(F.col("version") <= at_most)
+        v = done.agg(F.max("version")).first()[0]
+        return None if v is None else int(v)
+
+    def _bucket_versions(self, version: int) -> dict[int, int]:
+        """For each bucket, its newest version committed at or before ``version`` (at most ``buckets`` rows)."""
+        log = self._log()
+        if log is None:
+            return {}
+        done = log.filter(F.col("bucket") == COMMITTED).select("version")
+        written = log.filter((F.col("bucket") != COMMITTED) & (F.col("version") <= version)).join(done, "version", "left_semi")
+        return {int(r["bucket"]): int(r["v"]) for r in written.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
+
+    def _read_buckets(self, where: dict[int, int]) -> DataFrame:
+        if not where:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [os.path.join(self.state_dir, f"version={v}", f"bucket={b}") for b, v in sorted(where.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table at ``version`` (default: the latest committed); empty before any commit."""
+        """The table at ``version`` (default: the newest committed); empty before any commit."""
         v = self.committed() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.state_dir, f"version={v}"))
-
-    def write_version(self, df: DataFrame, version: int) -> None:
-        write_table(df.select(*[f.name for f in self.schema.fields]), os.path.join(self.state_dir, f"version={version}"))
-        log = self.spark.createDataFrame([(version,)], "version long")
-        log.write.mode("append").parquet(self.commit_dir)
+        return self._read_buckets(self._bucket_versions(v))
 
     def merge(self, batch: DataFrame, merge: Merge, version: int | None = None) -> int:
-        """Write ``merge(current, batch)`` as the next version and commit it.
+        """Merge ``batch`` into the buckets it touches and commit the result as a new version.
 
-        With ``version`` given (a stream's batch id), the merge reads the
-        latest version committed before it and writes ``version + 1``, so a
-        replayed batch finds its version already committed and leaves it, or
-        rewrites it from the same input if the earlier run stopped first.
+        With ``version`` given (a stream's batch id) the result is version
+        ``version + 1`` built on the newest version committed before it.
         """
         if version is None:
             base = self.committed()
             target = 0 if base is None else base + 1
         else:
             target = version + 1
-            if self.committed_at_most(target) == target:
-                # A replayed batch whose version is already committed: the
-                # same inputs wrote it, so leave it for its readers.
+            if self.committed(at_most=target) == target:
                 return target
-            base = self.committed_at_most(version)
-        current = self.read(base) if base is not None else self.spark.createDataFrame([], self.schema)
-        self.write_version(merge(current, batch), target)
+            base = self.committed(at_most=version)
+        keyed = batch.withColumn("_bucket", self.bucket_of())
+        touched = sorted(int(r[0]) for r in keyed.select("_bucket").distinct().collect())
+        current = {} if base is None else self._bucket_versions(base)
+        existing = self._read_buckets({b: v for b, v in current.items() if b in set(touched)})
+        merged = merge(existing, keyed.drop("_bucket")).select(*self.schema.fieldNames())
+        out = merged.withColumn("bucket", self.bucket_of()).repartition("bucket")
+        out.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(self.state_dir, f"version={target}"))
+        marks = [(target, b) for b in touched] + [(target, COMMITTED)]
+        self.spark.createDataFrame(marks, "version long, bucket int").coalesce(1).write.mode("append").parquet(self.commit_dir)
         return target

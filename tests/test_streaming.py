@@ -79,3 +79,14 @@ def test_panel_stream_matches_batch_panel(spark, tmp_dir):
     got = SP.panel_from_store(store, read_time_steps(spark, d), read_zones(spark, d))
     want = PN.build_panel(readings, read_time_steps(spark, d), read_zones(spark, d)).select(*PN.PANEL_COLUMNS)
     assert same_rows(got, want)
+
+
+def test_small_batch_rewrites_only_its_bucket(spark, tmp_dir):
+    raw = read_sessions(spark, data_dir("sf0.001"))
+    store = SS.session_store(spark, os.path.join(tmp_dir, "b"), buckets=16)
+    SS.upsert(store, raw)
+    one = raw.filter(F.col("session_id") == raw.select(F.min("session_id")).first()[0])
+    v = SS.upsert(store, one)
+    written = os.listdir(os.path.join(store.state_dir, f"version={v}"))
+    assert len([w for w in written if w.startswith("bucket=")]) == 1
+    assert same_rows(SS.clean_table(store), S.clean_sessions(raw))
