@@ -45,13 +45,6 @@ def lay_out(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str]
     return laid.checkpoint(eager=True)
 
 
-def _group_match(left: DataFrame, right: DataFrame, group_cols: Sequence[str]) -> Column:
-    cond = left[BLOCK] == right[BLOCK]
-    for g in group_cols:
-        cond = cond & left[g].eqNullSafe(right[g])
-    return cond
-
-
 def block_table(laid: DataFrame, group_cols: Sequence[str] = (), kept: Column | None = None) -> DataFrame:
     """Per (block, group): rows, first position, offset of earlier blocks and group total.
 
@@ -103,7 +96,11 @@ def exact_quantiles(
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = with_rank(vals, ["_v"], group_cols)
+    # A row id breaks ties so a value repeated by a large share of rows can
+    # still be split across range partitions; tied rows share the value, so
+    # their order does not change any quantile.
+    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = with_rank(vals, ["_v", "_tie"], group_cols)
     pos = {name: F.lit(p) * (F.col("_n") - F.lit(1)) for name, p in zip(names, probs)}
     wanted = None
     for name in names:

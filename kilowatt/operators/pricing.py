@@ -110,6 +110,31 @@ def site_tariff_schedule(clean: DataFrame, params: TariffParams = DEFAULT_TARIFF
     )
 
 
+def station_tariff_schedule(clean: DataFrame, params: TariffParams = DEFAULT_TARIFF) -> DataFrame:
+    """The schedule priced separately for every charging station.
+
+    Each station's hour-of-week cells come from its own sessions, so a busy
+    station can surge in hours when the network as a whole is flat.
+    """
+    return tariff_schedule(clean, params, by=["station_id"]).select(
+        "station_id",
+        "hour",
+        "day_of_week",
+        "predicted_util",
+        "kwh",
+        "session_count",
+        "tariff_multiplier",
+        "new_price",
+        "period",
+        "kwh_adj",
+        "sessions_new",
+        "util_after",
+        "revenue_old",
+        "revenue_new",
+        "revenue_diff",
+    )
+
+
 def tariff_summary(schedule: DataFrame) -> DataFrame:
     """Headline metrics of a schedule as (metric, value) rows."""
     offpeak = F.col("period") == "Off-Peak"
@@ -203,6 +228,7 @@ __all__ = [
     "price_cells",
     "tariff_schedule",
     "site_tariff_schedule",
+    "station_tariff_schedule",
     "tariff_summary",
     "hourly_tariff",
     "period_revenue_change",
@@ -257,6 +283,11 @@ SELECT site_label, hour, day_of_week, predicted_util, kwh, session_count, tariff
        kwh_adj, sessions_new, util_after, revenue_old, revenue_new, revenue_diff FROM schedule
 """
 
+STATION_TARIFF_SCHEDULE_SQL = CLEAN_SESSIONS_SQL + _PRICED_CELLS_SQL.format(by="station_id,") + """
+SELECT station_id, hour, day_of_week, predicted_util, kwh, session_count, tariff_multiplier, new_price, period,
+       kwh_adj, sessions_new, util_after, revenue_old, revenue_new, revenue_diff FROM schedule
+"""
+
 TARIFF_SUMMARY_SQL = SCHEDULE_SQL + """
 , s AS (
   SELECT sum(revenue_old) AS o, sum(revenue_new) AS n, avg(predicted_util) AS ub, avg(util_after) AS ua,

@@ -231,14 +231,16 @@ def session_calendar(clean: DataFrame) -> DataFrame:
 def with_queue_proxy(clean: DataFrame) -> DataFrame:
     """Count clean sessions starting at the same station in the same UTC clock hour.
 
-    A window keyed by (station, hour) rather than a self-join: one shuffle,
-    and even the busiest station is split across its hours.
+    The counts are a map-side-combined aggregate, so even a station-hour
+    holding a large share of sessions is summed before any shuffle; they are
+    joined back on (station, hour), where adaptive execution can split a
+    skewed key across tasks.
     """
     hour_bucket = F.floor(F.unix_seconds("connect_ts") / F.lit(3600))
-    w = Window.partitionBy("station_id", hour_bucket)
-    return clean.withColumn("station_hour_key", F.concat(F.col("station_id"), F.lit("_"), utc_hour_key("connect_ts"))).withColumn(
-        "queue_length_proxy", F.count(F.lit(1)).over(w)
-    )
+    keyed = clean.withColumn("_hour", hour_bucket)
+    counts = keyed.groupBy("station_id", "_hour").agg(F.count(F.lit(1)).alias("queue_length_proxy"))
+    joined = keyed.join(counts, ["station_id", "_hour"], "inner").drop("_hour")
+    return joined.withColumn("station_hour_key", F.concat(F.col("station_id"), F.lit("_"), utc_hour_key("connect_ts")))
 
 
 def queue_length_proxy(clean: DataFrame) -> DataFrame:

@@ -39,6 +39,10 @@ def site_tariff_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.site_tariff_schedule(clean(spark, data_dir))
 
 
+def station_tariff_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.station_tariff_schedule(clean(spark, data_dir))
+
+
 def tariff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.tariff_summary(schedule(spark, data_dir))
 

@@ -32,6 +32,7 @@ CASES = {
     "demand_profile": (tariff_jobs.demand_profile, P.DEMAND_PROFILE_SQL),
     "tariff_schedule": (tariff_jobs.schedule, P.TARIFF_SCHEDULE_SQL),
     "site_tariff_schedule": (tariff_jobs.site_tariff_schedule, P.SITE_TARIFF_SCHEDULE_SQL),
+    "station_tariff_schedule": (tariff_jobs.station_tariff_schedule, P.STATION_TARIFF_SCHEDULE_SQL),
     "tariff_summary": (tariff_jobs.tariff_summary, P.TARIFF_SUMMARY_SQL),
     "hourly_tariff": (tariff_jobs.hourly_tariff, P.HOURLY_TARIFF_SQL),
     "period_revenue_change": (tariff_jobs.period_revenue_change, P.PERIOD_REVENUE_CHANGE_SQL),
