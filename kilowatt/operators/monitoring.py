@@ -249,65 +249,91 @@ FEEDBACK_SCHEMA = (
 
 
 def _feedback_runner(tariff: TariffParams, limits: MonitoringParams):
-    """Build the per-policy recurrence run inside each ``applyInPandas`` group."""
+    """Build the per-policy recurrence run inside each ``applyInPandas`` group.
+
+    The returned function closes over plain numbers only, so executors can
+    run it without importing this package.
+    """
     offpeak_hours = set()
     for label, ranges in TARIFF_PERIODS:
         if label == "Off-Peak":
             for lo, hi in ranges:
                 offpeak_hours.update(range(lo, hi + 1))
-    s_lo, s_hi = tariff.surge_range
-    d_lo, d_hi = tariff.discount_range
-
-    def multiplier(u: np.ndarray) -> np.ndarray:
-        surge = s_lo + np.minimum((u - tariff.surge_threshold) / (1.0 - tariff.surge_threshold), 1.0) * (s_hi - s_lo)
-        disc = d_hi - np.minimum((tariff.discount_threshold - u) / tariff.discount_threshold, 1.0) * (d_hi - d_lo)
-        out = np.where(u >= tariff.surge_threshold, surge, np.where(u <= tariff.discount_threshold, disc, 1.0))
-        return np.where(np.isnan(u), 1.0, out)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    cfg = {
+        "flat": float(tariff.flat_price),
+        "surge_at": float(tariff.surge_threshold),
+        "discount_at": float(tariff.discount_threshold),
+        "s_lo": float(tariff.surge_range[0]),
+        "s_hi": float(tariff.surge_range[1]),
+        "d_lo": float(tariff.discount_range[0]),
+        "d_hi": float(tariff.discount_range[1]),
+        "m_min": float(limits.min_multiplier),
+        "m_max": float(limits.max_multiplier),
+        "wait_at": float(limits.wait_threshold),
+        "wait_per": float(limits.wait_minutes_per_unit),
+        "up": float(limits.bonus_step_up),
+        "down": float(limits.bonus_step_down),
+        "high": float(limits.high_utilization),
+        "low": float(limits.low_utilization),
+        "low_off": float(limits.low_offpeak_utilization),
+        "s_max": float(limits.max_surge_bonus),
+        "s_min": float(limits.min_surge_bonus),
+        "d_max": float(limits.max_discount_bonus),
+        "d_min": float(limits.min_discount_bonus),
+        "smooth": float(limits.elasticity_smoothing),
+        "min_pc": float(limits.min_price_change),
+    }
+    columns = [c.split()[0] for c in FEEDBACK_SCHEMA.split(", ")]
+    off = frozenset(offpeak_hours)
+
+    def run(pdf):
+        c = cfg
         pdf = pdf.sort_values(["window_start", "hour", "day_of_week"])
         e = float(pdf["elasticity"].iloc[0])
         s = float(pdf["surge_bonus"].iloc[0])
         d = float(pdf["discount_bonus"].iloc[0])
+        pid = int(pdf["policy_id"].iloc[0])
         out = []
         for window, cells in pdf.groupby("window_start", sort=True):
             u = cells["util"].to_numpy(dtype="float64")
             kwh = cells["kwh"].to_numpy(dtype="float64")
-            m0 = multiplier(u)
-            m = np.where(m0 > 1, np.minimum(m0 + s, limits.max_multiplier), np.where(m0 < 1, np.maximum(m0 - d, limits.min_multiplier), 1.0))
-            price = tariff.flat_price * m
-            pc = (price - tariff.flat_price) / tariff.flat_price
+            surge = c["s_lo"] + np.minimum((u - c["surge_at"]) / (1.0 - c["surge_at"]), 1.0) * (c["s_hi"] - c["s_lo"])
+            disc = c["d_hi"] - np.minimum((c["discount_at"] - u) / c["discount_at"], 1.0) * (c["d_hi"] - c["d_lo"])
+            m0 = np.where(u >= c["surge_at"], surge, np.where(u <= c["discount_at"], disc, 1.0))
+            m0 = np.where(np.isnan(u), 1.0, m0)
+            m = np.where(m0 > 1, np.minimum(m0 + s, c["m_max"]), np.where(m0 < 1, np.maximum(m0 - d, c["m_min"]), 1.0))
+            price = c["flat"] * m
+            pc = (price - c["flat"]) / c["flat"]
             vc = -e * pc
             kwh_adj = kwh * (1.0 + vc)
             util_adj = np.clip(u * (1.0 + vc), 0.0, 1.0)
             revenue = price * kwh_adj
-            wait = np.where(util_adj > limits.wait_threshold, (util_adj - limits.wait_threshold) * limits.wait_minutes_per_unit, 0.0)
-            off = cells["hour"].isin(offpeak_hours).to_numpy()
+            wait = np.where(util_adj > c["wait_at"], (util_adj - c["wait_at"]) * c["wait_per"], 0.0)
+            is_off = cells["hour"].isin(off).to_numpy()
             kpi = {
                 "total_revenue": float(revenue.sum()),
                 "avg_utilization": float(util_adj.mean()),
                 "avg_wait_minutes": float(wait.mean()),
                 "pricing_efficiency": float(revenue.sum() / max(kwh_adj.sum(), 1.0)),
-                "offpeak_util": float(util_adj[off].mean()) if off.any() else 0.0,
+                "offpeak_util": float(util_adj[is_off].mean()) if is_off.any() else 0.0,
                 "price_change_frac": float(pc.mean()),
                 "volume_change_frac": float(vc.mean()),
             }
-            out.append({"policy_id": int(pdf["policy_id"].iloc[0]), "window_start": window, "elasticity": e, "surge_bonus": s, "discount_bonus": d, **kpi})
+            out.append({"policy_id": pid, "window_start": window, "elasticity": e, "surge_bonus": s, "discount_bonus": d, **kpi})
             au, ou = kpi["avg_utilization"], kpi["offpeak_util"]
-            if au > limits.high_utilization:
-                s_next = min(s + limits.bonus_step_up, limits.max_surge_bonus)
-            elif au < limits.low_utilization:
-                s_next = max(s - limits.bonus_step_down, limits.min_surge_bonus)
+            if au > c["high"]:
+                s_next = min(s + c["up"], c["s_max"])
+            elif au < c["low"]:
+                s_next = max(s - c["down"], c["s_min"])
             else:
                 s_next = s
-            if ou < limits.low_offpeak_utilization:
-                d_next = min(d + limits.bonus_step_up, limits.max_discount_bonus)
+            if ou < c["low_off"]:
+                d_next = min(d + c["up"], c["d_max"])
             else:
-                d_next = max(d - limits.bonus_step_down, limits.min_discount_bonus)
-            w = limits.elasticity_smoothing
-            e_next = w * e + (1.0 - w) * abs(kpi["volume_change_frac"]) / max(abs(kpi["price_change_frac"]), limits.min_price_change)
+                d_next = max(d - c["down"], c["d_min"])
+            e_next = c["smooth"] * e + (1.0 - c["smooth"]) * abs(kpi["volume_change_frac"]) / max(abs(kpi["price_change_frac"]), c["min_pc"])
             s, d, e = s_next, d_next, e_next
-        return pd.DataFrame(out, columns=[c.split()[0] for c in FEEDBACK_SCHEMA.split(", ")])
+        return pd.DataFrame(out, columns=columns)
 
     return run
 

@@ -64,10 +64,11 @@ def job_dir(spark: SparkSession, name: str, source: str) -> str:
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting it only if its row count is within ``limit``.
 
-    The count is an action on the small side; beyond the limit Spark picks a
-    shuffle join (and adaptive execution may still broadcast at run time).
+    The check counts at most ``limit + 1`` rows of the small side; beyond the
+    limit Spark picks a shuffle join (and adaptive execution may still
+    broadcast at run time).
     """
-    if small.count() <= limit:
+    if small.limit(limit + 1).count() <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
 
