@@ -21,6 +21,8 @@ from kilowatt.operators.ordering import exact_quantiles
 from kilowatt.plans.storage import join_small
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
+# Bandwidths beyond which exp(-z^2 / 2) underflows to exactly 0.0 in double precision (z > 38.6).
+KERNEL_REACH = 40.0
 
 
 def histogram(values: DataFrame, bins: int, lo: float | None = None, hi: float | None = None) -> DataFrame:
@@ -76,6 +78,12 @@ def kernel_density(
     Bandwidth is Scott's rule, ``h = sample std * N^(-1/5)``.  The grid runs
     from min to max, padded by ``pad_bandwidths * h`` and cut to ``clamp``.
     Groups with fewer than two values or zero spread give no rows.
+
+    Each distinct value is paired only with the grid points within
+    ``KERNEL_REACH`` bandwidths of it: further out its Gaussian term is
+    below the smallest double and adds exactly zero.  The bandwidth shrinks
+    as N^(-1/5), so on large tables each value touches a small part of the
+    grid; points no value reaches get density 0 from the full grid.
     """
     vals = values.select(*group_cols, F.col("v").cast("double").alias("v")).filter(F.col("v").isNotNull())
     stats = vals.groupBy(*group_cols).agg(
@@ -100,19 +108,31 @@ def kernel_density(
         st = stats.first()
         if st is None:
             keyed = distinct.select("v", "_c", *[F.lit(None).cast("double").alias(c) for c in stats.columns]).filter(F.lit(False))
+            stats = stats.sparkSession.range(0).select(*[F.lit(None).cast("double").alias(c) for c in stats.columns])
         else:
             keyed = distinct.select("v", "_c", *[F.lit(st[c]).alias(c) for c in stats.columns])
+            stats = stats.sparkSession.range(1).select(*[F.lit(st[c]).alias(c) for c in stats.columns])
     step = (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
-    grid = keyed.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    reach = F.lit(KERNEL_REACH) * F.col("_h")
+    first = F.greatest(F.ceil((F.col("v") - reach - F.col("_lo")) / step), F.lit(0)).cast("int")
+    last = F.least(F.floor((F.col("v") + reach - F.col("_lo")) / step), F.lit(points - 1)).cast("int")
+    near = (
+        F.when(~(step > 0), F.sequence(F.lit(0), F.lit(points - 1)))
+        .when(first <= last, F.sequence(first, last))
+        .otherwise(F.array().cast("array<int>"))
+    )
     x = F.col("_lo") + F.col("point") * step
     z = (x - F.col("v")) / F.col("_h")
     contrib = F.col("_c") * F.exp(F.lit(-0.5) * z * z)
-    summed = grid.groupBy(*group_cols, "point", "_n", "_h", "_lo", "_hi").agg(F.sum(contrib).alias("_s"))
-    return summed.select(
+    summed = keyed.withColumn("point", F.explode(near)).groupBy(*group_cols, "point").agg(F.sum(contrib).alias("_s"))
+    # Every grid point of every group, from the small statistics table.
+    full = stats.select(*group_cols, "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    out = full.join(summed, [*group_cols, "point"], "left") if group_cols else full.join(summed, "point", "left")
+    return out.select(
         *group_cols,
         F.col("point").cast("int").alias("point"),
         (F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))).alias("x"),
-        (F.col("_s") / (F.col("_n") * F.col("_h") * F.lit(SQRT_2PI))).alias("density"),
+        (F.coalesce(F.col("_s"), F.lit(0.0)) / (F.col("_n") * F.col("_h") * F.lit(SQRT_2PI))).alias("density"),
     )
 
 

@@ -102,3 +102,30 @@ def test_density_integrates_to_about_one(spark):
     ys = np.array([r["density"] for r in d])
     assert np.trapezoid(ys, xs) == pytest.approx(1.0, abs=0.02)
     assert D.kernel_density(spark.createDataFrame([(1.0,), (1.0,)], "v double"), 10).count() == 0
+
+
+def _brute_density(vals: np.ndarray, points: int) -> np.ndarray:
+    n = len(vals)
+    h = vals.std(ddof=1) * n ** -0.2
+    xs = np.linspace(vals.min(), vals.max(), points)
+    return np.array([np.exp(-0.5 * ((x - vals) / h) ** 2).sum() for x in xs]) / (n * h * np.sqrt(2 * np.pi))
+
+
+def test_density_matches_brute_force_across_a_wide_gap(spark):
+    # A dense cluster and a few far values: grid points between them lie
+    # beyond every kernel's reach and must come back as exact zeros.
+    rng = np.random.default_rng(7)
+    a = np.concatenate([rng.normal(0.0, 1.0, 3000), np.full(4, 100.0), [100.5, 99.25]])
+    b = np.concatenate([rng.normal(5.0, 2.0, 500), np.full(3, 5.0)])
+    rows = [(float(x), "a") for x in a] + [(float(x), "b") for x in b] + [(None, "a"), (7.0, "single")]
+    df = spark.createDataFrame(rows, "v double, g string")
+    got = D.kernel_density(df, 128, group_cols=["g"]).orderBy("g", "point").toPandas()
+    assert sorted(set(got["g"])) == ["a", "b"]
+    for key, vals in (("a", a), ("b", b)):
+        part = got[got["g"] == key]
+        assert list(part["point"]) == list(range(128))
+        np.testing.assert_allclose(part["density"].to_numpy(), _brute_density(vals, 128), rtol=1e-9, atol=1e-15)
+    gap = got[(got["g"] == "a") & (got["x"] > 45) & (got["x"] < 55)]
+    assert len(gap) > 0 and (gap["density"] == 0.0).all()
+    whole = D.kernel_density(spark.createDataFrame([(float(x),) for x in a], "v double"), 128).orderBy("point").toPandas()
+    np.testing.assert_allclose(whole["density"].to_numpy(), _brute_density(a, 128), rtol=1e-9, atol=1e-15)
