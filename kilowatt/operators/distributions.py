@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatt.operators.ordering import exact_quantiles
-from kilowatt.plans.storage import join_small
+from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 # Bandwidths beyond which exp(-z^2 / 2) underflows to exactly 0.0 in double precision (z > 38.6).
@@ -143,6 +143,9 @@ def box_stats(values: DataFrame, group_cols: Sequence[str] = (), whisker: float
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("_lf", F.col("q1") - F.lit(whisker) * F.col("iqr")).withColumn("_hf", F.col("q3") + F.lit(whisker) * F.col("iqr"))
     if group_cols:
+        # One row per group, stored once so the size check and the join reuse it.
+        ensure_checkpoint_dir(values.sparkSession)
+        q = q.checkpoint(eager=True)
         joined = join_small(vals, q.select(*group_cols, "_lf", "_hf"), list(group_cols), "inner")
     else:
         s = q.select(F.struct("_lf", "_hf")).scalar()

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
+from kilowatt.plans.storage import BROADCAST_ROW_LIMIT, ensure_checkpoint_dir, join_small
 
 BLOCK = "_block"
 POS = "_pos"
@@ -85,38 +85,157 @@ def with_rank(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str
     )
 
 
+# Value bins of the first counting pass of ``exact_quantiles``.
+QUANTILE_BINS = 4096
+# A wanted bin with at most this many rows is ranked inside one task.
+RANK_IN_TASK_ROWS = 2_000_000
+
+
+def _on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, small: bool) -> DataFrame:
+    """Join ``right`` to ``left`` on ``keys`` with null-safe equality; broadcast it when ``small``."""
+    r = right.select(*[F.col(c).alias(f"_r{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r{k}"])
+        cond = c if cond is None else (cond & c)
+    joined = left.join(F.broadcast(r) if small else r, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r{k}" for k in keys])
+
+
+def _value_bin(bins: int) -> Column:
+    """Bin of ``_v`` in sort order: -inf, ``bins`` equal-width finite bins, +inf, NaN."""
+    v, lo, hi = F.col("_v"), F.col("_mn"), F.col("_mx")
+    # Halves keep the span finite even for values near the double range.
+    share = (v / 2 - lo / 2) / (hi / 2 - lo / 2)
+    finite = F.least(F.greatest(F.floor(share * F.lit(bins)), F.lit(0)), F.lit(bins - 1)) + F.lit(1)
+    return (
+        F.when(F.isnan(v), F.lit(bins + 2))
+        .when(v == F.lit(float("inf")), F.lit(bins + 1))
+        .when(v == F.lit(float("-inf")), F.lit(0))
+        .when(hi > lo, finite)
+        .otherwise(F.lit(1))
+        .cast("int")
+    )
+
+
 def exact_quantiles(
-    df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (), names: Sequence[str] | None = None
+    df: DataFrame,
+    value_col: str,
+    probs: Sequence[float],
+    group_cols: Sequence[str] = (),
+    names: Sequence[str] | None = None,
+    bins: int = QUANTILE_BINS,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (position p * (n - 1) from 0).
 
     Returns one row per group with ``n`` and one column per probability.
-    Only the rows at the needed ranks leave the ranking step, so a group
-    of any size is never gathered in one task.
+
+    The values are never sorted as a whole.  They are checkpointed as one
+    narrow column, counted in ``bins`` equal-width bins per group (a partial
+    aggregate), and a running count over the small bin table tells which
+    bin holds each wanted rank.  A bin whose values are all equal answers
+    directly - so a value repeated by a large share of rows costs nothing
+    more.  Only the few other wanted bins are ranked: inside one task per
+    bin while the largest holds at most ``RANK_IN_TASK_ROWS`` rows (checked
+    on the bin table), otherwise range-partitioned on (value, row id) so
+    even a large bin is split across tasks.
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
-    vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    # A row id breaks ties so a value repeated by a large share of rows can
-    # still be split across range partitions; tied rows share the value, so
-    # their order does not change any quantile.
-    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
-    ranked = with_rank(vals, ["_v", "_tie"], group_cols)
-    pos = {name: F.lit(p) * (F.col("_n") - F.lit(1)) for name, p in zip(names, probs)}
-    wanted = None
-    for name in names:
-        lo = F.floor(pos[name]) + F.lit(1)
-        c = (F.col("_rank") == lo) | (F.col("_rank") == lo + F.lit(1))
-        wanted = c if wanted is None else (wanted | c)
-    picked = ranked.filter(wanted)
+    groups = list(group_cols)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    vals = (
+        df.select(*groups, F.col(value_col).cast("double").alias("_v"))
+        .filter(F.col("_v").isNotNull())
+        .withColumn("_tie", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    finite = ~F.isnan("_v") & (F.abs("_v") != F.lit(float("inf")))
+    stats = vals.groupBy(*groups).agg(
+        F.count(F.lit(1)).cast("long").alias("_n"),
+        F.min(F.when(finite, F.col("_v"))).alias("_mn"),
+        F.max(F.when(finite, F.col("_v"))).alias("_mx"),
+    )
+    # Wanted 1-based ranks: floor(p (n - 1)) + 1 and the next one (capped at n).
+    wanted = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
+        lo = (F.floor(pos) + F.lit(1)).cast("long")
+        hi = F.least(lo + F.lit(1), F.col("_n"))
+        frac = pos - F.floor(pos)
+        wanted.append(F.struct(F.lit(i).alias("q"), F.lit(0).alias("side"), lo.alias("r"), frac.alias("f")))
+        wanted.append(F.struct(F.lit(i).alias("q"), F.lit(1).alias("side"), hi.alias("r"), frac.alias("f")))
+    if groups:
+        stats = stats.withColumn("_want", F.array(*wanted))
+        # The tables joined below hold at most 2 * len(probs) rows per group,
+        # so one check of the group count bounds every broadcast.
+        most = BROADCAST_ROW_LIMIT // max(2 * len(probs), 1)
+        small = stats.limit(most + 1).count() <= most
+        keyed = _on_groups(vals, stats.select(*groups, "_mn", "_mx"), groups, "inner", small)
+    else:
+        # One group: its statistics come back as literals.
+        small = True
+        st = stats.first()
+        n = int(st["_n"]) if st is not None else 0
+        lits = {"_n": F.lit(n).cast("long"), "_mn": F.lit(st and st["_mn"]).cast("double"), "_mx": F.lit(st and st["_mx"]).cast("double")}
+        keyed = vals.select("*", lits["_mn"].alias("_mn"), lits["_mx"].alias("_mx"))
+    binned = keyed.withColumn("_bin", _value_bin(bins)).drop("_mn", "_mx")
+    counts = binned.groupBy(*groups, "_bin").agg(
+        F.count(F.lit(1)).cast("long").alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
+    before = Window.partitionBy(*groups).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)).cast("long"))
+    # Each bin keeps the wanted ranks that fall inside it, as local ranks.
+    if groups:
+        with_want = _on_groups(counts, stats.select(*groups, "_n", "_want"), groups, "inner", small)
+    else:
+        with_want = counts.withColumn("_n", lits["_n"]).withColumn("_want", F.array(*wanted))
+    inside = F.filter("_want", lambda t: (t["r"] > F.col("_before")) & (t["r"] <= F.col("_before") + F.col("_c")))
+    hits = with_want.select(*groups, "_bin", "_n", "_c", "_lo", "_hi", "_before", F.explode(inside).alias("_t")).select(
+        *groups,
+        "_bin",
+        "_n",
+        "_c",
+        F.col("_t.q").alias("_q"),
+        F.col("_t.side").alias("_side"),
+        (F.col("_t.r") - F.col("_before")).alias("_local"),
+        F.col("_t.f").alias("_f"),
+        "_lo",
+        "_hi",
+    )
+    # Bins holding a single distinct value answer without ranking.
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    direct = hits.filter(same).select(*groups, "_n", "_q", "_side", "_f", F.col("_lo").alias("_val"))
+    spread = hits.filter(~same)
+    biggest = spread.agg(F.max("_c")).first()[0]
+    if biggest is None:
+        return _assemble(direct, groups, names)
+    to_rank = _on_groups(binned, spread.select(*groups, "_bin").distinct(), [*groups, "_bin"], "left_semi", small)
+    if biggest <= RANK_IN_TASK_ROWS:
+        in_bin = Window.partitionBy(*groups, "_bin").orderBy("_v")
+        ranked = to_rank.select(*groups, "_bin", "_v", F.row_number().over(in_bin).cast("long").alias("_rank"))
+    else:
+        ranked = with_rank(to_rank, ["_v", "_tie"], [*groups, "_bin"]).select(*groups, "_bin", "_rank", "_v")
+    looked = _on_groups(
+        ranked.withColumnRenamed("_rank", "_local"),
+        spread.select(*groups, "_bin", "_local", "_n", "_q", "_side", "_f"),
+        [*groups, "_bin", "_local"],
+        "inner",
+        small,
+    )
+    return _assemble(direct.unionByName(looked.select(*groups, "_n", "_q", "_side", "_f", F.col("_v").alias("_val"))), groups, names)
+
+
+def _assemble(picked: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per group: ``n`` and each quantile interpolated between its two ranks."""
     aggs = [F.max("_n").alias("n")]
-    for name in names:
-        lo = F.floor(pos[name]) + F.lit(1)
-        frac = pos[name] - F.floor(pos[name])
-        aggs.append(F.max(F.when(F.col("_rank") == lo, F.col("_v"))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(F.col("_rank") == lo + F.lit(1), F.col("_v"))).alias(f"_{name}_hi"))
-        aggs.append(F.max(frac).alias(f"_{name}_f"))
-    g = picked.groupBy(*group_cols).agg(*aggs)
-    outs = [*group_cols, "n"]
+    for i, name in enumerate(names):
+        mine = F.col("_q") == F.lit(i)
+        aggs.append(F.max(F.when(mine & (F.col("_side") == 0), F.col("_val"))).alias(f"_{name}_lo"))
+        aggs.append(F.max(F.when(mine & (F.col("_side") == 1), F.col("_val"))).alias(f"_{name}_hi"))
+        aggs.append(F.max(F.when(mine, F.col("_f"))).alias(f"_{name}_f"))
+    g = picked.groupBy(*groups).agg(*aggs)
+    outs = [*groups, "n"]
     for name in names:
         lo, hi, fr = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         outs.append(F.when(fr == 0, lo).otherwise(lo + fr * (hi - lo)).alias(name))

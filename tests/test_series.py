@@ -129,3 +129,31 @@ def test_density_matches_brute_force_across_a_wide_gap(spark):
     assert len(gap) > 0 and (gap["density"] == 0.0).all()
     whole = D.kernel_density(spark.createDataFrame([(float(x),) for x in a], "v double"), 128).orderBy("point").toPandas()
     np.testing.assert_allclose(whole["density"].to_numpy(), _brute_density(a, 128), rtol=1e-9, atol=1e-15)
+
+
+@pytest.mark.parametrize("in_task_rows", [O.RANK_IN_TASK_ROWS, 0])
+def test_exact_quantiles_match_numpy_on_awkward_values(spark, monkeypatch, in_task_rows):
+    # A bound of 0 sends every wanted bin through the range-partitioned ranking.
+    monkeypatch.setattr(O, "RANK_IN_TASK_ROWS", in_task_rows)
+    rng = np.random.default_rng(3)
+    cases = {
+        "hot": np.concatenate([np.full(3000, 2.5), rng.normal(size=2000)]),
+        "hot_with_neighbours": np.concatenate([np.full(3000, 2.5), 2.5 + rng.normal(size=2000) * 1e-9]),
+        "one": np.array([7.0]),
+        "two": np.array([1.0, 3.0]),
+        "huge": np.array([-1.7e308, 1.7e308, 0.0, 1.0, 2.0]),
+        "ints": rng.integers(0, 5, 1000).astype(float),
+        "lognormal": rng.lognormal(0, 3, 4000),
+    }
+    rows = [(k, float(x)) for k, v in cases.items() for x in v] + [("nulls", None), ("one", None), (None, 4.0), (None, 6.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    names = [f"p{i}" for i in range(len(probs))]
+    got = {r["g"]: r for r in O.exact_quantiles(df, "v", probs, ["g"], names).collect()}
+    cases[None] = np.array([4.0, 6.0])
+    assert set(got) == set(cases)
+    for k, v in cases.items():
+        assert got[k]["n"] == len(v)
+        np.testing.assert_allclose([got[k][n] for n in names], np.quantile(v, probs), rtol=1e-12)
+    whole = O.exact_quantiles(spark.createDataFrame([(float(x),) for x in cases["hot"]], "v double"), "v", probs, names=names).first()
+    np.testing.assert_allclose([whole[n] for n in names], np.quantile(cases["hot"], probs), rtol=1e-12)
