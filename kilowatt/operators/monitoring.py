@@ -358,10 +358,12 @@ def final_parameters(history: DataFrame, limits: MonitoringParams = DEFAULT_MONI
 
 
 # DuckDB statements of policy scoring, used to check the Spark operators.
-POLICY_PRICING_SQL = CLEAN_SESSIONS_SQL + """
+def _policy_pricing_sql(keys: str = "") -> str:
+    """Cells priced under every policy; ``keys`` lists extra grouping columns, each followed by a comma."""
+    return CLEAN_SESSIONS_SQL + f"""
 , cells AS (
-  SELECT date_trunc('week', connect_ts) AS window_start, hour, day_of_week, avg(utilization) AS util, sum(kwh) AS kwh
-  FROM clean_sessions GROUP BY 1, 2, 3
+  SELECT {keys} date_trunc('week', connect_ts) AS window_start, hour, day_of_week, avg(utilization) AS util, sum(kwh) AS kwh
+  FROM clean_sessions GROUP BY ALL
 ),
 m AS (
   SELECT c.*, p.policy_id, p.elasticity, p.surge_bonus, p.discount_bonus,
@@ -379,7 +381,7 @@ moved AS (
   FROM priced
 ),
 policy_cells AS (
-  SELECT policy_id, window_start, hour, day_of_week,
+  SELECT {keys} policy_id, window_start, hour, day_of_week,
          CASE WHEN hour <= 6 OR hour >= 22 THEN 'Off-Peak'
               WHEN hour BETWEEN 7 AND 9 OR hour BETWEEN 14 AND 16 THEN 'Shoulder' ELSE 'Peak' END AS period,
          util, kwh, multiplier, new_price, price_change, volume_change,
@@ -393,6 +395,9 @@ policy_cells AS (
 )
 """
 
+
+POLICY_PRICING_SQL = _policy_pricing_sql()
+
 POLICY_PRICING_REPORT_SQL = POLICY_PRICING_SQL + """
 SELECT policy_id, window_start, hour, day_of_week, period, util, kwh, multiplier, new_price, price_change,
        volume_change, kwh_adj, util_adj, revenue, wait_minutes FROM policy_cells
@@ -409,6 +414,14 @@ POLICY_KPIS_SQL = POLICY_PRICING_SQL + """
 )
 """
 
+SITE_POLICY_KPIS_SQL = _policy_pricing_sql("site_label,") + """
+SELECT site_label, policy_id, window_start, sum(revenue) AS total_revenue, avg(util_adj) AS avg_utilization,
+       avg(wait_minutes) AS avg_wait_minutes, sum(revenue) / greatest(sum(kwh_adj), 1.0) AS pricing_efficiency,
+       coalesce(avg(util_adj) FILTER (WHERE period = 'Off-Peak'), 0.0) AS offpeak_util,
+       avg(price_change) AS price_change_frac, avg(volume_change) AS volume_change_frac
+FROM policy_cells GROUP BY site_label, policy_id, window_start
+"""
+
 POLICY_KPIS_REPORT_SQL = POLICY_KPIS_SQL + """
 SELECT policy_id, window_start, total_revenue, avg_utilization, avg_wait_minutes, pricing_efficiency, offpeak_util,
        price_change_frac, volume_change_frac FROM kpis

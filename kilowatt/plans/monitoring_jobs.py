@@ -29,6 +29,17 @@ def policy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis(spark, data_dir)
 
 
+def site_policy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven policy KPIs per site and weekly window, each site's own cells priced under every policy.
+
+    Sessions are aggregated to (site, week, hour-of-week) cells before the
+    policies fan out, so a busy site costs one partial aggregate, not a
+    large group.
+    """
+    by = ["site_label"]
+    return M.policy_kpis(M.policy_pricing(clean(spark, data_dir), read_policies(spark, data_dir), by), by)
+
+
 def recommend_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.recommend_bonuses(kpis(spark, data_dir), read_policies(spark, data_dir))
 

@@ -56,6 +56,7 @@ CASES = {
     "duration_density": (RJ.duration_density, R.DURATION_DENSITY_SQL),
     "policy_pricing": (MJ.policy_pricing, M.POLICY_PRICING_REPORT_SQL),
     "policy_kpis": (MJ.policy_kpis, M.POLICY_KPIS_REPORT_SQL),
+    "site_policy_kpis": (MJ.site_policy_kpis, M.SITE_POLICY_KPIS_SQL),
     "recommend_bonuses": (MJ.recommend_bonuses, M.RECOMMEND_BONUSES_SQL),
     "update_elasticity": (MJ.update_elasticity, M.UPDATE_ELASTICITY_SQL),
     "monitoring_summary": (MJ.monitoring_summary, M.MONITORING_SUMMARY_SQL),
