@@ -100,7 +100,12 @@ class VersionedTable:
         current = {} if base is None else self._bucket_versions(base)
         existing = self._read_buckets({b: v for b, v in current.items() if b in set(touched)})
         merged = merge(existing, keyed.drop("_bucket")).select(*self.schema.fieldNames())
-        out = merged.withColumn("bucket", self.bucket_of()).repartition("bucket")
+        # A second hash of the key spreads each touched bucket over several
+        # tasks (and files), so no bucket has to fit in one task.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = max(1, tasks // max(1, len(touched)))
+        part = F.pmod(F.xxhash64(F.lit("spread"), *[F.col(k) for k in self.keys]), F.lit(spread))
+        out = merged.withColumn("bucket", self.bucket_of()).repartition("bucket", part)
         out.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(self.state_dir, f"version={target}"))
         marks = [(target, b) for b in touched] + [(target, COMMITTED)]
         self.spark.createDataFrame(marks, "version long, bucket int").coalesce(1).write.mode("append").parquet(self.commit_dir)
