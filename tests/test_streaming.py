@@ -90,3 +90,24 @@ def test_small_batch_rewrites_only_its_bucket(spark, tmp_dir):
     written = os.listdir(os.path.join(store.state_dir, f"version={v}"))
     assert len([w for w in written if w.startswith("bucket=")]) == 1
     assert same_rows(SS.clean_table(store), S.clean_sessions(raw))
+
+
+def test_touched_bucket_is_written_by_several_tasks(spark, tmp_dir):
+    # With 8 shuffle partitions and 2 buckets, each bucket is spread over 4 tasks.
+    # Adaptive execution would merge such tiny partitions, so it is held off here.
+    raw = read_sessions(spark, data_dir("sf0.001"))
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        store = SS.session_store(spark, os.path.join(tmp_dir, "spread"), buckets=2)
+        v = SS.upsert(store, raw)
+    finally:
+        for k, old in previous.items():
+            spark.conf.set(k, old)
+    root = os.path.join(store.state_dir, f"version={v}")
+    for bucket in [w for w in os.listdir(root) if w.startswith("bucket=")]:
+        files = [f for f in os.listdir(os.path.join(root, bucket)) if f.endswith(".parquet")]
+        assert len(files) > 1, bucket
+    assert same_rows(SS.clean_table(store), S.clean_sessions(raw))
