@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "kilowatt.output.dir"
@@ -64,14 +64,9 @@ def job_dir(spark: SparkSession, name: str, source: str) -> str:
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting it only if its row count is within ``limit``.
 
-    The check counts at most ``limit + 1`` rows of the small side; beyond the
-    limit Spark picks a shuffle join (and adaptive execution may still
-    broadcast at run time).
+    Beyond the limit Spark picks a shuffle join (and adaptive execution may
+    still broadcast at run time).
     """
-    if small.limit(limit + 1).count() <= limit:
+    if small.count() <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
-
-
-def lit_or_col(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
