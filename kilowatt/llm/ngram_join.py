@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from kilowatt.llm.components import connected
 from kilowatt.llm.tables import read_table
 from kilowatt.llm.words import mix, shingles
-from kilowatt.plans.storage import ensure_checkpoint_dir
+from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 
 #: Shared shingles over all shingles of a pair, in hundredths.
 SIMILAR = 75
-#: The first look for partners takes one shingle in so many.
+#: The first look for partners takes so many tenths of all shingles; at least 100 - SIMILAR hundredths are needed to rule a set out.
 FIRST_LOOK = 3
 
 
@@ -58,7 +58,7 @@ def set_facts(texts: pa.Array) -> pa.Array:
 
 def first_shingles(texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts)
-    return pa.StructArray.from_arrays([pa.array(_keys(sets).view(np.int64)), _lists([x[x % np.uint64(FIRST_LOOK) == 0] for x in sets])], ["set_key", "shingles"])
+    return pa.StructArray.from_arrays([pa.array(_keys(sets).view(np.int64)), _lists([x[x % np.uint64(10) < FIRST_LOOK] for x in sets])], ["set_key", "shingles"])
 
 
 def keyed_shingles(texts: pa.Array) -> pa.Array:
@@ -100,11 +100,11 @@ def _shingles_of_one(rows: DataFrame) -> DataFrame:
     return owners.groupBy("_owner").agg(F.count("*").alias("own"))
 
 
-def _with_own(sets: DataFrame, rows: DataFrame, similar: int) -> DataFrame:
-    """Add the number of own shingles, and drop sets that have too many for any partner."""
-    found = sets.drop("own").join(_shingles_of_one(rows), F.col("set_key") == F.col("_owner"), "left").drop("_owner")
+def _with_partners(classes: DataFrame, rows: DataFrame, similar: int) -> DataFrame:
+    """Add the number of own shingles to classes, and drop those that have too many for any partner."""
+    found = classes.drop("own").join(_shingles_of_one(rows), F.col("set_key") == F.col("_owner"), "left").drop("_owner")
     found = found.withColumn("own", F.coalesce("own", F.lit(0)))
-    return found.where(100 * (F.col("n_shingles") - F.col("own")) >= similar * F.col("n_shingles"))
+    return found.where(100 * (F.col("n_shingles") - F.col("own")) >= similar * F.col("n_shingles")).checkpoint()
 
 
 def _may_link(similar: int) -> Column:
@@ -133,7 +133,7 @@ def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
     links = _links(led, sets, similar).checkpoint()
 
     joined = connected(links)
-    labelled = sets.join(joined, F.col("set_key") == F.col("node"), "left").select("set_key", "n_shingles", "own", "shingles", F.coalesce("component", "set_key").alias("component"))
+    labelled = join_small(sets, joined, F.col("set_key") == F.col("node")).select("set_key", "n_shingles", "own", "shingles", F.coalesce("component", "set_key").alias("component"))
     marked = labelled.select("component", "set_key", "n_shingles", "own", F.explode(marks("shingles")).alias("signature"))
     whole = Window.partitionBy("signature")
     open_groups = marked.withColumns({"_least": F.min("component").over(whole), "_most": F.max("component").over(whole)}).where("_least < _most").drop("_least", "_most")
@@ -146,6 +146,13 @@ def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
     return connected(links.unionByName(more)).withColumnRenamed("node", "set_key")
 
 
+def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Classes with their shingles, from the text of their first document."""
+    texts = join_small(docs, classes, F.col("_id").eqNullSafe(F.col("_first")), "inner")
+    sets = texts.select(*classes.columns, F.arrow_udf(keyed_shingles, "struct<set_key:long,shingles:array<long>>")("_text").alias("_set"))
+    return sets.where("set_key = _set.set_key").select(*classes.columns, "_set.shingles")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: int = SIMILAR) -> DataFrame:
     """(key, n_shingles, set_key, component_id) of every document.
 
@@ -162,11 +169,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     struct = "struct<set_key:long,shingles:array<long>>"
     looked = docs.select(F.arrow_udf(first_shingles, struct)("_text").alias("_set")).select("_set.set_key", F.explode("_set.shingles").alias("shingle"))
-    hopeful = _with_own(classes, looked, similar)
-    texts = docs.join(hopeful, F.col("_id").eqNullSafe(F.col("_first"))).select("set_key", "n_shingles", "_text")
-    sets = texts.select("set_key", "n_shingles", F.arrow_udf(keyed_shingles, struct)("_text").alias("_set")).where("set_key = _set.set_key")
-    sets = sets.select("set_key", "n_shingles", "_set.shingles").dropDuplicates(["set_key"]).checkpoint()
-    sets = _with_own(sets, sets.select("set_key", F.explode("shingles").alias("shingle")), similar).checkpoint()
+    hopeful = _with_partners(classes, looked, similar)
+    hopeful = _with_partners(hopeful, _sets_of(docs, hopeful).select("set_key", F.explode("shingles").alias("shingle")), similar)
+    sets = _sets_of(docs, hopeful).dropDuplicates(["set_key"]).checkpoint()
 
     groups = classes.join(similar_sets(sets, similar), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     firsts = groups.groupBy("component").agg(F.min("_first").alias("component_id"))
