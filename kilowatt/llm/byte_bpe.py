@@ -13,6 +13,7 @@ import base64
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
 
 def _id_lists(lists: list[list[int] | None]) -> pa.Array:
     ends = np.cumsum([0, *(len(x or ()) for x in lists)], dtype=np.int64)
-    values = np.concatenate([np.zeros(0, np.int32), *(np.array(x, np.int32) for x in lists if x)])
+    values = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(array("i", x), np.int32) for x in lists if x)])
     missing = pa.array([x is None for x in lists])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values), mask=missing)
 
@@ -109,7 +110,9 @@ def decode(docs: DataFrame, path: str, ids: str = "ids", output: str = "decoded"
     @F.arrow_udf("binary")
     def bytes_of(lists: pa.Array) -> pa.Array:
         pieces = _pieces(path)
-        return pa.array([None if x is None else b"".join(map(pieces.__getitem__, x)) for x in (row.as_py() for row in lists)], pa.binary())
+        values, starts = lists.values.to_numpy(), lists.offsets.to_pylist()
+        found = [b"".join(map(pieces.__getitem__, values[a:b].tolist())) for a, b in zip(starts, starts[1:], strict=False)]
+        return pa.array(found, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return docs.withColumn(output, bytes_of(F.col(ids)))
 
