@@ -89,8 +89,8 @@ def encode(docs: DataFrame, path: str, text: str = "text", output: str = "ids",
     def part(chunks: pa.Array, numbers: pa.Array, last: pa.Array) -> pa.Array:
         encoding, found = load(path), []
         for chunk, number, is_last in zip(chunks.to_pylist(), numbers.to_pylist(), last.to_pylist(), strict=True):
-            first = RESYNC.search(chunk, 0, overlap) if number else None
-            end = None if is_last else RESYNC.search(chunk, chunk_chars, chunk_chars + overlap)
+            first = RESYNC.search(chunk, 1, overlap) if number else None
+            end = None if is_last else RESYNC.search(chunk, chunk_chars + 1, chunk_chars + overlap)
             lost = number and not first or not is_last and not end
             found.append(None if lost else encode_text(encoding, chunk[first.start() if first else 0 : end.start() if end else None]))
         return _id_lists(found)

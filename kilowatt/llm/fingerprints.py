@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatt.llm.tables import read_table
-from kilowatt.llm.words import shingles
+from kilowatt.llm.words import shingles, slices
 
 PLACES, BAND = 64, 4
 SIMILAR = 0.75
@@ -32,6 +32,10 @@ STEP = 1 << 15
 
 def signatures(texts: pa.Array) -> np.ndarray:
     """One row of PLACES 32-bit numbers for each text; all ones where a text has no words."""
+    return np.concatenate([np.zeros((0, PLACES), np.uint32), *map(_signatures, slices(texts))])
+
+
+def _signatures(texts: pa.Array) -> np.ndarray:
     hashes, splits = shingles(texts)
     counts = np.diff(splits)
     out = np.full((len(counts), PLACES), 2**32 - 1, np.uint32)
@@ -75,8 +79,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     """
 
     def sets(texts: pa.Array) -> pa.Array:
-        hashes, splits = shingles(texts)
-        each = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(splits, splits[1:], strict=False)]
+        each = []
+        for part in slices(texts):
+            hashes, splits = shingles(part)
+            each += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(splits, splits[1:], strict=False)]
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, each)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *each])))
 
     known = docs.where(F.col(key).isNotNull() & F.regexp_like(F.col(text), F.lit(r"[^\x20\x09-\x0D]"))).select(F.col(key).alias("member"), F.col(text).alias("_text"))

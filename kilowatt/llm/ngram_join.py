@@ -19,6 +19,8 @@ Every candidate is checked on the full shingle sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from kilowatt.llm.components import connected
 from kilowatt.llm.tables import read_table
-from kilowatt.llm.words import mix, shingles
+from kilowatt.llm.words import mix, shingles, slices
 from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 
 #: Shared shingles over all shingles of a pair, in hundredths.
@@ -40,30 +42,31 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(values))
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The distinct shingles of each text, sorted."""
-    hashes, splits = shingles(texts)
-    return [np.unique(hashes[a:b]) for a, b in zip(splits, splits[1:], strict=False)]
+def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Of each text, its distinct shingles, sorted, and one number for all of them, equal for equal sets."""
+    for part in slices(texts):
+        hashes, splits = shingles(part)
+        for a, b in zip(splits, splits[1:], strict=False):
+            found = np.unique(hashes[a:b])
+            yield int(mix(mix(found + np.uint64(b - a > 0)).sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0]) if len(found) else 0, found
 
 
-def _keys(sets: list[np.ndarray]) -> np.ndarray:
-    """One number for each set, equal for equal sets."""
-    return np.array([mix(mix(x + np.uint64(len(x))).sum(keepdims=True))[0] if len(x) else 0 for x in sets], np.uint64)
+def set_facts(texts: pa.Array) -> pa.Array:
+    facts = np.array([(key, len(found)) for key, found in shingle_sets(texts)], np.int64).reshape(-1, 2)
+    return pa.StructArray.from_arrays([pa.array(facts[:, 0]), pa.array(facts[:, 1])], ["set_key", "n_shingles"])
 
 
-def set_facts(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts)
-    return pa.StructArray.from_arrays([pa.array([len(x) for x in sets], pa.int64()), pa.array(_keys(sets).view(np.int64))], ["n_shingles", "set_key"])
+def _with_shingles(sets: Iterator[tuple[int, np.ndarray]]) -> pa.Array:
+    sets = list(sets)
+    return pa.StructArray.from_arrays([pa.array([key for key, _ in sets], pa.int64()), _lists([found for _, found in sets])], ["set_key", "shingles"])
 
 
 def first_shingles(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts)
-    return pa.StructArray.from_arrays([pa.array(_keys(sets).view(np.int64)), _lists([x[x % np.uint64(10) < FIRST_LOOK] for x in sets])], ["set_key", "shingles"])
+    return _with_shingles((key, x[x % np.uint64(10) < FIRST_LOOK]) for key, x in shingle_sets(texts))
 
 
 def keyed_shingles(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts)
-    return pa.StructArray.from_arrays([pa.array(_keys(sets).view(np.int64)), _lists(sets)], ["set_key", "shingles"])
+    return _with_shingles(shingle_sets(texts))
 
 
 def size_bands(most: int, similar: int = SIMILAR) -> np.ndarray:
@@ -164,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    facts = docs.select("_id", F.arrow_udf(set_facts, "struct<n_shingles:long,set_key:long>")("_text").alias("_facts")).select("_id", "_facts.*").checkpoint()
+    facts = docs.select("_id", F.arrow_udf(set_facts, "struct<set_key:long,n_shingles:long>")("_text").alias("_facts")).select("_id", "_facts.*").checkpoint()
     classes = facts.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.min("_id").alias("_first")).checkpoint()
 
     struct = "struct<set_key:long,shingles:array<long>>"

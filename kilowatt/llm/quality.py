@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kilowatt.llm.tables import read_table
 from kilowatt.llm.token_counts import SPACE, UNITS
-from kilowatt.llm.words import CASE_CODES, SPACES, text_bytes, window_hashes, word_hashes
+from kilowatt.llm.words import CASE_CODES, SPACES, slices, text_bytes, window_hashes, word_hashes
 from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 
 SYMBOLS = b"#*$%&|<>"
@@ -108,7 +108,8 @@ def measure(docs: DataFrame, model: str, text: str = "text", output: str = "fact
     def of(texts: pa.Array) -> pa.Array:
         tokens = load(model)
         fluent = [fluency(tokens, x) if x else (None, None, None) for x in texts.to_pylist()]
-        counts = [pa.array(x, pa.int64()) for x in word_facts(texts)]
+        parts = [word_facts(x) for x in slices(texts)] or [[[]] * len(COUNTS)]
+        counts = [pa.array(np.concatenate(x), pa.int64()) for x in zip(*parts, strict=True)]
         return pa.StructArray.from_arrays([*counts, *(pa.array(x, pa.float64()) for x in zip(*fluent, strict=True))] if fluent else [*counts, *(pa.array([], pa.float64()) for _ in MEASURES)], [*COUNTS, *MEASURES])
 
     return docs.withColumn(output, F.arrow_udf(of, f"struct<{FACTS}>")(F.col(text)))

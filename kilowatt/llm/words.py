@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -53,6 +54,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[0] : starts[-1]], starts - starts[0]
 
 
+def slices(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[pa.Array]:
+    """Neighbouring texts of a batch, about ``most`` bytes at a time, so that what is worked out from them stays small."""
+    if len(texts):
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(np.diff(ends // most)) + 1).tolist(), len(texts)]
+        yield from (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False))
+
+
 def _pieces(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
     """Stretches of about PIECE_BYTES that end where a text or a word ends."""
     at, n = 0, len(data)
