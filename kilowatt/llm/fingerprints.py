@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatt.llm.tables import read_table
+from kilowatt.llm.tables import in_small_batches, read_table
 from kilowatt.llm.words import shingles, slices
 
 PLACES, BAND = 64, 4
@@ -66,7 +66,7 @@ def fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerprint"
     def of(texts: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * PLACES), pa.array(signatures(texts).ravel().astype(np.int64)))
 
-    return docs.withColumn(output, F.arrow_udf(of, "array<long>")(F.col(text)))
+    return in_small_batches(docs).withColumn(output, F.arrow_udf(of, "array<long>")(F.col(text)))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: float = SIMILAR) -> DataFrame:
@@ -135,7 +135,7 @@ def edit_likeness(docs: DataFrame, slices: int | None = None) -> DataFrame:
     document of each range also sent to the range before it.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(2**63))).alias("place"))
+    docs = in_small_batches(docs).select("doc_id", "text", F.coalesce("doc_id", F.lit(-(2**63))).alias("place"))
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = docs.select(F.percentile_approx("place", [k / slices for k in range(1, slices)] or [0.5], F.lit(100 * slices))).first()[0] or []
     edges = np.unique(np.array(edges, np.int64))

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilowatt.llm.tables import in_small_batches
+
 CHUNK_CHARS = 1 << 16
 
 
@@ -24,7 +26,7 @@ def by_chunks(
     their digest, so copies are worked on once.  A null text stays null for
     ``whole`` to define.  An older column of the same name is replaced.
     """
-    docs = docs.drop(output)
+    docs = in_small_batches(docs.drop(output))
     is_long = F.coalesce(F.char_length(text) > chunk_chars, F.lit(False))
     short = docs.where(~is_long).withColumn(output, whole(F.col(text)))
     long = docs.where(is_long)

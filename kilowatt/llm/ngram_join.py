@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilowatt.llm.components import connected
-from kilowatt.llm.tables import read_table
+from kilowatt.llm.tables import in_small_batches, read_table
 from kilowatt.llm.words import mix, shingles, slices
 from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 
@@ -166,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     included; null only if all of those are null.  Repeated rows stay.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
+    docs = in_small_batches(docs).select(F.col(key).alias("_id"), F.col(text).alias("_text"))
     facts = docs.select("_id", F.arrow_udf(set_facts, "struct<set_key:long,n_shingles:long>")("_text").alias("_facts")).select("_id", "_facts.*").checkpoint()
     classes = facts.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.min("_id").alias("_first")).checkpoint()
 

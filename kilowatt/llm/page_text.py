@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatt.llm.tables import read_table
+from kilowatt.llm.tables import in_small_batches, read_table
 from kilowatt.llm.url_filter import host
 from kilowatt.plans.storage import join_small
 
@@ -163,7 +163,7 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html", output: str
     Rows, repeats included, and other columns stay; a column named ``output`` is
     replaced.
     """
-    marked = pages.drop(output).withColumn("_host", host(F.col(url)))
+    marked = in_small_batches(pages.drop(output)).withColumn("_host", host(F.col(url)))
     # an article speaks for itself: only pages without one need their site's template
     bare = ~F.coalesce(F.regexp_like(F.col(page), F.lit(r"(?i)<(article|main)[\s>]")), F.lit(True))
     digests = F.arrow_udf(lambda x: pa.array([subtrees(page) for page in x.to_pylist()], pa.list_(pa.binary())), "array<binary>")

@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatt.llm.tables import read_table
+from kilowatt.llm.tables import in_small_batches, read_table
 from kilowatt.llm.token_counts import SPACE, UNITS
 from kilowatt.llm.words import CASE_CODES, SPACES, slices, text_bytes, window_hashes, word_hashes
 from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
@@ -112,7 +112,7 @@ def measure(docs: DataFrame, model: str, text: str = "text", output: str = "fact
         counts = [pa.array(np.concatenate(x), pa.int64()) for x in zip(*parts, strict=True)]
         return pa.StructArray.from_arrays([*counts, *(pa.array(x, pa.float64()) for x in zip(*fluent, strict=True))] if fluent else [*counts, *(pa.array([], pa.float64()) for _ in MEASURES)], [*COUNTS, *MEASURES])
 
-    return docs.withColumn(output, F.arrow_udf(of, f"struct<{FACTS}>")(F.col(text)))
+    return in_small_batches(docs).withColumn(output, F.arrow_udf(of, f"struct<{FACTS}>")(F.col(text)))
 
 
 def usual_bands(measured: DataFrame, language: str = "lang", facts: str = "facts") -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatt.llm.tables import read_table
+from kilowatt.llm.tables import in_small_batches, read_table
 
 #: Kinds of spans, in the order that they are listed in where they start together.
 BASE_KINDS = ("assign", "access", "hex")
@@ -108,12 +108,12 @@ def scan(docs: DataFrame, text: str = "text", output: str = "secrets") -> DataFr
     overlap, those of one kind never do.  Rows, repeats included, and all other
     columns stay; a column named ``output`` is replaced.
     """
-    return docs.withColumn(output, F.arrow_udf(_spans, SPANS)(F.col(text)))
+    return in_small_batches(docs).withColumn(output, F.arrow_udf(_spans, SPANS)(F.col(text)))
 
 
 def redact(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """Put ``mask`` in the place of every secret; overlapping secrets get one. Texts without any stay as they are."""
-    return docs.withColumn(text, F.arrow_udf(_without_secrets, "string")(F.col(text), F.lit(mask)))
+    return in_small_batches(docs).withColumn(text, F.arrow_udf(_without_secrets, "string")(F.col(text), F.lit(mask)))
 
 
 def _listed(spans: Column) -> Column:

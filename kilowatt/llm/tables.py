@@ -15,3 +15,16 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` under ``folder``; its columns are read by name."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+#: Spark hands texts to Python workers so many rows at a time. Its usual 10,000 rows of long texts can take more memory than an executor has to spare.
+TEXTS_PER_BATCH = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows; lowers the session's number of rows in an Arrow batch where it is above TEXTS_PER_BATCH."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= TEXTS_PER_BATCH:
+        conf.set(BATCH_SETTING, str(TEXTS_PER_BATCH))
+    return docs
