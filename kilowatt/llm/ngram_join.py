@@ -10,6 +10,8 @@ The work stays in proportion to the texts:
 * Texts with equal shingle sets are one class, joined once.
 * A shingle that no other class has can only count against a pair.  Classes with
   too many of those have no partner and drop out before signatures are made.
+* Similar sets share many signatures, so each leaves out as many of its most common
+  ones as it can spare.  Passages that thousands of texts share bring none together.
 * Within a signature, each class is first compared with one leader, the class with
   the fewest shingles of its own.  Other pairs are compared only between classes
   that these links have not already brought together.
@@ -61,8 +63,13 @@ def _with_shingles(sets: Iterator[tuple[int, np.ndarray]]) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array([key for key, _ in sets], pa.int64()), _lists([found for _, found in sets])], ["set_key", "shingles"])
 
 
+def in_first_look(shingle: Column) -> Column:
+    """The rule of first_shingles for a column of signed numbers."""
+    return F.pmod(F.shiftrightunsigned(shingle, 1), F.lit(10)) < FIRST_LOOK
+
+
 def first_shingles(texts: pa.Array) -> pa.Array:
-    return _with_shingles((key, x[x % np.uint64(10) < FIRST_LOOK]) for key, x in shingle_sets(texts))
+    return _with_shingles((key, x[(x >> np.uint64(1)) % np.uint64(10) < FIRST_LOOK]) for key, x in shingle_sets(texts))
 
 
 def keyed_shingles(texts: pa.Array) -> pa.Array:
@@ -77,8 +84,14 @@ def size_bands(most: int, similar: int = SIMILAR) -> np.ndarray:
     return np.array(ends)
 
 
-def signatures(shingle_set: np.ndarray, bands: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
-    """Signatures of one set: for its own size band and the next, each part of it that has shingles."""
+SIGNATURES = "array<struct<next_band:int,spare:int,signature:long>>"
+
+
+def signatures(shingle_set: np.ndarray, bands: np.ndarray, similar: int = SIMILAR) -> list[tuple[int, int, np.ndarray]]:
+    """Which band (0: the set's own, 1: the next), spare and signatures of one set: each part of the set that has shingles.
+
+    Similar sets have so many equal parts that each may leave out its ``spare`` most common ones.
+    """
     found = []
     own = int(np.searchsorted(bands, len(shingle_set)))
     for band in (own, own + 1):
@@ -90,11 +103,22 @@ def signatures(shingle_set: np.ndarray, bands: np.ndarray, similar: int = SIMILA
         order = np.argsort(where, kind="stable")
         where, values = where[order], mix(shingle_set[order] ^ tag)
         starts = np.flatnonzero(np.concatenate([[True], where[1:] != where[:-1]]))
-        found.append(mix(np.add.reduceat(values, starts) + where[starts]))
-        if parts - len(starts) >= parts - differ:
+        marks = mix(np.add.reduceat(values, starts) + where[starts])
+        spare = len(starts) - differ - 1
+        if spare < 0:
             # so many parts are empty that the equal ones may all be: two such sets meet on any shingle that they share
-            found.append(mix(values + np.uint64(1)))
-    return np.concatenate(found)
+            marks, spare = np.concatenate([marks, mix(values + np.uint64(1))]), 0
+        found.append((band - own, spare, marks.view(np.int64)))
+    return found
+
+
+def signature_lists(sets: pa.Array, bands: np.ndarray, similar: int) -> pa.Array:
+    found = [signatures(np.asarray(x.values, np.int64).view(np.uint64), bands, similar) for x in sets]
+    sizes = [len(marks) for x in found for _, _, marks in x]
+    columns = [np.repeat(np.array([x[k] for y in found for x in y], np.int32), sizes) for k in (0, 1)]
+    marks = np.concatenate([np.zeros(0, np.int64), *(x[2] for y in found for x in y)])
+    rows = pa.StructArray.from_arrays([*map(pa.array, columns), pa.array(marks)], ["next_band", "spare", "signature"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(sum(len(x[2]) for x in y) for y in found)]), pa.int32()), rows)
 
 
 def _shingles_of_one(rows: DataFrame) -> DataFrame:
@@ -105,15 +129,20 @@ def _shingles_of_one(rows: DataFrame) -> DataFrame:
 
 def _with_partners(classes: DataFrame, rows: DataFrame, similar: int) -> DataFrame:
     """Add the number of own shingles to classes, and drop those that have too many for any partner."""
-    found = classes.drop("own").join(_shingles_of_one(rows), F.col("set_key") == F.col("_owner"), "left").drop("_owner")
-    found = found.withColumn("own", F.coalesce("own", F.lit(0)))
+    alone = _shingles_of_one(rows).withColumnRenamed("own", "_more")
+    found = classes.join(alone, F.col("set_key") == F.col("_owner"), "left").drop("_owner")
+    found = found.withColumn("own", F.col("own") + F.coalesce("_more", F.lit(0))).drop("_more")
     return found.where(100 * (F.col("n_shingles") - F.col("own")) >= similar * F.col("n_shingles")).checkpoint()
 
 
 def _may_link(similar: int) -> Column:
-    """Whether the sizes and own shingles of a pair leave room for enough shared ones."""
+    """Whether a pair (a, b) of group members can be similar enough.
+
+    Sizes and own shingles must leave room for enough shared ones, and the band in
+    which they meet must be that of the larger set.
+    """
     shared = F.least(F.col("a.n_shingles") - F.col("a.own"), F.col("b.n_shingles") - F.col("b.own"))
-    return 100 * shared >= similar * (F.col("a.n_shingles") + F.col("b.n_shingles") - shared)
+    return (100 * shared >= similar * (F.col("a.n_shingles") + F.col("b.n_shingles") - shared)) & (F.col("a.next_band") + F.col("b.next_band") < 2)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
@@ -124,22 +153,30 @@ def _links(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(100 * shared >= similar * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
-def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
-    """(set_key, component) of the sets that are linked with others, from (set_key, n_shingles, own, shingles)."""
+def candidate_groups(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
+    """Members (signature, set_key, n_shingles, own, next_band) of the signatures that several sets share, without those that their sets can spare."""
     most = sets.agg(F.max("n_shingles")).first()[0] or 1
     bands = size_bands(2 * most + 2, similar)
-    marks = F.arrow_udf(lambda x: _lists([signatures(np.asarray(y.values, np.int64).view(np.uint64), bands, similar) for y in x]), "array<long>")
-    marked = sets.select("set_key", "n_shingles", "own", F.explode(marks("shingles")).alias("signature"))
-    member = F.struct("own", "set_key", "n_shingles")
-    groups = marked.select("signature", member.alias("b"), F.min(member).over(Window.partitionBy("signature")).alias("a"))
-    led = groups.where(F.col("a.set_key") != F.col("b.set_key")).where(_may_link(similar)).select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct().checkpoint()
+    marks = F.arrow_udf(lambda x: signature_lists(x, bands, similar), SIGNATURES)
+    marked = sets.select("set_key", "n_shingles", "own", F.inline(marks("shingles")))
+    shared = marked.withColumn("_sets", F.count("*").over(Window.partitionBy("signature"))).where("_sets > 1")
+    common_first = Window.partitionBy("set_key", "next_band").orderBy(F.desc("_sets"), "signature")
+    needed = shared.withColumn("_place", F.row_number().over(common_first)).where("_place > spare").drop("_sets", "_place", "spare")
+    return needed.checkpoint()
+
+
+def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
+    """(set_key, component) of the sets that are linked with others, from (set_key, n_shingles, own, shingles)."""
+    groups = candidate_groups(sets, similar)
+    member = F.struct("own", "set_key", "n_shingles", "next_band")
+    led = groups.select(F.min(member).over(Window.partitionBy("signature")).alias("a"), member.alias("b")).where("a.set_key != b.set_key").where(_may_link(similar))
+    led = led.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct().checkpoint()
     links = _links(led, sets, similar).checkpoint()
 
     joined = connected(links)
-    labelled = join_small(sets, joined, F.col("set_key") == F.col("node")).select("set_key", "n_shingles", "own", "shingles", F.coalesce("component", "set_key").alias("component"))
-    marked = labelled.select("component", "set_key", "n_shingles", "own", F.explode(marks("shingles")).alias("signature"))
+    labelled = join_small(groups, joined, F.col("set_key") == F.col("node")).withColumn("component", F.coalesce("component", "set_key")).drop("node")
     whole = Window.partitionBy("signature")
-    open_groups = marked.withColumns({"_least": F.min("component").over(whole), "_most": F.max("component").over(whole)}).where("_least < _most").drop("_least", "_most")
+    open_groups = labelled.withColumns({"_least": F.min("component").over(whole), "_most": F.max("component").over(whole)}).where("_least < _most").drop("_least", "_most")
     rest = open_groups.alias("a").join(open_groups.alias("b"), "signature").where("a.component < b.component").where(_may_link(similar))
     rest = rest.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct()
     tested = led.unionByName(led.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -168,12 +205,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ensure_checkpoint_dir(docs.sparkSession)
     docs = in_small_batches(docs).select(F.col(key).alias("_id"), F.col(text).alias("_text"))
     facts = docs.select("_id", F.arrow_udf(set_facts, "struct<set_key:long,n_shingles:long>")("_text").alias("_facts")).select("_id", "_facts.*").checkpoint()
-    classes = facts.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.min("_id").alias("_first")).checkpoint()
+    classes = facts.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.min("_id").alias("_first"), F.lit(0).cast("long").alias("own")).checkpoint()
 
     struct = "struct<set_key:long,shingles:array<long>>"
     looked = docs.select(F.arrow_udf(first_shingles, struct)("_text").alias("_set")).select("_set.set_key", F.explode("_set.shingles").alias("shingle"))
     hopeful = _with_partners(classes, looked, similar)
-    hopeful = _with_partners(hopeful, _sets_of(docs, hopeful).select("set_key", F.explode("shingles").alias("shingle")), similar)
+    rest = _sets_of(docs, hopeful).select("set_key", F.explode("shingles").alias("shingle")).where(~in_first_look(F.col("shingle")))
+    hopeful = _with_partners(hopeful, rest, similar)
     sets = _sets_of(docs, hopeful).dropDuplicates(["set_key"]).checkpoint()
 
     groups = classes.join(similar_sets(sets, similar), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
