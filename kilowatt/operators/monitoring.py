@@ -36,7 +36,7 @@ from kilowatt.functions.expressions import (
     utc_weekday,
 )
 
-# Largest number of policies inlined into one scoring plan.
+# Largest number of policies inlined into one scoring plan; more are joined.
 MAX_POLICIES = 10_000
 
 KPI_COLUMNS = [
@@ -67,16 +67,15 @@ def weekly_cells(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def policy_rows(policies: DataFrame) -> list[dict]:
-    """The policies as plain values, after checking that there are few enough to inline."""
-    n = policies.count()
-    if n > MAX_POLICIES:
-        raise ValueError(f"{n} policies exceed the {MAX_POLICIES} that one scoring plan inlines")
+    """The policies as plain values; callers check that there are few enough to inline."""
     rows = policies.select("policy_id", "elasticity", "surge_bonus", "discount_bonus").collect()
     return [r.asDict() for r in rows]
 
 
 def with_policies(cells: DataFrame, policies: DataFrame) -> DataFrame:
     """Pair every cell with every policy, carrying the policy parameters."""
+    if policies.count() > MAX_POLICIES:
+        return with_policy_blocks(cells, policies)
     structs = [
         F.struct(
             F.lit(int(p["policy_id"])).alias("policy_id"),
@@ -92,6 +91,15 @@ def with_policies(cells: DataFrame, policies: DataFrame) -> DataFrame:
     return cells.select("*", F.explode(F.array(*structs)).alias("_p")).select("*", "_p.*").drop("_p")
 
 
+def with_policy_blocks(cells: DataFrame, policies: DataFrame) -> DataFrame:
+    """The same pairs for any number of policies: cells are joined with blocks of about a thousand."""
+    blocks = max(1, policies.count() // 1000)
+    block = F.pmod(F.xxhash64("policy_id", "elasticity", "surge_bonus", "discount_bonus"), F.lit(blocks)).cast("int")
+    grouped = policies.groupBy(block.alias("_block")).agg(F.collect_list(F.struct("policy_id", "elasticity", "surge_bonus", "discount_bonus")).alias("_policies"))
+    spread = cells.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return spread.join(grouped, "_block").select(*cells.columns, F.inline("_policies"))
+
+
 def price_under_policy(
     cells: DataFrame,
     tariff: TariffParams = DEFAULT_TARIFF,

@@ -190,7 +190,10 @@ def utilization_shift(schedule: DataFrame, bins: int = 39) -> DataFrame:
             )
         ).alias("x")
     ).select("x.which", "x.v").filter(F.col("v").isNotNull())
-    b = F.least(F.greatest(F.floor(F.col("v") * F.lit(float(bins))) + F.lit(1), F.lit(1)), F.lit(bins)).cast("int")
+    first = F.floor(F.col("v") * F.lit(float(bins))) + F.lit(1)
+    # The product can round to the wrong side of an edge (31 / 39 * 39 < 31).
+    fixed = F.when(F.col("v") >= first / F.lit(float(bins)), first + 1).when(F.col("v") < (first - 1) / F.lit(float(bins)), first - 1).otherwise(first)
+    b = F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).cast("int")
     counts = values.groupBy("which", b.alias("bin")).agg(F.count(F.lit(1)).alias("cells"))
     grid = spark.range(2 * bins).select(
         F.when(F.col("id") < bins, F.lit("before")).otherwise(F.lit("after")).alias("which"),

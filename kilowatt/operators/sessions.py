@@ -52,8 +52,12 @@ DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def utc_wall_to_instant(c) -> F.Column:
-    """Read a wall-clock (timestamp_ntz) value as UTC and return the instant."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast("timestamp")
+    """Read a wall-clock (timestamp_ntz) value as UTC and return the instant.
+
+    The text form with a Z suffix names the instant outright. Going through the
+    session's own time zone would merge the hour that repeats in autumn.
+    """
+    return F.concat(F.col(c) if isinstance(c, str) else c, F.lit("Z")).cast("timestamp")
 
 
 def session_versions(raw: DataFrame) -> DataFrame:

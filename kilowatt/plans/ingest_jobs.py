@@ -28,7 +28,7 @@ from kilowatt.sources.tables import (
     read_stations,
     read_time_steps,
     read_zones,
-    table_path,
+    table_pattern,
 )
 from kilowatt.streaming import panel as SP
 from kilowatt.streaming import sessions as SS
@@ -53,16 +53,19 @@ def session_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUT
 
 
 def session_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw export into the clean sessions table; return the table once caught up."""
-    root = new_run_dir(spark, "session_stream_ingest")
-    store = SS.stream_sessions(spark, data_dir, root, file_glob=os.path.basename(table_path(data_dir, "charge_sessions")))
+    """Stream the raw export into the clean sessions table; return the table once caught up.
+
+    A later call for the same folder goes on where the last one stopped.
+    """
+    root = job_dir(spark, "session_stream_ingest", data_dir)
+    store = SS.stream_sessions(spark, table_pattern(data_dir, "charge_sessions"), root)
     return SS.clean_table(store)
 
 
 def panel_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings into the readings store; return the panel built from it."""
-    root = new_run_dir(spark, "panel_stream_ingest")
-    store = SP.stream_readings(spark, data_dir, root, file_glob=os.path.basename(table_path(data_dir, "zone_readings")))
+    root = job_dir(spark, "panel_stream_ingest", data_dir)
+    store = SP.stream_readings(spark, table_pattern(data_dir, "zone_readings"), root)
     return SP.panel_from_store(store, read_time_steps(spark, data_dir), read_zones(spark, data_dir))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatt.operators import monitoring as M
 from kilowatt.plans.session_jobs import clean
-from kilowatt.plans.storage import job_dir
+from kilowatt.plans.storage import run_dir
 from kilowatt.sources.sinks import write_table
 from kilowatt.sources.tables import read_policies
 
@@ -62,7 +62,7 @@ def policy_wait_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_feedback_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the week-by-week loop; write the history and the final parameters; return the history."""
-    out = job_dir(spark, "policy_feedback_loop", data_dir)
+    out = run_dir(spark, "policy_feedback_loop", data_dir)
     history_path = os.path.join(out, "history")
     write_table(M.policy_feedback_loop(clean(spark, data_dir), read_policies(spark, data_dir)), history_path)
     history = spark.read.parquet(history_path)

@@ -12,7 +12,7 @@ from kilowatt.operators import panel_reports as PR
 from kilowatt.operators import session_reports as R
 from kilowatt.operators import zones as Z
 from kilowatt.plans.session_jobs import clean
-from kilowatt.plans.storage import job_dir
+from kilowatt.plans.storage import run_dir
 from kilowatt.sources.sinks import write_table
 from kilowatt.sources.tables import read_links, read_readings, read_stations, read_time_steps, read_zones
 
@@ -35,7 +35,7 @@ def write_panel(spark: SparkSession, data_dir: str, out_dir: str) -> str:
 
 
 def panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = write_panel(spark, data_dir, job_dir(spark, "panel_ingest", data_dir))
+    path = write_panel(spark, data_dir, run_dir(spark, "panel_ingest", data_dir))
     return spark.read.parquet(path).select(*PN.PANEL_COLUMNS)
 
 

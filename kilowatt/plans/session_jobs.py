@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kilowatt.config import DEFAULT_CLEANING, CleaningParams
 from kilowatt.functions.expressions import utc_date
 from kilowatt.operators import sessions as S
-from kilowatt.plans.storage import job_dir
+from kilowatt.plans.storage import run_dir
 from kilowatt.sources.sinks import write_table
 from kilowatt.sources.tables import read_sessions
 
@@ -46,7 +46,7 @@ def ingest_sessions(spark: SparkSession, data_dir: str, out_dir: str, params: Cl
 
 def session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw export, write the clean and quarantine tables, return the clean table."""
-    paths = ingest_sessions(spark, data_dir, job_dir(spark, "session_ingest", data_dir))
+    paths = ingest_sessions(spark, data_dir, run_dir(spark, "session_ingest", data_dir))
     return spark.read.parquet(paths["clean_sessions"]).select(*S.CLEAN_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,10 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if shared:
+        # Spark adds a random folder for each session; outputs must be found again by the next one.
+        return shared.rstrip("/") + "/kilowatt-tables"
     return ensure_checkpoint_dir(spark).rstrip("/") + "-tables"
 
 
@@ -57,10 +62,20 @@ def job_dir(spark: SparkSession, name: str, source: str) -> str:
     Rerunning a job over the same input writes to the same folder, and
     overwriting there leaves the same table as an uninterrupted run.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    address = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(address.encode()).hexdigest()[:12]
     return os.path.join(output_root(spark), name, digest)
 
 
+def run_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A new folder for one run of job ``name`` over ``source``.
+
+    Results of earlier runs stay readable.  Folder names start with the time of
+    the run, so the latest one sorts last under ``job_dir``.
+    """
+    return os.path.join(job_dir(spark, name, source), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``small`` to ``big``, broadcasting it only if its row count is within ``limit``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kilowatt.config import DEFAULT_TARIFF, TariffParams
 from kilowatt.operators import pricing as P
 from kilowatt.plans.session_jobs import clean
-from kilowatt.plans.storage import job_dir
+from kilowatt.plans.storage import run_dir
 from kilowatt.sources.sinks import write_table
 
 
@@ -27,7 +27,7 @@ def tariff_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     The schedule has at most 168 rows, so it is computed once, written, and
     the summary is taken from the written table.
     """
-    out = job_dir(spark, "tariff_schedule", data_dir)
+    out = run_dir(spark, "tariff_schedule", data_dir)
     sched_path = os.path.join(out, "tariff_schedule")
     write_table(schedule(spark, data_dir), sched_path)
     written = spark.read.parquet(sched_path)

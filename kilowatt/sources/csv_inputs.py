@@ -106,14 +106,18 @@ def read_zone_matrices(spark: SparkSession, folder: str, measures=MEASURES) -> D
     """The four measure matrices of ``folder`` combined into the readings table.
 
     The measures are stacked and folded per (zone, step) in one aggregation
-    rather than joined pairwise.
+    rather than joined pairwise.  Steps count from 0 by their position, whatever
+    number the files start with.
     """
     stacked = None
     for m in measures:
         long = read_wide_matrix(spark, os.path.join(folder, f"{m}.csv"), m)
         long = long.select("zone_id", "step", *[(F.col(m) if o == m else F.lit(None).cast("double")).alias(o) for o in measures])
         stacked = long if stacked is None else stacked.unionByName(long)
-    return stacked.groupBy("zone_id", "step").agg(*[F.max(m).alias(m) for m in measures])
+    readings = stacked.groupBy("zone_id", "step").agg(*[F.max(m).alias(m) for m in measures])
+    # One row per step of the time axis, which the calendar bounds.
+    steps = stacked.select("step").distinct().select("step", (F.row_number().over(Window.orderBy("step")) - 1).alias("_position"))
+    return readings.join(F.broadcast(steps), "step").withColumn("step", F.col("_position")).select("zone_id", "step", *measures)
 
 
 def read_time_axis(spark: SparkSession, path: str) -> DataFrame:

@@ -133,6 +133,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A pattern that only table ``name`` matches, for streams: they take single files only by pattern, and folders too."""
+    return os.path.join(data_dir, f"{{{name}.parquet}}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatt.operators import panel as PN
 from kilowatt.sources.tables import ZONE_READINGS
-from kilowatt.streaming.store import VersionedTable
+from kilowatt.streaming.store import FILES_PER_BATCH, VersionedTable
 
 
 def merge_readings(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -30,14 +30,10 @@ def readings_store(spark: SparkSession, root: str, buckets: int = 64) -> Version
     return VersionedTable(spark, root, ZONE_READINGS, keys=["zone_id", "step"], buckets=buckets)
 
 
-def stream_readings(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> VersionedTable:
-    """Stream readings from folder ``source`` (files matching ``file_glob``) into the store under ``root``."""
+def stream_readings(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> VersionedTable:
+    """Stream readings from ``source`` (a folder or a pattern) into the store under ``root``."""
     store = readings_store(spark, os.path.join(root, "readings"))
-    reader = spark.readStream.schema(ZONE_READINGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(ZONE_READINGS).option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(source)
         .writeStream.foreachBatch(lambda df, batch_id: store.merge(df, merge_readings, version=batch_id))

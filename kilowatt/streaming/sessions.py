@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from kilowatt.config import DEFAULT_CLEANING, CleaningParams
 from kilowatt.operators import sessions as S
 from kilowatt.sources.tables import CHARGE_SESSIONS
-from kilowatt.streaming.store import VersionedTable
+from kilowatt.streaming.store import FILES_PER_BATCH, VersionedTable
 
 
 def state_schema(spark: SparkSession) -> T.StructType:
@@ -50,20 +50,14 @@ def clean_table(store: VersionedTable) -> DataFrame:
     return S.clean_from_states(store.read())
 
 
-def stream_sessions(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> VersionedTable:
-    """Stream raw session versions from folder ``source`` into the store under ``root`` until caught up.
-
-    ``file_glob`` picks the export's files when the folder holds other tables.
+def stream_sessions(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> VersionedTable:
+    """Stream raw session versions from ``source`` (a folder or a pattern) into the store under ``root`` until caught up.
 
     Progress is checkpointed under ``root``; a restart resumes from the last
     committed micro-batch and replays an unfinished one under the same id.
     """
     store = session_store(spark, os.path.join(root, "table"))
-    reader = spark.readStream.schema(CHARGE_SESSIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(CHARGE_SESSIONS).option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: upsert(store, df, batch_id))

@@ -21,11 +21,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# Files that one micro-batch takes at most, so that a backlog arrives in parts.
+FILES_PER_BATCH = 1000
 COMMITTED = -1
 
 
@@ -45,7 +48,10 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("version long, bucket int").parquet(self.commit_dir)
-        except Exception:
+        except AnalysisException as error:
+            # Only a missing log means an empty table; any other failure must stop the merge.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed(self, at_most: int | None = None) -> int | None:
