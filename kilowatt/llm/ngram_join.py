@@ -10,8 +10,12 @@ The work stays in proportion to the texts:
 * Texts with equal shingle sets are one class, joined once.
 * A shingle that no other class has can only count against a pair.  Classes with
   too many of those have no partner and drop out before signatures are made.
-* Similar sets share many signatures, so each leaves out as many of its most common
-  ones as it can spare.  Passages that thousands of texts share bring none together.
+* Shingles of its own count against every pair of a class, so they are set aside and
+  only the rest is cut into parts, with so many fewer differences left to allow.
+* With signatures in one order, rare before common, the first that two sets share has
+  only unequal ones before it.  Sets leave out signatures too far back for any partner,
+  and two sets are a pair only where they meet early enough for their own shingles.
+  Passages that thousands of texts share bring none together.
 * Within a signature, each class is first compared with one leader, the class with
   the fewest shingles of its own.  Other pairs are compared only between classes
   that these links have not already brought together.
@@ -84,41 +88,45 @@ def size_bands(most: int, similar: int = SIMILAR) -> np.ndarray:
     return np.array(ends)
 
 
-SIGNATURES = "array<struct<next_band:int,spare:int,signature:long>>"
+SIGNATURES = "array<struct<next_band:int,parts:int,differ:int,signature:long>>"
 
 
-def signatures(shingle_set: np.ndarray, bands: np.ndarray, similar: int = SIMILAR) -> list[tuple[int, int, np.ndarray]]:
-    """Which band (0: the set's own, 1: the next), spare and signatures of one set: each part of the set that has shingles.
+def signatures(shared: np.ndarray, size: int, bands: np.ndarray, similar: int = SIMILAR) -> list[tuple[int, int, int, np.ndarray]]:
+    """Signatures of a set of ``size`` shingles, from those that it shares with others: one for each part that has any.
 
-    Similar sets have so many equal parts that each may leave out its ``spare`` most common ones.
+    They come once for each band where partners may be (0: the set's own, 1: the
+    next), with their number and in how many parts a partner may differ.
     """
     found = []
-    own = int(np.searchsorted(bands, len(shingle_set)))
+    own = int(np.searchsorted(bands, size))
     for band in (own, own + 1):
         most = int(bands[band])
-        differ = 2 * most * (100 - similar) // (100 + similar)
-        parts = most // 2 + 2 + differ // 2
+        partner = min(most, size * 100 // similar)
+        differ = (size + partner) * (100 - similar) // (100 + similar) - (size - len(shared))
+        if differ < 0:
+            continue
+        parts = most // 2 + 2 + most * (100 - similar) // (100 + similar)
         tag = mix(np.array([band + 1], np.uint64))
-        where = (shingle_set >> np.uint64(20)) % np.uint64(parts)
+        where = (shared >> np.uint64(20)) % np.uint64(parts)
         order = np.argsort(where, kind="stable")
-        where, values = where[order], mix(shingle_set[order] ^ tag)
+        where, values = where[order], mix(shared[order] ^ tag)
         starts = np.flatnonzero(np.concatenate([[True], where[1:] != where[:-1]]))
         marks = mix(np.add.reduceat(values, starts) + where[starts])
-        spare = len(starts) - differ - 1
-        if spare < 0:
-            # so many parts are empty that the equal ones may all be: two such sets meet on any shingle that they share
-            marks, spare = np.concatenate([marks, mix(values + np.uint64(1))]), 0
-        found.append((band - own, spare, marks.view(np.int64)))
+        count = len(starts)
+        if count <= differ:
+            # so many parts are empty that the equal ones may all be: two such sets meet on any shingle that they share, at any place
+            marks, count, differ = np.concatenate([marks, mix(values + np.uint64(1))]), 0, 0
+        found.append((band - own, count, differ, marks.view(np.int64)))
     return found
 
 
-def signature_lists(sets: pa.Array, bands: np.ndarray, similar: int) -> pa.Array:
-    found = [signatures(np.asarray(x.values, np.int64).view(np.uint64), bands, similar) for x in sets]
-    sizes = [len(marks) for x in found for _, _, marks in x]
-    columns = [np.repeat(np.array([x[k] for y in found for x in y], np.int32), sizes) for k in (0, 1)]
-    marks = np.concatenate([np.zeros(0, np.int64), *(x[2] for y in found for x in y)])
-    rows = pa.StructArray.from_arrays([*map(pa.array, columns), pa.array(marks)], ["next_band", "spare", "signature"])
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(sum(len(x[2]) for x in y) for y in found)]), pa.int32()), rows)
+def signature_lists(sets: pa.Array, sizes: pa.Array, bands: np.ndarray, similar: int) -> pa.Array:
+    found = [signatures(np.asarray(x.values, np.int64).view(np.uint64), size, bands, similar) for x, size in zip(sets, sizes.to_pylist(), strict=True)]
+    lengths = [len(x[-1]) for y in found for x in y]
+    columns = [np.repeat(np.array([x[k] for y in found for x in y], np.int32), lengths) for k in range(3)]
+    marks = np.concatenate([np.zeros(0, np.int64), *(x[-1] for y in found for x in y)])
+    rows = pa.StructArray.from_arrays([*map(pa.array, columns), pa.array(marks)], ["next_band", "parts", "differ", "signature"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(sum(len(x[-1]) for x in y) for y in found)]), pa.int32()), rows)
 
 
 def _shingles_of_one(rows: DataFrame) -> DataFrame:
@@ -136,39 +144,44 @@ def _with_partners(classes: DataFrame, rows: DataFrame, similar: int) -> DataFra
 
 
 def _may_link(similar: int) -> Column:
-    """Whether a pair (a, b) of group members can be similar enough.
+    """Whether a pair (a, b) of group members can be similar enough if this is the first signature that they share.
 
-    Sizes and own shingles must leave room for enough shared ones, and the band in
-    which they meet must be that of the larger set.
+    The band in which they meet must be that of the larger set.  Their own shingles
+    differ, and so does at least one more for each earlier signature of either.
     """
-    shared = F.least(F.col("a.n_shingles") - F.col("a.own"), F.col("b.n_shingles") - F.col("b.own"))
-    return (100 * shared >= similar * (F.col("a.n_shingles") + F.col("b.n_shingles") - shared)) & (F.col("a.next_band") + F.col("b.next_band") < 2)
+    differ = F.greatest("a.place", "b.place", F.lit(0)) + F.col("a.own") + F.col("b.own")
+    sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
+    return ((100 + similar) * differ <= (100 - similar) * sizes) & (F.col("a.next_band") + F.col("b.next_band") < 2)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("_b"))
-    shared = F.size(F.array_intersect("_a", "_b"))
-    return pairs.join(right, "b").join(left, "a").where(100 * shared >= similar * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
+    left = sets.select(F.col("set_key").alias("a"), F.col("shared").alias("_a"), F.col("n_shingles").alias("_size"))
+    right = sets.select(F.col("set_key").alias("b"), F.col("shared").alias("_b"), F.col("n_shingles").alias("_other_size"))
+    both = F.size(F.array_intersect("_a", "_b"))
+    return pairs.join(right, "b").join(left, "a").where(100 * both >= similar * (F.col("_size") + F.col("_other_size") - both)).select("a", "b")
 
 
 def candidate_groups(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
-    """Members (signature, set_key, n_shingles, own, next_band) of the signatures that several sets share, without those that their sets can spare."""
+    """Members (signature, set_key, n_shingles, own, next_band, place) of the signatures that several sets share.
+
+    ``place`` is how many signatures of the set are rarer.  Those too far back to be
+    the first that it shares with a partner are left out.
+    """
     most = sets.agg(F.max("n_shingles")).first()[0] or 1
     bands = size_bands(2 * most + 2, similar)
-    marks = F.arrow_udf(lambda x: signature_lists(x, bands, similar), SIGNATURES)
-    marked = sets.select("set_key", "n_shingles", "own", F.inline(marks("shingles")))
-    shared = marked.withColumn("_sets", F.count("*").over(Window.partitionBy("signature"))).where("_sets > 1")
+    marks = F.arrow_udf(lambda x, y: signature_lists(x, y, bands, similar), SIGNATURES)
+    marked = sets.select("set_key", "n_shingles", "own", F.inline(marks("shared", "n_shingles")))
+    met = marked.withColumn("_sets", F.count("*").over(Window.partitionBy("signature"))).where("_sets > 1")
     common_first = Window.partitionBy("set_key", "next_band").orderBy(F.desc("_sets"), "signature")
-    needed = shared.withColumn("_place", F.row_number().over(common_first)).where("_place > spare").drop("_sets", "_place", "spare")
-    return needed.checkpoint()
+    placed = met.withColumn("place", F.col("parts") - F.row_number().over(common_first)).where("place <= differ")
+    return placed.drop("_sets", "parts", "differ").checkpoint()
 
 
 def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
-    """(set_key, component) of the sets that are linked with others, from (set_key, n_shingles, own, shingles)."""
+    """(set_key, component) of the sets that are linked with others, from (set_key, n_shingles, own, shared)."""
     groups = candidate_groups(sets, similar)
-    member = F.struct("own", "set_key", "n_shingles", "next_band")
+    member = F.struct("own", "set_key", "n_shingles", "next_band", "place")
     led = groups.select(F.min(member).over(Window.partitionBy("signature")).alias("a"), member.alias("b")).where("a.set_key != b.set_key").where(_may_link(similar))
     led = led.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct().checkpoint()
     links = _links(led, sets, similar).checkpoint()
@@ -193,6 +206,20 @@ def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return sets.where("set_key = _set.set_key").select(*classes.columns, "_set.shingles")
 
 
+def _without_own(sets: DataFrame, similar: int) -> DataFrame:
+    """Sets (set_key, n_shingles, own, shared): the shingles that other sets have too, and how many there are besides.
+
+    Sets with too many of their own for any partner drop out.
+    """
+    rows = sets.select("set_key", F.explode("shingles").alias("shingle"))
+    owners = rows.groupBy("shingle").agg(F.min("set_key").alias("_owner"), F.max("set_key").alias("_other")).where("_owner = _other")
+    alone = owners.groupBy("_owner").agg(F.collect_list("shingle").alias("_alone"))
+    both = sets.join(alone, F.col("set_key") == F.col("_owner"), "left")
+    shared = F.when(F.col("_alone").isNull(), F.col("shingles")).otherwise(F.array_except("shingles", "_alone"))
+    parted = both.select("set_key", "n_shingles", shared.alias("shared")).withColumn("own", F.col("n_shingles") - F.size("shared"))
+    return parted.where(100 * F.size("shared") >= similar * F.col("n_shingles")).checkpoint()
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: int = SIMILAR) -> DataFrame:
     """(key, n_shingles, set_key, component_id) of every document.
 
@@ -212,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     hopeful = _with_partners(classes, looked, similar)
     rest = _sets_of(docs, hopeful).select("set_key", F.explode("shingles").alias("shingle")).where(~in_first_look(F.col("shingle")))
     hopeful = _with_partners(hopeful, rest, similar)
-    sets = _sets_of(docs, hopeful).dropDuplicates(["set_key"]).checkpoint()
+    sets = _without_own(_sets_of(docs, hopeful).dropDuplicates(["set_key"]).checkpoint(), similar)
 
     groups = classes.join(similar_sets(sets, similar), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     firsts = groups.groupBy("component").agg(F.min("_first").alias("component_id"))
