@@ -105,7 +105,8 @@ def signatures(shared: np.ndarray, size: int, bands: np.ndarray, similar: int =
         differ = (size + partner) * (100 - similar) // (100 + similar) - (size - len(shared))
         if differ < 0:
             continue
-        parts = most // 2 + 2 + most * (100 - similar) // (100 + similar)
+        # two fifths more than the most differences, as some parts stay empty
+        parts = 2 + 14 * most * (100 - similar) // (5 * (100 + similar))
         tag = mix(np.array([band + 1], np.uint64))
         where = (shared >> np.uint64(20)) % np.uint64(parts)
         order = np.argsort(where, kind="stable")
@@ -130,8 +131,11 @@ def signature_lists(sets: pa.Array, sizes: pa.Array, bands: np.ndarray, similar:
 
 
 def _shingles_of_one(rows: DataFrame) -> DataFrame:
-    """By set_key, how many of the shingles (set_key, shingle) no other set has."""
-    owners = rows.groupBy("shingle").agg(F.min("set_key").alias("_owner"), F.max("set_key").alias("_other")).where("_owner = _other")
+    """By set_key, how many of the shingles (set_key, shingle) no other set has, or a few less.
+
+    Shingles go by 48 of their bits, which takes less disk; two that agree on them count as shared.
+    """
+    owners = rows.groupBy(F.col("shingle").bitwiseAND(F.lit(-1 << 16)).alias("shingle")).agg(F.min("set_key").alias("_owner"), F.max("set_key").alias("_other")).where("_owner = _other")
     return owners.groupBy("_owner").agg(F.count("*").alias("own"))
 
 
@@ -201,8 +205,10 @@ def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
 
 def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Classes with their shingles, from the text of their first document."""
+    # else Spark moves the filter below the function and hashes every text twice
+    hashed = F.arrow_udf(keyed_shingles, "struct<set_key:long,shingles:array<long>>").asNondeterministic()
     texts = join_small(docs, classes, F.col("_id").eqNullSafe(F.col("_first")), "inner")
-    sets = texts.select(*classes.columns, F.arrow_udf(keyed_shingles, "struct<set_key:long,shingles:array<long>>")("_text").alias("_set"))
+    sets = texts.select(*classes.columns, hashed("_text").alias("_set"))
     return sets.where("set_key = _set.set_key").select(*classes.columns, "_set.shingles")
 
 
