@@ -51,8 +51,9 @@ def session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions rejected by cleaning, with the reason and the raw time text."""
-    return S.quarantined_sessions(read_sessions(spark, data_dir)).select(*S.QUARANTINE_COLUMNS)
+    """Sessions rejected by cleaning, with the reason and the raw time text, written beside the clean sessions."""
+    paths = ingest_sessions(spark, data_dir, run_dir(spark, "session_ingest", data_dir))
+    return spark.read.parquet(paths["session_quarantine"]).select(*S.QUARANTINE_COLUMNS)
 
 
 def parse_session_times(spark: SparkSession, data_dir: str) -> DataFrame:

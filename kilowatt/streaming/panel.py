@@ -1,7 +1,7 @@
 """Keeping the zone panel current as readings arrive.
 
-Arriving readings are merged into a store keyed by (zone, step); a reading
-for a pair already stored is ignored (re-sent readings are copies).  The
+Arriving readings are merged into a store keyed by (zone, step), which gives one
+reading for each pair (re-sent readings are copies).  The
 panel - dense grid, gap fill and occupancy rate - is rebuilt from the
 stored readings, so the final panel equals the batch panel whatever the
 arrival order or batching.
@@ -13,21 +13,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from kilowatt.operators import panel as PN
 from kilowatt.sources.tables import ZONE_READINGS
 from kilowatt.streaming.store import FILES_PER_BATCH, VersionedTable
 
 
-def merge_readings(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored readings plus batch readings for pairs not stored yet."""
-    fresh = batch.select(*ZONE_READINGS.fieldNames()).dropDuplicates(["zone_id", "step"])
-    new = fresh.join(current.select("zone_id", "step"), ["zone_id", "step"], "left_anti")
-    return current.unionByName(new)
-
-
-def readings_store(spark: SparkSession, root: str, buckets: int = 64) -> VersionedTable:
-    return VersionedTable(spark, root, ZONE_READINGS, keys=["zone_id", "step"], buckets=buckets)
+def readings_store(spark: SparkSession, root: str, compact_after: int = 16) -> VersionedTable:
+    return VersionedTable(spark, root, ZONE_READINGS, PN.distinct_readings, compact_after)
 
 
 def stream_readings(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> VersionedTable:
@@ -36,7 +28,7 @@ def stream_readings(spark: SparkSession, source: str, root: str, max_files_per_t
     reader = spark.readStream.schema(ZONE_READINGS).option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(source)
-        .writeStream.foreachBatch(lambda df, batch_id: store.merge(df, merge_readings, version=batch_id))
+        .writeStream.foreachBatch(lambda df, batch_id: store.merge(df, version=batch_id))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -47,6 +39,3 @@ def stream_readings(spark: SparkSession, source: str, root: str, max_files_per_t
 
 def panel_from_store(store: VersionedTable, time_steps: DataFrame, zones: DataFrame) -> DataFrame:
     return PN.build_panel(store.read(), time_steps, zones).select(*PN.PANEL_COLUMNS)
-
-
-

@@ -1,9 +1,9 @@
 """Keeping the clean sessions table current as raw versions arrive.
 
 Batch upserts and Structured Streaming share one merge: the stored table
-holds the newest known version of every session (rejected versions stay as
-tombstones), and a batch is merged by keeping, per ``session_id``, the row
-with the latest ``modified_at``.  The clean sessions are the stored rows
+gives the newest known version of every session (rejected versions stay as
+tombstones): per ``session_id``, the row with the latest ``modified_at``
+over all batches.  The clean sessions are the stored rows
 whose status is ``ok``.  Because the merge keeps the maximum stamp per key,
 it is idempotent and independent of arrival order, so any split of the
 export into batches ends at the table a single batch cleaning gives.
@@ -32,18 +32,13 @@ def batch_states(raw_batch: DataFrame, params: CleaningParams = DEFAULT_CLEANING
     return S.version_states(S.assessed_sessions(raw_batch, params), params)
 
 
-def merge_states(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Newest state per session over the stored table and the batch."""
-    return S.newest_state(current.unionByName(batch))
-
-
-def session_store(spark: SparkSession, root: str, buckets: int = 64) -> VersionedTable:
-    return VersionedTable(spark, root, state_schema(spark), keys=["session_id"], buckets=buckets)
+def session_store(spark: SparkSession, root: str, compact_after: int = 16) -> VersionedTable:
+    return VersionedTable(spark, root, state_schema(spark), S.newest_state, compact_after)
 
 
 def upsert(store: VersionedTable, raw_batch: DataFrame, batch_id: int | None = None) -> int:
     """Merge a batch of raw versions into the store; returns the committed version."""
-    return store.merge(batch_states(raw_batch), merge_states, version=batch_id)
+    return store.merge(batch_states(raw_batch), version=batch_id)
 
 
 def clean_table(store: VersionedTable) -> DataFrame:

@@ -1,118 +1,95 @@
-"""A keyed table kept current by merges, stored in hash buckets with versions.
+"""A keyed table kept current by batches that are written once and merged when read.
 
-Rows are spread over ``buckets`` hash buckets of their key.  A merge reads
-only the buckets its batch touches, writes their merged rows as a new
-version of those buckets, and then commits the version with one append to a
-small log.  Reading the table takes, for every bucket, its newest committed
-version, so a batch costs what it touches, not the size of the table.
+A merge writes only its batch, as a new version, and then commits that version with
+one append to a small log, so it costs what the batch holds and not the size of the
+table.  Reading takes the newest row of every key over the committed versions.  After
+``compact_after`` batches the next merge writes the whole table, so that reads stay short.
 
 A merge that stops before its commit leaves the table as it was; running it
 again writes the same version from the same inputs.  A stream's replayed
 batch finds its version already committed and leaves it, so restarts
 neither lose nor double-count data.
 
-Layout under ``root``: ``state/version=<v>/bucket=<b>/`` holds data and
-``commits/`` is a Parquet log of (version, bucket) rows; ``bucket = -1``
-marks the version itself as committed.
+Layout under ``root``: ``state/version=<v>/`` holds data and ``commits/`` is a
+Parquet log of (version, whole) rows; ``whole`` marks versions that hold all of the table.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 # Files that one micro-batch takes at most, so that a backlog arrives in parts.
 FILES_PER_BATCH = 1000
-COMMITTED = -1
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], buckets: int = 64):
+    """``newest`` keeps one row of each key, whatever the order of the rows."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, newest: Callable[[DataFrame], DataFrame], compact_after: int = 16):
         self.spark = spark
-        self.root = root
         self.schema = schema
-        self.keys = list(keys)
-        self.buckets = buckets
+        self.newest = newest
+        self.compact_after = compact_after
         self.state_dir = os.path.join(root, "state")
         self.commit_dir = os.path.join(root, "commits")
 
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _log(self) -> DataFrame | None:
+    def _log(self) -> DataFrame:
         try:
-            return self.spark.read.schema("version long, bucket int").parquet(self.commit_dir)
+            return self.spark.read.schema("version long, whole boolean").parquet(self.commit_dir)
         except AnalysisException as error:
             # Only a missing log means an empty table; any other failure must stop the merge.
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
+            return self.spark.createDataFrame([], "version long, whole boolean")
 
     def committed(self, at_most: int | None = None) -> int | None:
         """The newest committed version (not above ``at_most``), or None."""
         log = self._log()
-        if log is None:
-            return None
-        done = log.filter(F.col("bucket") == COMMITTED)
         if at_most is not None:
-            done = done.filter(F.col("version") <= at_most)
-        v = done.agg(F.max("version")).first()[0]
-        return None if v is None else int(v)
+            log = log.filter(F.col("version") <= at_most)
+        return log.agg(F.max("version")).first()[0]
 
-    def _bucket_versions(self, version: int) -> dict[int, int]:
-        """For each bucket, its newest version committed at or before ``version`` (at most ``buckets`` rows)."""
+    def _versions(self, at_most: int | None) -> list[int]:
+        """The versions that make up the table: the last whole one and the batches since, ``compact_after`` at most."""
         log = self._log()
-        if log is None:
-            return {}
-        done = log.filter(F.col("bucket") == COMMITTED).select("version")
-        written = log.filter((F.col("bucket") != COMMITTED) & (F.col("version") <= version)).join(done, "version", "left_semi")
-        return {int(r["bucket"]): int(r["v"]) for r in written.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
-
-    def _read_buckets(self, where: dict[int, int]) -> DataFrame:
-        if not where:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [os.path.join(self.state_dir, f"version={v}", f"bucket={b}") for b, v in sorted(where.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        if at_most is not None:
+            log = log.filter(F.col("version") <= at_most)
+        start = log.filter("whole").agg(F.max("version")).first()[0]
+        return sorted(r["version"] for r in log.filter(F.col("version") >= (start or 0)).select("version").distinct().collect())
+
+    def _path(self, version: int) -> str:
+        return os.path.join(self.state_dir, f"version={version}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: the newest committed); empty before any commit."""
-        v = self.committed() if version is None else version
-        if v is None:
+        versions = self._versions(version)
+        if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self._read_buckets(self._bucket_versions(v))
+        return self.newest(self.spark.read.schema(self.schema).parquet(*map(self._path, versions)))
 
-    def merge(self, batch: DataFrame, merge: Merge, version: int | None = None) -> int:
-        """Merge ``batch`` into the buckets it touches and commit the result as a new version.
+    def merge(self, batch: DataFrame, version: int | None = None) -> int:
+        """Add ``batch`` and commit it as a new version.
 
         With ``version`` given (a stream's batch id) the result is version
         ``version + 1`` built on the newest version committed before it.
         """
+        base = self.committed(at_most=version)
         if version is None:
-            base = self.committed()
             target = 0 if base is None else base + 1
         else:
             target = version + 1
             if self.committed(at_most=target) == target:
                 return target
-            base = self.committed(at_most=version)
-        keyed = batch.withColumn("_bucket", self.bucket_of())
-        touched = sorted(int(r[0]) for r in keyed.select("_bucket").distinct().collect())
-        current = {} if base is None else self._bucket_versions(base)
-        existing = self._read_buckets({b: v for b, v in current.items() if b in set(touched)})
-        merged = merge(existing, keyed.drop("_bucket")).select(*self.schema.fieldNames())
-        # A second hash of the key spreads each touched bucket over several
-        # tasks (and files), so no bucket has to fit in one task.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = max(1, tasks // max(1, len(touched)))
-        part = F.pmod(F.xxhash64(F.lit("spread"), *[F.col(k) for k in self.keys]), F.lit(spread))
-        out = merged.withColumn("bucket", self.bucket_of()).repartition("bucket", part)
-        out.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(self.state_dir, f"version={target}"))
-        marks = [(target, b) for b in touched] + [(target, COMMITTED)]
-        self.spark.createDataFrame(marks, "version long, bucket int").coalesce(1).write.mode("append").parquet(self.commit_dir)
+        rows = batch.select(*self.schema.fieldNames())
+        whole = len(self._versions(base)) >= self.compact_after
+        if whole:
+            rows = self.newest(self.read(base).unionByName(rows))
+        rows.write.mode("overwrite").parquet(self._path(target))
+        self.spark.createDataFrame([(target, whole)], "version long, whole boolean").coalesce(1).write.mode("append").parquet(self.commit_dir)
         return target

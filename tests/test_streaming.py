@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -81,33 +82,37 @@ def test_panel_stream_matches_batch_panel(spark, tmp_dir):
     assert same_rows(got, want)
 
 
-def test_small_batch_rewrites_only_its_bucket(spark, tmp_dir):
+def test_small_batch_writes_only_its_own_rows(spark, tmp_dir):
     raw = read_sessions(spark, data_dir("sf0.001"))
-    store = SS.session_store(spark, os.path.join(tmp_dir, "b"), buckets=16)
+    store = SS.session_store(spark, os.path.join(tmp_dir, "b"))
     SS.upsert(store, raw)
     one = raw.filter(F.col("session_id") == raw.select(F.min("session_id")).first()[0])
     v = SS.upsert(store, one)
-    written = os.listdir(os.path.join(store.state_dir, f"version={v}"))
-    assert len([w for w in written if w.startswith("bucket=")]) == 1
+    assert spark.read.parquet(os.path.join(store.state_dir, f"version={v}")).count() == 1
     assert same_rows(SS.clean_table(store), S.clean_sessions(raw))
 
 
-def test_touched_bucket_is_written_by_several_tasks(spark, tmp_dir):
-    # With 8 shuffle partitions and 2 buckets, each bucket is spread over 4 tasks.
-    # Adaptive execution would merge such tiny partitions, so it is held off here.
-    raw = read_sessions(spark, data_dir("sf0.001"))
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    previous = {k: spark.conf.get(k) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        store = SS.session_store(spark, os.path.join(tmp_dir, "spread"), buckets=2)
-        v = SS.upsert(store, raw)
-    finally:
-        for k, old in previous.items():
-            spark.conf.set(k, old)
-    root = os.path.join(store.state_dir, f"version={v}")
-    for bucket in [w for w in os.listdir(root) if w.startswith("bucket=")]:
-        files = [f for f in os.listdir(os.path.join(root, bucket)) if f.endswith(".parquet")]
-        assert len(files) > 1, bucket
+def test_compaction_keeps_the_table_and_its_earlier_versions(spark, tmp_dir):
+    raw = read_sessions(spark, data_dir("odd"))
+    pieces = [raw.filter(F.pmod(F.xxhash64("session_id", "modified_at"), F.lit(5)) == i) for i in range(5)]
+    store = SS.session_store(spark, os.path.join(tmp_dir, "c"), compact_after=2)
+    for piece in pieces[:2]:
+        SS.upsert(store, piece)
+    before = store.read(1)
+    for piece in pieces[2:]:
+        SS.upsert(store, piece)
+    log = {r["version"]: r["whole"] for r in spark.read.parquet(store.commit_dir).collect()}
+    assert log == {0: False, 1: False, 2: True, 3: False, 4: True}
     assert same_rows(SS.clean_table(store), S.clean_sessions(raw))
+    assert same_rows(S.clean_from_states(before), S.clean_sessions(pieces[0].unionByName(pieces[1])))
+
+
+def test_unreadable_log_stops_the_merge(spark, tmp_dir):
+    raw = read_sessions(spark, data_dir("sf0.001")).limit(10)
+    store = SS.session_store(spark, os.path.join(tmp_dir, "u"))
+    os.makedirs(store.commit_dir)
+    # a log that was damaged, made up for this test
+    with open(os.path.join(store.commit_dir, "part-0.parquet"), "wb") as damaged:
+        damaged.write(b"not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        SS.upsert(store, raw)
