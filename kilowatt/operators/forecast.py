@@ -14,10 +14,12 @@ DataFrames derived from the predictions.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -74,35 +76,55 @@ def model_pipeline(model: str, preset: ForecastPreset = FULL_FORECAST) -> Pipeli
     return Pipeline(stages=[assembler, _estimator(params, preset)])
 
 
+def training_key(model: str, train: DataFrame, preset: ForecastPreset) -> str:
+    """A short name for what a model is fitted from: its training rows, in any order, and its sizes."""
+    rows = F.xxhash64(*[F.col(c) for c in [*TASK_FEATURES[MODEL_TASKS[model]], "label"]]).cast("decimal(20,0)")
+    facts = tuple(train.agg(F.count(F.lit(1)), F.sum(rows)).first())
+    return hashlib.sha1(repr((facts, getattr(preset, model), preset.seed, preset.max_bins)).encode()).hexdigest()[:16]
+
+
+def _trained_key(model: str, model_dir: str, spark: SparkSession) -> str | None:
+    """The training key of the latest finished save of ``model``, or None."""
+    try:
+        saves = spark.read.schema("key string, finished timestamp").parquet(os.path.join(model_dir, model, "finished"))
+    except AnalysisException as error:
+        # Only a missing record means an untrained model; any other failure must not start a new fit.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return saves.agg(F.max_by("key", "finished")).first()[0]
+
+
 def fit_or_load(model: str, train: DataFrame, model_dir: str, preset: ForecastPreset = FULL_FORECAST) -> PipelineModel:
-    """Load ``model`` from ``model_dir`` if a complete save exists, otherwise fit and save it.
+    """Load ``model`` from ``model_dir`` if it was fitted from these rows with these sizes, otherwise fit and save it.
 
-    A save that was cut short does not load, so it is refitted and
-    overwritten; a finished one is reused, which lets a stopped training
-    job resume after the models it had already saved.
+    A save counts once its record is written, so one that was cut short is
+    fitted again, and a stopped training job resumes after the models that it
+    had already saved.
     """
-    path = os.path.join(model_dir, model)
-    saved = _try_load(path)
-    if saved is not None:
-        return saved
+    spark = train.sparkSession
+    key = training_key(model, train, preset)
+    path = os.path.join(model_dir, model, key)
+    if _trained_key(model, model_dir, spark) == key:
+        return PipelineModel.load(path)
     fitted = model_pipeline(model, preset).fit(train)
     fitted.write().overwrite().save(path)
+    record = spark.range(1).select(F.lit(key).alias("key"), F.current_timestamp().alias("finished"))
+    record.coalesce(1).write.mode("append").parquet(os.path.join(model_dir, model, "finished"))
     return fitted
 
 
-def _try_load(path: str) -> PipelineModel | None:
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return None
+def load_model(model: str, model_dir: str, spark: SparkSession) -> PipelineModel:
+    """The latest saved model; fails with ``ModelNotTrained`` if it was never trained."""
+    key = _trained_key(model, model_dir, spark)
+    if key is None:
+        raise ModelNotTrained(f"model {model} has not been trained under {model_dir}")
+    return PipelineModel.load(os.path.join(model_dir, model, key))
 
 
-def load_model(model: str, model_dir: str) -> PipelineModel:
-    """A saved model; fails with ``ModelNotTrained`` if it was never trained."""
-    fitted = _try_load(os.path.join(model_dir, model))
-    if fitted is None:
-        raise ModelNotTrained(f"model {model} has not been trained under {model_dir}")
-    return fitted
+def score(model: str, rows: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``prediction`` by a saved model to new rows, which need its features but no label."""
+    return load_model(model, model_dir, rows.sparkSession).transform(rows).drop("features")
 
 
 def train_all(
@@ -237,8 +259,8 @@ def residual_profile(preds: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def zone_forecast_trace(model: PipelineModel, zone_feats: DataFrame, top: DataFrame) -> DataFrame:
-    """Held-out actual and predicted rates for the zones in ``top``."""
+    """Held-out actual and predicted rates for the zones in ``top``, in step order."""
     test = zone_feats.filter(~F.col("is_train")).join(F.broadcast(top.select("zone_id")), "zone_id", "left_semi")
     return model.transform(test).select(
         "zone_id", "step", "ts", F.col("label").alias("actual"), F.col("prediction").cast("double").alias("prediction")
-    )
+    ).orderBy("step", "zone_id")

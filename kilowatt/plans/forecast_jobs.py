@@ -1,17 +1,17 @@
 """Forecasting jobs: feature tables, training, scoring and model reports.
 
-Feature tables are written under the job folder and read back, which cuts
-their lineage before four model fits and the scoring passes.  Models are
-saved there too; a rerun loads the models already saved and fits only the
-missing ones.
+Feature tables are written and read back, which cuts their lineage before
+four model fits and the scoring passes.  Models are saved; a rerun loads those
+fitted from the same rows with the same sizes and fits only the others.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kilowatt.config import FULL_FORECAST, ForecastPreset
 from kilowatt.operators import features as FT
@@ -19,7 +19,7 @@ from kilowatt.operators import forecast as FC
 from kilowatt.operators.panel_reports import top_zones
 from kilowatt.plans.panel_jobs import panel
 from kilowatt.plans.session_jobs import clean
-from kilowatt.plans.storage import job_dir
+from kilowatt.plans.storage import job_dir, run_dir
 from kilowatt.sources.sinks import write_table
 
 
@@ -36,78 +36,80 @@ def zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ForecastRun:
-    """Feature tables and models of one input folder, kept under the job folder."""
+    """Feature tables and models of one input folder.
+
+    Each run writes tables of its own, so that earlier results stay readable;
+    models are shared by all runs over the same input.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST):
         self.spark = spark
         self.data_dir = data_dir
         self.preset = preset
-        self.root = job_dir(spark, "demand_forecast", data_dir)
-        self.model_dir = os.path.join(self.root, "models")
-        self._tables: dict[str, DataFrame] = {}
+        self.root = run_dir(spark, "demand_forecast", data_dir)
+        self.model_dir = job_dir(spark, "demand_forecast_models", data_dir)
 
+    @functools.cached_property
     def features(self) -> tuple[DataFrame, DataFrame]:
-        if not self._tables:
-            s_path = os.path.join(self.root, "session_features")
-            z_path = os.path.join(self.root, "zone_features")
-            write_table(FT.session_features(clean(self.spark, self.data_dir), self.preset.train_share), s_path)
-            write_table(FT.zone_features(panel(self.spark, self.data_dir), self.preset.top_zones, self.preset.train_share), z_path)
-            self._tables = {"session": self.spark.read.parquet(s_path), "zone": self.spark.read.parquet(z_path)}
-        return self._tables["session"], self._tables["zone"]
-
-    def models(self):
-        s, z = self.features()
-        return FC.train_all(s, z, self.model_dir, self.preset)
-
-    def predictions(self, best_only: bool = False) -> DataFrame:
-        s, z = self.features()
-        models = self.models()
-        preds = FC.predictions(models, s, z)
-        if not best_only:
-            return preds
-        best = FC.best_model(FC.regression_metrics(preds)).select("task", "model")
-        return preds.join(F.broadcast(best), ["task", "model"], "left_semi")
-
-
-def demand_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
+        s_path = os.path.join(self.root, "session_features")
+        z_path = os.path.join(self.root, "zone_features")
+        write_table(FT.session_features(clean(self.spark, self.data_dir), self.preset.train_share), s_path)
+        write_table(FT.zone_features(panel(self.spark, self.data_dir), self.preset.top_zones, self.preset.train_share), z_path)
+        return self.spark.read.parquet(s_path), self.spark.read.parquet(z_path)
+
+    @functools.cached_property
+    def models(self) -> dict[str, PipelineModel]:
+        return FC.train_all(*self.features, self.model_dir, self.preset)
+
+    @functools.cached_property
+    def metrics(self) -> DataFrame:
+        """Held-out metrics of the four models, written once so that all four are scored only once."""
+        path = os.path.join(self.root, "metrics")
+        write_table(FC.regression_metrics(FC.predictions(self.models, *self.features)), path)
+        return self.spark.read.parquet(path)
+
+    def best_predictions(self) -> DataFrame:
+        """Held-out predictions of the best model of each task."""
+        best = {r["task"]: r["model"] for r in FC.best_model(self.metrics).collect()}
+        return FC.predictions(self.models, *self.features, only=best)
+
+
+def demand_forecast_training(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
     """Fit the four forecasters, write metrics and importances, return the metrics."""
-    run = ForecastRun(spark, data_dir)
-    models = run.models()
-    metrics_path = os.path.join(run.root, "metrics")
-    write_table(FC.regression_metrics(run.predictions()), metrics_path)
-    write_table(FC.feature_importances(models, spark), os.path.join(run.root, "feature_importances"))
-    return spark.read.parquet(metrics_path)
+    run = ForecastRun(spark, data_dir, preset)
+    write_table(FC.feature_importances(run.models, spark), os.path.join(run.root, "feature_importances"))
+    return run.metrics
+
 
+def regression_metrics(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
+    return ForecastRun(spark, data_dir, preset).metrics
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.regression_metrics(ForecastRun(spark, data_dir).predictions())
 
+def feature_importances(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
+    return FC.feature_importances(ForecastRun(spark, data_dir, preset).models, spark)
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.feature_importances(ForecastRun(spark, data_dir).models(), spark)
 
+def best_model(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
+    return FC.best_model(regression_metrics(spark, data_dir, preset))
 
-def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.best_model(regression_metrics(spark, data_dir))
 
+def top_features(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
+    run = ForecastRun(spark, data_dir, preset)
+    return FC.top_features(FC.feature_importances(run.models, spark), FC.best_model(run.metrics))
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = ForecastRun(spark, data_dir)
-    imps = FC.feature_importances(run.models(), spark)
-    best = FC.best_model(FC.regression_metrics(run.predictions()))
-    return FC.top_features(imps, best)
 
+def predict_demand(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
+    """Held-out predictions of each task's best forecaster, trained first where no saved one fits the data.
 
-def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ForecastRun(spark, data_dir).predictions(best_only=True)
+    To score new rows with a saved model, and fail without one, use ``forecast.score``.
+    """
+    return ForecastRun(spark, data_dir, preset).best_predictions()
 
 
-def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.residual_profile(ForecastRun(spark, data_dir).predictions(best_only=True))
+def residual_profile(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
+    return FC.residual_profile(predict_demand(spark, data_dir, preset))
 
 
-def zone_forecast_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = ForecastRun(spark, data_dir)
-    _, z = run.features()
-    model = run.models()["zone_boosting"]
-    return FC.zone_forecast_trace(model, z, top_zones(panel(spark, data_dir), 3, "occupancy"))
+def zone_forecast_trace(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
+    run = ForecastRun(spark, data_dir, preset)
+    return FC.zone_forecast_trace(run.models["zone_boosting"], run.features[1], top_zones(panel(spark, data_dir), 3, "occupancy"))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from kilowatt.config import QUICK_FORECAST
+from kilowatt.config import QUICK_FORECAST, BoostingParams, ForestParams
 from kilowatt.operators import features as FT
 from kilowatt.operators import forecast as FC
+from kilowatt.plans import forecast_jobs
 from kilowatt.plans.panel_jobs import panel
 from kilowatt.plans.session_jobs import clean
 
@@ -56,9 +57,43 @@ def test_metrics_and_importances(spark, trained):
     assert head == tails
 
 
-def test_saved_models_reload_and_missing_ones_fail(trained, tmp_path):
+def test_saved_models_reload_and_missing_ones_fail(spark, trained, tmp_path):
     s, z, models, model_dir = trained
-    again = FC.train_all(s.limit(0), z.limit(0), model_dir, QUICK_FORECAST)
-    assert set(again) == set(models)
+    again = FC.train_all(s, z, model_dir, QUICK_FORECAST)
+    assert {m: x.stages[-1].uid for m, x in again.items()} == {m: x.stages[-1].uid for m, x in models.items()}
+    new_rows = z.filter(~F.col("is_train")).drop("label", "is_train")
+    scored = FC.score("zone_forest", new_rows, model_dir)
+    assert scored.count() == new_rows.count() and scored.filter("prediction is null").count() == 0
     with pytest.raises(FC.ModelNotTrained):
-        FC.load_model("zone_forest", str(tmp_path / "nothing"))
+        FC.score("zone_forest", new_rows, str(tmp_path / "nothing"))
+
+
+def test_changed_rows_or_sizes_refit(trained, tmp_path):
+    z = trained[1].filter("is_train")
+    small = replace(QUICK_FORECAST, zone_forest=replace(QUICK_FORECAST.zone_forest, num_trees=2))
+    smaller = replace(small, zone_forest=replace(small.zone_forest, num_trees=1))
+    first = FC.fit_or_load("zone_forest", z, str(tmp_path), small)
+    assert FC.fit_or_load("zone_forest", z.repartition(3), str(tmp_path), small).stages[-1].uid == first.stages[-1].uid
+    assert FC.fit_or_load("zone_forest", z.filter("step > 50"), str(tmp_path), small).stages[-1].uid != first.stages[-1].uid
+    assert FC.fit_or_load("zone_forest", z, str(tmp_path), smaller).stages[-1].getNumTrees == 1
+
+
+def test_forecast_jobs(spark):
+    d = data_dir("sf0.001")
+    small = replace(
+        QUICK_FORECAST,
+        session_forest=ForestParams(3, 4, 5),
+        session_boosting=BoostingParams(2, 3, 0.1, 0.8),
+        zone_forest=ForestParams(3, 4, 5),
+        zone_boosting=BoostingParams(2, 3, 0.1, 0.8),
+    )
+    metrics = forecast_jobs.demand_forecast_training(spark, d, small)
+    best = {r["task"]: r["model"] for r in FC.best_model(metrics).collect()}
+    predicted = forecast_jobs.predict_demand(spark, d, small)
+    assert {(r["task"], r["model"]) for r in predicted.select("task", "model").distinct().collect()} == set(best.items())
+    assert predicted.groupBy("task", "row_key").count().filter("count > 1").count() == 0
+    top = forecast_jobs.top_features(spark, d, small).collect()
+    assert all([r["rank"] for r in top if r["task"] == t] == list(range(1, n + 1)) for t, n in (("session", 6), ("zone", 9)))
+    trace = [(r["step"], r["zone_id"]) for r in forecast_jobs.zone_forecast_trace(spark, d, small).collect()]
+    assert trace and trace == sorted(trace)
+    assert metrics.count() == 4  # later runs leave earlier results readable
