@@ -65,9 +65,14 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return ids + encoding.encode_ordinary(text[at:] if at else text)
 
 
-def _id_lists(lists: list[list[int] | None]) -> pa.Array:
-    ends = np.cumsum([0, *(len(x or ()) for x in lists)], dtype=np.int64)
-    values = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(array("i", x), np.int32) for x in lists if x)])
+def packed_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    """Token ids of a text in four bytes each; as Python numbers, a batch of long texts would take ten times that."""
+    return np.array(array("i", encode_text(encoding, text) if text else ()), np.int32)
+
+
+def _id_lists(lists: list[np.ndarray | None]) -> pa.Array:
+    ends = np.cumsum([0, *(0 if x is None else len(x) for x in lists)], dtype=np.int64)
+    values = np.concatenate([np.zeros(0, np.int32), *(x for x in lists if x is not None)])
     missing = pa.array([x is None for x in lists])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values), mask=missing)
 
@@ -83,7 +88,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", output: str = "ids",
     @F.arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
         encoding = load(path)
-        return _id_lists([encode_text(encoding, x) if x else [] for x in texts.to_pylist()])
+        return _id_lists([packed_ids(encoding, x.as_py()) for x in texts])
 
     @F.arrow_udf("array<int>")
     def part(chunks: pa.Array, numbers: pa.Array, last: pa.Array) -> pa.Array:
@@ -92,7 +97,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", output: str = "ids",
             first = RESYNC.search(chunk, 1, overlap) if number else None
             end = None if is_last else RESYNC.search(chunk, chunk_chars + 1, chunk_chars + overlap)
             lost = number and not first or not is_last and not end
-            found.append(None if lost else encode_text(encoding, chunk[first.start() if first else 0 : end.start() if end else None]))
+            found.append(None if lost else packed_ids(encoding, chunk[first.start() if first else 0 : end.start() if end else None]))
         return _id_lists(found)
 
     def joined(parts):

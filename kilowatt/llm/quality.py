@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kilowatt.llm.tables import in_small_batches, read_table
 from kilowatt.llm.token_counts import SPACE, UNITS
 from kilowatt.llm.words import CASE_CODES, SPACES, slices, text_bytes, window_hashes, word_hashes
-from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
+from kilowatt.plans.storage import ensure_checkpoint_dir, join_small, new_run_dir
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 3
@@ -142,12 +142,17 @@ def default_model() -> str:
 
 
 def keep_good(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """The documents that no rule rejects, with their own columns."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    model = model or default_model()
-    bands = usual_bands(measure(docs.select("lang", "text"), model).drop("text")).checkpoint()
-    measured = measure(docs, model, output="_facts")
-    return judge(measured, bands, facts="_facts").where("kept").select(*docs.columns)
+    """The documents that no rule rejects, with their own columns, whatever their names.
+
+    Measured documents are written once, since the usual bands need all of them
+    before the first can be judged, and measuring costs far more than reading.
+    """
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "measured_documents")
+    rows = docs.select(F.struct("*").alias("document"), "lang", "text")
+    measure(rows, model or default_model()).drop("text").write.parquet(path)
+    measured = spark.read.parquet(path)
+    return judge(measured, usual_bands(measured)).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
