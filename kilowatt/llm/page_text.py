@@ -44,51 +44,123 @@ INLINE = {
 #: Elements that a new one of these ends if their own end tag is missing.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ARTICLE = {"article", "main"}
+#: Elements whose names tell what is in them, not what they are.
+NAMED_FOR_CONTENT = ARTICLE | {"html", "body"}
 #: A subtree is part of a template from this many pages and this share of a host's pages on.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
 
 
 @dataclass(slots=True)
 class Block:
-    """An element that is not inline: its text and other elements in order."""
+    """An element that is not plain inline text: its text and other elements in order."""
 
     name: str
-    aside: bool = False
+    parent: Block | None = None
+    #: Its kind or a whole name says that it is no main text.
+    sure: bool = False
+    #: Words that say so in parts of its names.
+    hints: frozenset[str] = frozenset()
     parts: list[str | Block] = field(default_factory=list)
+    aside: bool = False
+    #: Kept only for the article in it, against its hints.
+    doubtful: bool = False
+    holds_article: bool = False
+    #: Characters of text in it.
+    size: int = 0
+    #: Open inline elements of the same name in an inline one.
+    nested: int = 0
+    digest: bytes = b""
+
+    @property
+    def inline(self) -> bool:
+        return self.name in INLINE
 
     def lines(self, dropped: frozenset[bytes] | set[bytes] = frozenset()) -> list[str]:
         """Texts of the blocks of this subtree in page order, white space as one space."""
-        found, run = [], []
-        for part in [*self.parts, None]:
+        found, run, todo = [], [], [None, *reversed(self.parts)]
+        while todo:
+            part = todo.pop()
             if isinstance(part, str):
                 run.append(part)
                 continue
-            if line := " ".join(html.unescape("".join(run)).split()):
-                found.append(line)
-            run = []
-            if part and not part.aside and not (dropped and part.digest() in dropped):
-                found += part.lines(dropped)
+            if part and part.inline:
+                run.append(" ")
+            else:
+                if line := joined(run):
+                    found.append(line)
+                run = []
+            if part and not part.aside and part.digest not in dropped:
+                todo += [" " if part.inline else None, *reversed(part.parts)]
         return found
 
-    def digest(self) -> bytes:
-        """Hash of the element's kind and text."""
-        return hashlib.blake2b("\n".join([self.name, *self.lines()]).encode("utf-8", "replace"), digest_size=8).digest()
-
     def inner(self) -> list[Block]:
         return [x for x in self.parts if isinstance(x, Block) and not x.aside]
 
 
-def is_aside(name: str, attributes: str) -> bool:
-    if name in ASIDE:
-        return True
-    names = NAMES.findall(attributes) if attributes else ()
-    return any(not ASIDE_NAMES.isdisjoint(NAME_PARTS.findall(x.lower())) for x in names) and name not in ARTICLE and name != "body" or bool(attributes and HIDDEN.search(attributes))
+def joined(run: list[str]) -> str:
+    return " ".join(html.unescape("".join(run)).split())
+
+
+def aside_signs(name: str, attributes: str) -> tuple[bool, frozenset[str]]:
+    """Whether an element is surely no main text, and the words in its names that only hint at it."""
+    if name in ASIDE or attributes and HIDDEN.search(attributes):
+        return True, frozenset()
+    names = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).lower() if attributes else ""
+    if not names:
+        return False, frozenset()
+    whole = name not in NAMED_FOR_CONTENT and not ASIDE_NAMES.isdisjoint(names.split())
+    return whole, frozenset(ASIDE_NAMES.intersection(NAME_PARTS.findall(names)))
+
+
+def mark_asides(blocks: list[Block]) -> None:
+    """Decide which blocks of a page, listed in page order, are no main text.
+
+    A part of a name is a weak sign: ``has-sidebar`` may be the layout around an
+    article.  It counts for nothing where elements with that word hold most of the
+    page's text, nor for an element that holds an article.
+    """
+    for block in blocks:
+        # an inline element without an end tag may hold the rest of the page
+        if block.inline and block.hints and any(isinstance(x, Block) and not x.inline for x in block.parts):
+            block.sure = False
+    root, own = blocks[0], [sum(len(y.strip()) for y in x.parts if isinstance(y, str)) for x in blocks]
+
+    def add_up() -> None:
+        for block, size in zip(blocks, own, strict=True):
+            block.size = size
+        for block in reversed(blocks[1:]):
+            if not block.aside:
+                block.parent.size += block.size
+
+    add_up()
+    texts = [x for x in blocks if x.name == "article" and not x.hints] or [x for x in blocks if x.name in ARTICLE]
+    longest = max((x.size for x in texts), default=0)
+    for block in texts:
+        # much shorter ones are teasers of other articles
+        holder = block.parent if block.size and 2 * block.size >= longest else None
+        while holder and not holder.holds_article:
+            holder.holds_article, holder = True, holder.parent
+    for block in blocks:
+        block.aside = block.sure and not (block.holds_article and 2 * block.size > root.size)
+    add_up()
+    above: dict[int, frozenset[str] | None] = {id(root): frozenset()}
+    held = dict.fromkeys(ASIDE_NAMES, 0)
+    for block in blocks[1:]:
+        words = above[id(block.parent)]
+        if words is not None and not block.aside and block.name not in NAMED_FOR_CONTENT:
+            for word in block.hints - words:
+                held[word] += block.size
+            words |= block.hints
+        above[id(block)] = None if block.aside else words
+    for block in blocks[1:]:
+        if block.name not in NAMED_FOR_CONTENT and not block.sure and any(2 * held[x] <= root.size for x in block.hints):
+            block.aside, block.doubtful = not block.holds_article, block.holds_article
 
 
-def parse(page: str) -> Block:
-    """The elements of a page; end tags may be missing, crossed or cut off."""
+def parse(page: str) -> list[Block]:
+    """The elements of a page in page order, the page itself first; end tags may be missing, crossed or cut off."""
     root = Block("page")
-    open_blocks, at = [root], 0
+    blocks, open_blocks, at = [root], [root], 0
     while tag := TAG.search(page, at):
         if tag.start() > at:
             open_blocks[-1].parts.append(page[at : tag.start()])
@@ -97,63 +169,103 @@ def parse(page: str) -> Block:
             continue
         name, attributes = tag[2].lower(), tag[3]
         if tag[1]:
-            if name not in INLINE:
-                for depth in range(len(open_blocks) - 1, 0, -1):
-                    if open_blocks[depth].name == name:
+            for depth in range(len(open_blocks) - 1, 0, -1):
+                if open_blocks[depth].name == name:
+                    if open_blocks[depth].nested:
+                        open_blocks[depth].nested -= 1
+                    else:
                         del open_blocks[depth:]
-                        break
+                    break
             continue
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        aside = is_aside(name, attributes)
-        if name in EMPTY or name in INLINE and not aside:
+        if name in EMPTY:
             open_blocks[-1].parts.append(" " if name in {"br", "hr", "img"} else "")
             continue
-        # a paragraph also ends where any other block begins
-        ended = ENDS.get(name, set()) | ({"p"} if name not in INLINE else set())
-        if open_blocks[-1].name in ended:
-            open_blocks.pop()
-        block = Block(name, aside)
+        sure, hints = aside_signs(name, attributes)
+        if name in INLINE:
+            same = next((k for k in range(len(open_blocks) - 1, 0, -1) if open_blocks[k].name == name), 0)
+            if same and name == "a":
+                # links hold no links: a new one ends the last
+                del open_blocks[same:]
+            elif same and not sure and not hints:
+                open_blocks[same].nested += 1
+            if not sure and not hints:
+                continue
+        else:
+            # a paragraph also ends where any other block begins, and inline elements in it end with it
+            ended, last = ENDS.get(name, set()) | {"p"}, len(open_blocks) - 1
+            while open_blocks[last].inline:
+                last -= 1
+            if open_blocks[last].name in ended:
+                del open_blocks[last:]
+        block = Block(name, open_blocks[-1], sure, hints)
         open_blocks[-1].parts.append(block)
+        blocks.append(block)
         if not attributes.endswith("/"):
             open_blocks.append(block)
     if at < len(page):
         open_blocks[-1].parts.append(page[at:])
-    return root
+    mark_asides(blocks)
+    return blocks
+
+
+def sign(blocks: list[Block]) -> None:
+    """Set the digest of each block's kind and text; blocks without text keep an empty one."""
+    for block in reversed(blocks):
+        found, run = [], []
+        for part in [*block.parts, None]:
+            if isinstance(part, str):
+                run.append(part)
+                continue
+            if line := joined(run):
+                found.append(line.encode("utf-8", "replace"))
+            run = []
+            if part and not part.aside and part.digest:
+                found.append(part.digest)
+        if found:
+            block.digest = hashlib.blake2b(b"\n".join([block.name.encode("utf-8", "replace"), *found]), digest_size=8).digest()
 
 
 def articles(root: Block) -> list[Block]:
-    """The outermost articles of a page."""
-    found, todo = [], root.inner()[::-1]
+    """The outermost articles of a page; none if they are only teasers beside its text."""
+    found, doubtful, todo = [], [], [(x, False) for x in reversed(root.inner())]
     while todo:
-        block = todo.pop()
+        block, doubt = todo.pop()
         if block.name in ARTICLE:
-            found.append(block)
-        else:
-            todo += block.inner()[::-1]
-    return found
+            found.append((block, doubt))
+            continue
+        if block.doubtful and not doubt:
+            doubtful.append(block)
+        todo += [(x, doubt or block.doubtful) for x in reversed(block.inner())]
+    if all(doubt for _, doubt in found) and 2 * sum(x.size for x in doubtful) < root.size:
+        return []
+    return [x for x, _ in found]
 
 
 def subtrees(page: str) -> list[bytes]:
     """Digests of all subtrees with text of a page that has no article; none for other pages."""
-    root = parse(page)
-    if articles(root):
+    blocks = parse(page)
+    if articles(blocks[0]):
         return []
-    found, todo = set(), root.inner()
+    sign(blocks)
+    found, todo = set(), blocks[0].inner()
     while todo:
         block = todo.pop()
-        if block.lines():
-            found.add(block.digest())
+        if block.digest:
+            found.add(block.digest)
         todo += block.inner()
     return sorted(found)
 
 
 def main_text(page: str, templates: list[bytes] | None = None) -> str:
-    root = parse(page)
-    blocks = articles(root)
-    return "\n".join(line for x in blocks or [root] for line in x.lines(set() if blocks else set(templates or ())))
+    blocks = parse(page)
+    if templates:
+        sign(blocks)
+    found = articles(blocks[0])
+    return "\n".join(line for x in found or blocks[:1] for line in x.lines(set() if found else set(templates or ())))
 
 
 def extract(pages: DataFrame, url: str = "url", page: str = "html", output: str = "text") -> DataFrame:

@@ -172,6 +172,24 @@ def test_pages_lose_everything_but_the_article(spark):
     assert [found[x] for x, _ in site] == [f"Text {k}" for k in range(8)]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<article><a class="share">Share</a><p>One</p><p>Two</p></article>', "One\nTwo"),
+        ('<article><p>One <span class="comments-link"><span>3</span> notes</span> more</p><p>Two</p></article>', "One more\nTwo"),
+        ('<article><p><span class="share">Share<p>One</article>', "One"),
+        ('<nav>Menu</nav><div class="layout has-sidebar"><article><p>One</p></article><div class="sidebar">Shops</div></div>', "One"),
+        ('<body><nav>Menu</nav><div class="elementor-widget-text-editor">One long text</div><div class="footer-links">Us</div></body>', "One long text"),
+        ('<body><div class="x-widget">One text</div><div class="x-widget">Two text</div><div class="x-widget">Three text</div></body>', "One text\nTwo text\nThree text"),
+        ('<main><article><p>One long text of its own</p></article><div class="related-posts"><article>Teaser</article></div></main>', "One long text of its own"),
+        ('<div>The text of this page</div><div class="related-posts"><article>Teaser</article></div>', "The text of this page\nTeaser"),
+        ("<div>" * 3000 + "Deep", "Deep"),
+    ],
+)
+def test_names_of_elements_never_cost_a_page_its_article(page, text):
+    assert page_text.main_text(page) == text
+
+
 def test_quality_counts_and_verdicts(spark, docs):
     good = [(k, invented(1000 + k, 120), "aa") for k in range(60)]
     noisy = [(100, " ".join(f"{x}###$$$" for x in invented(5, 400).split()), "aa"), (101, "again and again " * 30, "aa"), (102, None, None), (103, "", "aa")]
