@@ -2,10 +2,10 @@
 
 A page is read into its elements.  Those that are not text by their kind or name
 (navigation, adverts, forms, comments and their like) go.  Then the remaining
-element subtrees outside of an article are hashed and counted over the pages of
-each host: a subtree that recurs on many of them belongs to the site's template
-and goes too.  Articles are never judged by recurrence, since a text may well be
-published at several addresses.
+element subtrees are hashed and counted over the different articles of each host:
+a subtree that recurs in many of them belongs to the site's template and goes too,
+also from within articles.  A text that is published at several addresses counts
+once, so it is never taken for a template itself.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kilowatt.llm.tables import in_small_batches, read_table
 from kilowatt.llm.url_filter import host
-from kilowatt.plans.storage import join_small
+from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -46,7 +46,7 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 ARTICLE = {"article", "main"}
 #: Elements whose names tell what is in them, not what they are.
 NAMED_FOR_CONTENT = ARTICLE | {"html", "body"}
-#: A subtree is part of a template from this many pages and this share of a host's pages on.
+#: A subtree is part of a template from this many different articles and this share of a host's articles on.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
 
 
@@ -245,27 +245,52 @@ def articles(root: Block) -> list[Block]:
     return [x for x, _ in found]
 
 
-def subtrees(page: str) -> list[bytes]:
-    """Digests of all subtrees with text of a page that has no article; none for other pages."""
+def subtrees(page: str) -> list[tuple[bytes, bytes]]:
+    """(whole, subtree): digests of all subtrees with text, each with that of the whole article that it is in.
+
+    What is in no article goes by the page's articles, or by all of its text if it has none.
+    An empty subtree stands for the whole article itself.
+    """
     blocks = parse(page)
-    if articles(blocks[0]):
-        return []
     sign(blocks)
-    found, todo = set(), blocks[0].inner()
+    found, wholes, todo = set(), set(), [(x, b"") for x in blocks[0].inner()]
     while todo:
-        block = todo.pop()
+        block, whole = todo.pop()
+        if block.name == "article" and not whole:
+            whole = block.digest
+            wholes.add(whole)
         if block.digest:
-            found.add(block.digest)
-        todo += block.inner()
-    return sorted(found)
+            found.add((whole, block.digest))
+        todo += [(x, whole) for x in block.inner()]
+    wholes.discard(b"")
+    rest = b"".join(sorted(wholes)) or b"".join(x.digest for x in articles(blocks[0])) or blocks[0].digest
+    found = {(whole or rest, subtree) for whole, subtree in found}
+    return sorted(found | {(whole, b"") for whole, _ in found})
+
+
+def subtree_lists(pages: pa.Array) -> pa.Array:
+    found = [[{"whole": x, "subtree": y} for x, y in subtrees(page or "")] for page in pages.to_pylist()]
+    return pa.array(found, pa.list_(pa.struct([("whole", pa.binary()), ("subtree", pa.binary())])))
 
 
 def main_text(page: str, templates: list[bytes] | None = None) -> str:
-    blocks = parse(page)
-    if templates:
+    blocks, dropped = parse(page), set(templates or ())
+    if dropped:
         sign(blocks)
-    found = articles(blocks[0])
-    return "\n".join(line for x in found or blocks[:1] for line in x.lines(set() if found else set(templates or ())))
+    return "\n".join(line for x in articles(blocks[0]) or blocks[:1] for line in x.lines(dropped))
+
+
+def site_templates(pages: DataFrame, page: str) -> DataFrame:
+    """(_site, _templates): digests of the subtrees that recur in the articles of a host, from pages with their _host."""
+    ensure_checkpoint_dir(pages.sparkSession)
+    lists = F.arrow_udf(subtree_lists, "array<struct<whole:binary,subtree:binary>>")
+    # the same article at another address counts once
+    found = pages.select("_host", F.inline(lists(F.col(page)))).distinct().groupBy("_host", "subtree").count()
+    found = found.where(F.col("count") >= TEMPLATE_PAGES).checkpoint()
+    totals = found.where(F.length("subtree") == 0).select(F.col("_host").alias("_site"), F.col("count").alias("_wholes"))
+    recurring = join_small(found.where(F.length("subtree") > 0), totals, F.col("_host") == F.col("_site"), "inner").where(F.col("count") >= TEMPLATE_SHARE * F.col("_wholes"))
+    # a host has few of these: each takes TEMPLATE_SHARE of its articles
+    return recurring.groupBy("_site").agg(F.collect_list("subtree").alias("_templates"))
 
 
 def extract(pages: DataFrame, url: str = "url", page: str = "html", output: str = "text") -> DataFrame:
@@ -276,17 +301,8 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html", output: str
     replaced.
     """
     marked = in_small_batches(pages.drop(output)).withColumn("_host", host(F.col(url)))
-    # an article speaks for itself: only pages without one need their site's template
-    bare = ~F.coalesce(F.regexp_like(F.col(page), F.lit(r"(?i)<(article|main)[\s>]")), F.lit(True))
-    digests = F.arrow_udf(lambda x: pa.array([subtrees(page) for page in x.to_pylist()], pa.list_(pa.binary())), "array<binary>")
-    counted = marked.where(bare).select("_host", digests(F.col(page)).alias("_subtrees"))
-    totals = counted.groupBy(F.col("_host").alias("_site")).agg(F.count("*").alias("_pages"))
-    recurring = counted.select("_host", F.explode("_subtrees").alias("_subtree")).groupBy("_host", "_subtree").count().where(F.col("count") >= TEMPLATE_PAGES)
-    recurring = join_small(recurring, totals, F.col("_host") == F.col("_site"), "inner").where(F.col("count") >= TEMPLATE_SHARE * F.col("_pages"))
-    # a host has few of these: each takes TEMPLATE_SHARE of its pages
-    templates = recurring.groupBy("_site").agg(F.collect_list("_subtree").alias("_templates"))
     texts = F.arrow_udf(lambda x, y: pa.array([main_text(page or "", known) for page, known in zip(x.to_pylist(), y.to_pylist(), strict=True)], pa.string()), "string")
-    rows = join_small(marked, templates, F.when(bare, F.col("_host")) == F.col("_site"))
+    rows = join_small(marked, site_templates(marked, page), F.col("_host") == F.col("_site"))
     return rows.withColumn(output, texts(F.col(page), F.col("_templates"))).drop("_host", "_site", "_templates")
 
 

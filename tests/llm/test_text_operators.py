@@ -172,6 +172,17 @@ def test_pages_lose_everything_but_the_article(spark):
     assert [found[x] for x, _ in site] == [f"Text {k}" for k in range(8)]
 
 
+def test_repeated_blocks_leave_articles_but_repeated_articles_stay(spark):
+    offer = "<div class='x1'>Buy our <b>book</b></div>"
+    rows = [(f"http://a.example/{k}", f"<main><p>Page {k}</p><article><p>Text {k}</p>{offer}</article>{offer}</main>") for k in range(8)]
+    again = [(f"http://a.example/again/{k}", f"<main><p>Copy {k}</p><article><p>Told twice</p><p>and more</p></article></main>") for k in range(9)]
+    bare = [("http://a.example/bare", f"<div>No article</div>{offer}"), ("http://b.example/", f"<article>{offer}</article>")]
+    found = {x.url: x.text for x in page_text.extract(spark.createDataFrame([*rows, *again, *bare], "url string, html string")).collect()}
+    assert [found[x] for x, _ in rows] == [f"Page {k}\nText {k}" for k in range(8)]
+    assert [found[x] for x, _ in again] == [f"Copy {k}\nTold twice\nand more" for k in range(9)]
+    assert [found[x] for x, _ in bare] == ["No article", "Buy our book"]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
