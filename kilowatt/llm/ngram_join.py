@@ -207,7 +207,7 @@ def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Classes with their shingles, from the text of their first document."""
     # else Spark moves the filter below the function and hashes every text twice
     hashed = F.arrow_udf(keyed_shingles, "struct<set_key:long,shingles:array<long>>").asNondeterministic()
-    texts = join_small(docs, classes, F.col("_id").eqNullSafe(F.col("_first")), "inner")
+    texts = join_small(docs, classes, F.col("_id").eqNullSafe(F.col("_first")) & (F.col("_text_key") == F.col("_first_key")), "inner")
     sets = texts.select(*classes.columns, hashed("_text").alias("_set"))
     return sets.where("set_key = _set.set_key").select(*classes.columns, "_set.shingles")
 
@@ -226,19 +226,21 @@ def _without_own(sets: DataFrame, similar: int) -> DataFrame:
     return parted.where(100 * F.size("shared") >= similar * F.col("n_shingles")).checkpoint()
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: int = SIMILAR) -> DataFrame:
-    """(key, n_shingles, set_key, component_id) of every document.
+def _key_of_first(text_key: str, key: str) -> Column:
+    """The text key of a row with the least key, or of any row if all keys are null."""
+    return F.coalesce(F.min_by(text_key, key), F.min(text_key))
 
-    ``n_shingles`` is the number of distinct 5-word shingles; a text with fewer
-    words has one, a null or wordless text none and no links.  Two documents link
-    if they share at least ``similar`` hundredths of their joint shingles.
-    ``component_id`` is the least key that links reach, the document's own
-    included; null only if all of those are null.  Repeated rows stay.
+
+def _grouped(docs: DataFrame, key: str, text: str, similar: int) -> DataFrame:
+    """near_duplicate_groups with ``component``, which also tells groups without keys apart.
+
+    Rows are told apart by _id and _text_key; component_id and _kept_key are those of one row of the group.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = in_small_batches(docs).select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    facts = docs.select("_id", F.arrow_udf(set_facts, "struct<set_key:long,n_shingles:long>")("_text").alias("_facts")).select("_id", "_facts.*").checkpoint()
-    classes = facts.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.min("_id").alias("_first"), F.lit(0).cast("long").alias("own")).checkpoint()
+    docs = in_small_batches(docs).select(F.col(key).alias("_id"), F.col(text).alias("_text"), F.xxhash64(text).alias("_text_key"))
+    facts = docs.select("_id", "_text_key", F.arrow_udf(set_facts, "struct<set_key:long,n_shingles:long>")("_text").alias("_facts")).select("_id", "_text_key", "_facts.*").checkpoint()
+    first = [F.min("_id").alias("_first"), _key_of_first("_text_key", "_id").alias("_first_key")]
+    classes = facts.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), *first, F.lit(0).cast("long").alias("own")).checkpoint()
 
     struct = "struct<set_key:long,shingles:array<long>>"
     looked = docs.select(F.arrow_udf(first_shingles, struct)("_text").alias("_set")).select("_set.set_key", F.explode("_set.shingles").alias("shingle"))
@@ -248,20 +250,41 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sets = _without_own(_sets_of(docs, hopeful).dropDuplicates(["set_key"]).checkpoint(), similar)
 
     groups = classes.join(similar_sets(sets, similar), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    firsts = groups.groupBy("component").agg(F.min("_first").alias("component_id"))
-    named = groups.join(firsts, "component").select("set_key", "component_id")
+    firsts = groups.groupBy("component").agg(F.min("_first").alias("component_id"), _key_of_first("_first_key", "_first").alias("_kept_key"))
+    named = groups.join(firsts, "component").select("set_key", "component", "component_id", "_kept_key")
     rows = facts.join(named, (facts["set_key"] == named["set_key"]) & (facts["n_shingles"] > 0), "left")
-    return rows.select(F.col("_id").alias(key), "n_shingles", facts["set_key"], F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("_id")).alias("component_id"))
+    return rows.select("_id", "_text_key", "n_shingles", facts["set_key"], "component", "component_id", "_kept_key")
+
+
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: int = SIMILAR) -> DataFrame:
+    """(key, n_shingles, set_key, component_id) of every document.
+
+    ``n_shingles`` is the number of distinct 5-word shingles; a text with fewer
+    words has one, a null or wordless text none and no links.  Two documents link
+    if they share at least ``similar`` hundredths of their joint shingles.
+    ``component_id`` is the least key that links reach, the document's own
+    included; null only if all of those are null.  Repeated rows stay.
+    """
+    rows = _grouped(docs, key, text, similar)
+    return rows.select(F.col("_id").alias(key), "n_shingles", "set_key", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("_id")).alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the least doc_id of each group of near duplicates.
+    """One row of each group of near duplicates, with the least doc_id that the group has.
 
-    Rows that repeat that doc_id stay with it.  Documents without words are in no
-    group and stay.
+    Rows are judged by doc_id and text together, as several texts may share an id or
+    have none.  Documents without words are in no group and all stay.
     """
-    groups = near_duplicate_groups(docs).where("n_shingles > 0 and not doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(groups, docs["doc_id"].eqNullSafe(groups["doc_id"]), "left_anti")
+    rows = _grouped(docs, "doc_id", "text", SIMILAR).where("n_shingles > 0")
+    kept = F.when(F.col("_id").eqNullSafe(F.col("component_id")) & (F.col("_text_key") == F.col("_kept_key")), F.col("component"))
+    # rows to leave out, and those to keep (they have a _component) that come more than once
+    spare = rows.groupBy("_id", F.col("_text_key").alias("_spare_key")).agg(F.max(kept).alias("_component"), F.count("*").alias("_rows"))
+    spare = spare.where("_component is null or _rows > 1").drop("_rows").checkpoint()
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_spare_key"))
+    once = join_small(keyed, spare, same, "left_anti").select(docs.columns)
+    repeated = join_small(keyed, spare.where("_component is not null"), same, "inner").dropDuplicates(["_component"]).select(docs.columns)
+    return once.unionByName(repeated)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

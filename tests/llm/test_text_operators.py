@@ -107,6 +107,14 @@ def test_one_document_of_each_group_stays(docs):
     assert {0, 1, 2, None} <= set(kept)
 
 
+def test_one_row_of_each_group_stays_whatever_ids_rows_share(spark):
+    base, other, third, fourth, fifth = (invented(k, 60) for k in range(50, 55))
+    rows = [(1, base), (1, base), (None, base + " end"), (None, other), (None, other), (None, third), (7, fourth), (7, fifth), (8, fourth + " end"), (None, ""), (None, None)]
+    kept = ngram_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = [(1, base), (None, other), (None, third), (7, fourth), (7, fifth), (None, ""), (None, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, wanted))
+
+
 def test_fingerprints_compare_each_document_with_its_edited_text_and_the_next(spark, docs, texts):
     unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     found = {x.doc_id: x for x in fingerprints.edit_likeness(unique, slices=5).collect()}
