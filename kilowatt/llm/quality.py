@@ -4,7 +4,8 @@ A tokeniser trained on ordinary text needs few tokens for it.  Text in a strange
 spelling, noise and boilerplate fall outside of what is usual in their language:
 characters per token, share of tokens that stand for single bytes, and how evenly
 tokens are used (their entropy over the most that the text's length allows).  The
-usual range of each language comes from the quartiles of all its documents.
+usual range of each language comes from the quartiles of its documents of like
+length, as short texts vary more.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatt.llm.tables import in_small_batches, read_table
@@ -28,11 +29,15 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 3
 LEAST_WORDS, MOST_REPEATED = 50, 50
 MEASURES = ("chars_per_token", "byte_share", "evenness")
-#: How far outside of the quartiles a measure may lie, in distances between them: for long texts, and
-#: what a text of one word may add to it. The latter shrinks with the square root of the words, as chance does.
-REACH, REACH_OF_ONE = 2.5, 45.0
-#: The least distance between quartiles, as a share of the upper one, for languages whose documents are alike.
-LEAST_SPREAD = 0.02
+#: How far outside of the quartiles of texts of like length a measure may lie, in distances between them.
+REACH = 3.5
+#: The least that it may lie outside, as a share of the upper quartile and in itself. Tables and lists differ so much from plain text.
+LEAST_SHARE = {"chars_per_token": 0.09, "byte_share": 0.0, "evenness": 0.15}
+LEAST_REACH = {"chars_per_token": 0.0, "byte_share": 0.01, "evenness": 0.0}
+#: A length class with fewer documents says too little. Its texts go by all of their language, with a wider reach: for
+#: long texts, and what a text of one word may add to it. The latter shrinks with the square root of the words, as chance does.
+LEAST_DOCUMENTS, WIDE_REACH, WIDE_REACH_OF_ONE = 30, 2.5, 45.0
+ANY_LENGTH = 0
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FACTS = ", ".join([*(f"{x}:long" for x in COUNTS), *(f"{x}:double" for x in MEASURES)])
 REMEMBERED, REMEMBERED_CHARS = 300_000, 48
@@ -115,21 +120,35 @@ def measure(docs: DataFrame, model: str, text: str = "text", output: str = "fact
     return in_small_batches(docs).withColumn(output, F.arrow_udf(of, f"struct<{FACTS}>")(F.col(text)))
 
 
+def length_class(words: Column) -> Column:
+    """Number of a text's length class; each begins at the square root of two times the words of the last."""
+    return F.floor(2 * F.log2(F.greatest(words, F.lit(1)))).cast("int")
+
+
 def usual_bands(measured: DataFrame, language: str = "lang", facts: str = "facts") -> DataFrame:
-    """Quartiles of each measure by language (null is one of its own), over all documents of at least LEAST_WORDS words."""
-    quartiles = [F.percentile_approx(F.col(facts)[x], [0.25, 0.75]).alias(f"_{x}") for x in MEASURES]
-    return measured.where(F.col(facts)["n_words"] >= LEAST_WORDS).groupBy(F.col(language).alias("_language")).agg(*quartiles)
+    """Quartiles of each measure by language (null is one of its own) and length class, over all documents of at least LEAST_WORDS words.
+
+    ``_usual`` maps length classes, and ANY_LENGTH, to the quartiles.
+    """
+    fact = F.col(facts)
+    long_enough = measured.where(fact["n_words"] >= LEAST_WORDS)
+    rows = long_enough.select(F.col(language).alias("_language"), *(fact[x].alias(x) for x in MEASURES), F.explode(F.array(length_class(fact["n_words"]), F.lit(ANY_LENGTH))).alias("_length"))
+    quartiles = rows.groupBy("_language", "_length").agg(F.count("*").alias("_documents"), *(F.percentile_approx(x, [0.25, 0.75]).alias(x) for x in MEASURES))
+    telling = quartiles.where((F.col("_length") == ANY_LENGTH) | (F.col("_documents") >= LEAST_DOCUMENTS))
+    return telling.groupBy("_language").agg(F.map_from_entries(F.collect_list(F.struct("_length", F.struct(*MEASURES)))).alias("_usual"))
 
 
 def judge(measured: DataFrame, bands: DataFrame, language: str = "lang", facts: str = "facts") -> DataFrame:
     """Add base_failed and kept to measured documents; a measure without a usual band rejects nothing."""
     fact = F.col(facts)
     base = (fact["n_words"] < LEAST_WORDS) | (100 * fact["n_repeat_words"] > MOST_REPEATED * fact["n_words"])
-    reach = REACH + REACH_OF_ONE / F.sqrt(F.greatest(fact["n_words"], F.lit(1)))
+    alike, all_lengths = F.try_element_at("_usual", length_class(fact["n_words"])), F.try_element_at("_usual", F.lit(ANY_LENGTH))
+    wide = WIDE_REACH + WIDE_REACH_OF_ONE / F.sqrt(F.greatest(fact["n_words"], F.lit(1)))
 
-    def unusual(measure: str):
-        low, high = F.col(f"_{measure}")[0], F.col(f"_{measure}")[1]
-        spread = reach * F.greatest(high - low, LEAST_SPREAD * high)
+    def unusual(measure: str) -> Column:
+        low, high = (F.coalesce(alike[measure], all_lengths[measure])[k] for k in (0, 1))
+        reach = F.when(alike.isNull(), wide).otherwise(REACH)
+        spread = F.greatest(reach * (high - low), LEAST_SHARE[measure] * high, F.lit(LEAST_REACH[measure]))
         return F.coalesce(~fact[measure].between(low - spread, high + spread), F.lit(False))
 
     strange = functools.reduce(lambda x, y: x | y, map(unusual, MEASURES))

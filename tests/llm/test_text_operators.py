@@ -220,6 +220,20 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert [x.facts.n_words for x in quality.measure(docs, MODEL).where("doc_id = 4").collect()] == [3]
 
 
+def test_quality_bands_follow_texts_of_like_length(spark):
+    """Made-up measures: short texts vary more than long ones, and symbols after words cost tokens."""
+    def row(key, words, chars):
+        return key, "aa", (words, 5 * words, 0, 0, 0, chars, 0.01, 0.7)
+
+    usual = [row(k, words, 2.66 + spread * (k % 100 - 50) / 100) for words, spread in ((130, 0.16), (1500, 0.05)) for k in range(100)]
+    clean = [row(1000, 130, 2.45), row(1001, 1500, 2.5), row(1002, 140, 2.75)]
+    junk = [row(2000, 130, 2.28), row(2001, 1500, 2.29)]
+    schema = f"doc_id long, lang string, facts struct<{quality.FACTS}>"
+    bands = quality.usual_bands(spark.createDataFrame(usual, schema))
+    kept = quality.judge(spark.createDataFrame([*clean, *junk], schema), bands).where("kept").collect()
+    assert {x.doc_id for x in kept} == {1000, 1001, 1002}
+
+
 def test_secrets_are_found_and_masked(spark):
     body = "Zy" * 15
     good = "ghp_" + body + secret_scan.base62(zlib.crc32(body.encode()))
