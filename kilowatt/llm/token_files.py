@@ -160,9 +160,11 @@ def write_files(docs: DataFrame, path: str, tokenizer: str, end_id: int | None =
     kind = "<u2" if load(tokenizer)[0].get_vocab_size() <= 1 << 16 else "<u4"
     width = np.dtype(kind).itemsize
     pack = F.arrow_udf(lambda texts: packed_ids(texts, tokenizer, end_id, kind), "binary")
-    ensure_checkpoint_dir(docs.sparkSession)
-    # kept, as dealing out by ranges looks at its input twice
-    packed = in_small_batches(docs).select(F.col(key).cast("long").alias("key"), pack(F.col(text)).alias("ids"), F.monotonically_increasing_id().alias("tie")).checkpoint()
+    # ranges found from the keys alone: Spark's own way to deal out by ranges would run the tokenizer twice
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    borders = (docs.agg(F.percentile_approx(F.col(key).cast("long"), [k / n for k in range(1, n)], 20 * n)).first()[0] if n > 1 else None) or []
+    range_of = F.arrow_udf(lambda keys: pa.array(np.searchsorted(np.array(borders, np.int64), keys.fill_null(-(1 << 63)).to_numpy()).astype(np.int32)), "int")
+    packed = in_small_batches(docs).select(F.col(key).cast("long").alias("key"), range_of(F.col(key).cast("long")).alias("range"), pack(F.col(text)).alias("ids"))
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, keys, ids, size = TaskContext.get().partitionId() << 32, [], [], 0
@@ -177,7 +179,7 @@ def write_files(docs: DataFrame, path: str, tokenizer: str, end_id: int | None =
         if ids:
             yield pa.RecordBatch.from_arrays([pa.array([file_of(keys, ids, kind, place)], pa.binary())], ["content"])
 
-    made = packed.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie").select("key", "ids").mapInArrow(files, "content binary")
+    made = packed.repartitionById(n, "range").sortWithinPartitions("key").select("key", "ids").mapInArrow(files, "content binary")
     # a text line holds any bytes; with one line a file, each file is what ``file_of`` made and a line end
     made.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).option("compression", "none").text(path)
 
