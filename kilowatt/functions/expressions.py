@@ -183,3 +183,23 @@ def strip_label(s: str | Column) -> Column:
     """Remove leading and trailing Unicode white space and lower-case."""
     trimmed = F.regexp_replace(col(s), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
     return F.lower(trimmed)
+
+
+def number_or_null(text: str | Column) -> Column:
+    """A decimal number written as text, with white space around it allowed; anything else is null."""
+    trimmed = F.regexp_replace(col(text), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.when(trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), trimmed.cast("double"))
+
+
+def local_clock(ts: str | Column, zone: str | Column) -> Column:
+    """An instant moved so that its UTC calendar parts are those of the clock in ``zone``.
+
+    Daylight saving counts; a null or unknown zone name stands for UTC.
+    """
+    known = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), col(zone))
+    return F.from_utc_timestamp(col(ts), F.coalesce(known, F.lit("UTC")))
+
+
+def iso_year(day: str | Column) -> Column:
+    """The year that a date's ISO week belongs to: that of the week's Thursday."""
+    return F.year(F.date_add(col(day), F.lit(3) - F.weekday(col(day)))).cast("int")

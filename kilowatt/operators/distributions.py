@@ -1,8 +1,7 @@
 """Distributions of a numeric column: histograms, Gaussian KDE, box statistics.
 
-All work is distributed: bin counts are partial aggregates, density sums run
-over distinct values (so repeated values cost once) and are combined per
-grid point, and quantiles come from a range-partitioned sort rather than
+All work is distributed: bin counts and the density sums of each grid point
+are partial aggregates, and quantiles come from a range-partitioned sort rather than
 from gathering a group's values into one task.
 
 Inputs are DataFrames with the value in column ``v`` and optional group
@@ -79,7 +78,8 @@ def kernel_density(
     from min to max, padded by ``pad_bandwidths * h`` and cut to ``clamp``.
     Groups with fewer than two values or zero spread give no rows.
 
-    Each distinct value is paired only with the grid points within
+    Every task adds up its own values for each grid point, so only those sums
+    are shuffled.  A value is paired only with the grid points within
     ``KERNEL_REACH`` bandwidths of it: further out its Gaussian term is
     below the smallest double and adds exactly zero.  The bandwidth shrinks
     as N^(-1/5), so on large tables each value touches a small part of the
@@ -100,17 +100,16 @@ def kernel_density(
         lo = F.greatest(lo, F.lit(clamp[0]))
         hi = F.least(hi, F.lit(clamp[1]))
     stats = stats.withColumn("_lo", lo).withColumn("_hi", hi)
-    distinct = vals.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("_c"))
     if group_cols:
-        keyed = join_small(distinct, stats, list(group_cols), "inner")
+        keyed = join_small(vals, stats, list(group_cols), "inner")
     else:
         # A single group's statistics are one row: fetch it and use literals.
         st = stats.first()
         if st is None:
-            keyed = distinct.select("v", "_c", *[F.lit(None).cast("double").alias(c) for c in stats.columns]).filter(F.lit(False))
+            keyed = vals.select("v", *[F.lit(None).cast("double").alias(c) for c in stats.columns]).filter(F.lit(False))
             stats = stats.sparkSession.range(0).select(*[F.lit(None).cast("double").alias(c) for c in stats.columns])
         else:
-            keyed = distinct.select("v", "_c", *[F.lit(st[c]).alias(c) for c in stats.columns])
+            keyed = vals.select("v", *[F.lit(st[c]).alias(c) for c in stats.columns])
             stats = stats.sparkSession.range(1).select(*[F.lit(st[c]).alias(c) for c in stats.columns])
     step = (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
     reach = F.lit(KERNEL_REACH) * F.col("_h")
@@ -123,7 +122,7 @@ def kernel_density(
     )
     x = F.col("_lo") + F.col("point") * step
     z = (x - F.col("v")) / F.col("_h")
-    contrib = F.col("_c") * F.exp(F.lit(-0.5) * z * z)
+    contrib = F.exp(F.lit(-0.5) * z * z)
     summed = keyed.withColumn("point", F.explode(near)).groupBy(*group_cols, "point").agg(F.sum(contrib).alias("_s"))
     # Every grid point of every group, from the small statistics table.
     full = stats.select(*group_cols, "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))

@@ -1,11 +1,8 @@
 """Training tables for demand forecasting.
 
 Session features need the previous session's energy in *global* connect-time
-order and a chronological split of all sessions.  Both are computed from a
-range-partitioned, checkpointed layout (``ordering.lay_out``): a lag inside
-each block, the last value of the previous block for a block's first row,
-and a running count of kept rows plus block offsets for the split.  No step
-sends all sessions to one task.
+order and a chronological split of all sessions.  ``ordering.in_time_order``
+gives both without sorting the table or sending all sessions to one task.
 
 Zone features are lags and a trailing mean within each zone's series, a
 window keyed by zone whose partitions are bounded by the time axis.
@@ -16,71 +13,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatt.functions.expressions import is_weekend, utc_hour, utc_weekday, weekday0
-from kilowatt.operators.ordering import BLOCK, POS, attach_blocks, block_table, lay_out
+from kilowatt.functions.expressions import is_weekend, utc_date, utc_hour, utc_weekday, weekday0
+from kilowatt.operators.ordering import in_time_order
 from kilowatt.operators.panel_reports import keep_zones, top_zones
 from kilowatt.operators.panel import PANEL_SQL
 from kilowatt.operators.sessions import CLEAN_SESSIONS_SQL, with_queue_proxy
-from kilowatt.plans.storage import join_small
 
 SESSION_FEATURES = ["hour", "day_of_week", "is_weekend", "month", "kwh_lag1", "queue_length_proxy"]
 ZONE_LAGS = [1, 2, 3, 6, 12]
 ZONE_FEATURES = [f"lag_{k}" for k in ZONE_LAGS] + ["rolling_mean_12", "hour", "day_of_week", "is_weekend"]
-SESSION_ORDER = ["connect_ts", "session_id"]
-
-
-def _with_previous(laid: DataFrame, value: str, out: str) -> DataFrame:
-    """``out`` = ``value`` of the previous row in the laid-out order (null for the very first)."""
-    w = Window.partitionBy(BLOCK).orderBy(POS)
-    rows = laid.withColumn("_in_block", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = laid.groupBy(BLOCK).agg(F.max_by(value, POS).alias("_last"))
-    carry = last.select(BLOCK, F.lag("_last").over(Window.orderBy(BLOCK)).alias("_carry"))
-    joined = join_small(rows, carry, BLOCK, "left")
-    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_in_block"))).drop(
-        "_in_block", "_first", "_carry"
-    )
-
 
 def previous_session_energy(clean: DataFrame) -> DataFrame:
     """Energy of the session just before each one, across the whole network."""
-    laid = lay_out(clean.select("session_id", "connect_ts", "kwh"), SESSION_ORDER)
-    return _with_previous(laid, "kwh", "kwh_lag1").select("session_id", "connect_ts", "kwh_lag1")
-
-
-def chronological_split(rows: DataFrame, kept: F.Column, train_share: float) -> DataFrame:
-    """Mark the first floor(train_share * n) kept rows of the laid-out order as training rows."""
-    w = Window.partitionBy(BLOCK).orderBy(POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = rows.withColumn("_kept", kept).withColumn("_kr", F.sum(F.col("_kept").cast("int")).over(w))
-    blocks = block_table(flagged, kept=F.col("_kept"))
-    out = attach_blocks(flagged, blocks).filter(F.col("_kept"))
-    rank = F.col("_offset") + F.col("_kr")
-    limit = F.floor(F.col("_n").cast("double") * F.lit(train_share))
-    return out.withColumn("is_train", rank <= limit).drop("_kept", "_kr", "_bn", "_first", "_offset", "_n")
+    rows = clean.select("session_id", "connect_ts", "kwh")
+    return in_time_order(rows, "connect_ts", "session_id", "kwh", "kwh_lag1").select("session_id", "connect_ts", "kwh_lag1")
 
 
 def session_features(clean: DataFrame, train_share: float = 0.8) -> DataFrame:
-    """Six features and the utilization label per clean session, with a chronological split."""
+    """Six features and the utilization label per clean session, with a chronological split.
+
+    Clean sessions have all other values, so only the very first one, which has no previous
+    energy, is left out; the first ``train_share`` of the rest are training rows.
+    """
     base = with_queue_proxy(clean).select("session_id", "connect_ts", "kwh", "utilization", "queue_length_proxy")
-    laid = lay_out(base, SESSION_ORDER)
-    rows = _with_previous(laid, "kwh", "kwh_lag1")
-    feats = rows.select(
-        BLOCK,
-        POS,
+    rows = in_time_order(base, "connect_ts", "session_id", "kwh", "kwh_lag1").where("_rank > 1")
+    return rows.select(
         "session_id",
         utc_hour("connect_ts").alias("hour"),
         utc_weekday("connect_ts").alias("day_of_week"),
         is_weekend(utc_weekday("connect_ts")).alias("is_weekend"),
-        F.month(F.date_from_unix_date(F.floor(F.unix_seconds("connect_ts") / 86400).cast("int"))).cast("int").alias("month"),
+        F.month(utc_date("connect_ts")).cast("int").alias("month"),
         "kwh_lag1",
         "queue_length_proxy",
         F.col("utilization").alias("label"),
+        (F.col("_rank") - 1 <= F.floor((F.col("_n") - 1).cast("double") * F.lit(train_share))).alias("is_train"),
     )
-    complete = None
-    for c in [*SESSION_FEATURES, "label"]:
-        cond = F.col(c).isNotNull()
-        complete = cond if complete is None else (complete & cond)
-    split = chronological_split(feats, complete, train_share)
-    return split.select("session_id", *SESSION_FEATURES, "label", "is_train")
 
 
 def zone_features(panel: DataFrame, k: int = 20, train_share: float = 0.8) -> DataFrame:
@@ -108,6 +75,23 @@ def zone_features(panel: DataFrame, k: int = 20, train_share: float = 0.8) -> Da
     return out.select("zone_id", "step", "ts", *ZONE_FEATURES, "label", "is_train")
 
 
+def next_step_features(panel: DataFrame, time_axis: DataFrame) -> DataFrame:
+    """The features of the first step after the panel, one row for each zone that has all of them.
+
+    The step follows the last one at the spacing of the last two.  A zone's rates of the
+    last steps take the places that they will have as lags then.
+    """
+    ends = time_axis.orderBy(F.desc("step")).limit(2).agg(F.max("step").alias("last"), F.max_by("ts", "step").alias("end"), F.min_by("ts", "step").alias("before"), F.count(F.lit(1)).alias("n"))
+    found = ends.select("last", F.when(F.col("n") == 2, F.col("end") + (F.col("end") - F.col("before"))).alias("ts")).first()
+    step, ts = found["last"] + 1, F.lit(found["ts"] and str(found["ts"])).cast("timestamp_ntz")
+    recent = panel.where(F.col("step") >= step - max(ZONE_LAGS))
+    lags = [F.max(F.when(F.col("step") == step - k, F.col("occupancy_rate"))).alias(f"lag_{k}") for k in ZONE_LAGS]
+    mean = F.when(F.count("occupancy_rate") == 12, F.avg("occupancy_rate")).alias("rolling_mean_12")
+    rows = recent.groupBy("zone_id").agg(*lags, mean).withColumns({"step": F.lit(step), "ts": ts})
+    dated = rows.withColumns({"hour": F.hour("ts").cast("int"), "day_of_week": weekday0("ts"), "is_weekend": is_weekend(weekday0("ts"))})
+    return dated.dropna(subset=ZONE_FEATURES).select("zone_id", "step", "ts", *ZONE_FEATURES)
+
+
 # DuckDB statements of the feature tables, used to check the Spark operators
 # (a plain global window states the order these operators distribute).
 PREVIOUS_SESSION_ENERGY_SQL = CLEAN_SESSIONS_SQL + """
@@ -150,3 +134,16 @@ kept AS (
 SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY step) <= floor(0.8 * count(*) OVER (PARTITION BY zone_id)) AS is_train
 FROM kept
 """
+
+NEXT_STEP_FEATURES_SQL = PANEL_SQL + """
+, ends AS (SELECT max(step) AS last, max(ts) + (max(ts) - (SELECT ts FROM axis ORDER BY step DESC LIMIT 1 OFFSET 1)) AS ts FROM axis),
+f AS (
+  SELECT p.zone_id, e.last + 1 AS step, e.ts, max(occupancy_rate) FILTER (WHERE p.step = e.last) AS lag_1,
+         max(occupancy_rate) FILTER (WHERE p.step = e.last - 1) AS lag_2, max(occupancy_rate) FILTER (WHERE p.step = e.last - 2) AS lag_3,
+         max(occupancy_rate) FILTER (WHERE p.step = e.last - 5) AS lag_6, max(occupancy_rate) FILTER (WHERE p.step = e.last - 11) AS lag_12,
+         avg(occupancy_rate) FILTER (WHERE p.step > e.last - 12) AS rolling_mean_12
+  FROM panel p, ends e GROUP BY p.zone_id, e.last, e.ts
+)
+SELECT *, hour(ts) AS hour, isodow(ts) - 1 AS day_of_week, CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM f WHERE lag_12 IS NOT NULL AND rolling_mean_12 IS NOT NULL
+"""

@@ -122,6 +122,23 @@ def load_model(model: str, model_dir: str, spark: SparkSession) -> PipelineModel
     return PipelineModel.load(os.path.join(model_dir, model, key))
 
 
+def save_best(best: DataFrame, model_dir: str) -> None:
+    """Record which model of each task (task, model, rmse) is to score from now on."""
+    best.withColumn("chosen", F.current_timestamp()).coalesce(1).write.mode("append").parquet(os.path.join(model_dir, "best"))
+
+
+def load_best(model_dir: str, spark: SparkSession) -> dict[str, tuple[str, PipelineModel]]:
+    """By task, the name and the saved model last recorded as best; fails with ``ModelNotTrained`` if there is none."""
+    try:
+        chosen = spark.read.schema("task string, model string, chosen timestamp").parquet(os.path.join(model_dir, "best"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise ModelNotTrained(f"no forecaster has been trained under {model_dir}") from None
+    names = {r["task"]: r["model"] for r in chosen.groupBy("task").agg(F.max_by("model", "chosen").alias("model")).collect()}
+    return {task: (model, load_model(model, model_dir, spark)) for task, model in names.items()}
+
+
 def score(model: str, rows: DataFrame, model_dir: str) -> DataFrame:
     """Add ``prediction`` by a saved model to new rows, which need its features but no label."""
     return load_model(model, model_dir, rows.sparkSession).transform(rows).drop("features")

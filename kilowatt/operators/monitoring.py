@@ -207,9 +207,10 @@ def update_elasticity(kpis: DataFrame, policies: DataFrame) -> DataFrame:
     return k.select("policy_id", "window_start", e.alias("next_elasticity"))
 
 
-def monitoring_summary(kpis: DataFrame) -> DataFrame:
-    """Per policy: wait reduction first to last window, response rate and the last window's KPIs."""
-    g = kpis.groupBy("policy_id").agg(
+def _summary_by(kpis: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Wait reduction from first to last window, response rate, the last window's KPIs and all windows' revenue."""
+    g = kpis.groupBy(*keys).agg(
+        F.sum("total_revenue").alias("total_revenue"),
         F.min_by("avg_wait_minutes", "window_start").alias("_w0"),
         F.max_by("avg_wait_minutes", "window_start").alias("_w1"),
         F.avg(F.abs("volume_change_frac")).alias("_resp"),
@@ -218,9 +219,14 @@ def monitoring_summary(kpis: DataFrame) -> DataFrame:
         F.max_by("total_revenue", "window_start").alias("_rev"),
     )
     reduction = F.when(F.col("_w0") > 0, (F.col("_w0") - F.col("_w1")) / F.col("_w0") * F.lit(100.0)).otherwise(F.lit(0.0))
-    return g.select(
+    return g.withColumn("wait_reduction_pct", round_half_even(reduction, 2))
+
+
+def monitoring_summary(kpis: DataFrame) -> DataFrame:
+    """Per policy: wait reduction first to last window, response rate and the last window's KPIs."""
+    return _summary_by(kpis, ["policy_id"]).select(
         "policy_id",
-        round_half_even(reduction, 2).alias("wait_reduction_pct"),
+        "wait_reduction_pct",
         round_half_even("_resp", 4).alias("customer_response_rate"),
         round_half_even("_eff", 4).alias("final_efficiency"),
         round_half_even("_util", 4).alias("final_utilization"),
@@ -228,6 +234,35 @@ def monitoring_summary(kpis: DataFrame) -> DataFrame:
     )
 
 
+# Revenues that differ by at most this share of the highest count as equal.
+REVENUE_TIE = 1e-9
+
+
+def site_policy_review(clean: DataFrame, policies: DataFrame) -> DataFrame:
+    """Every policy's summary on each site's own demand, and which one earns most there.
+
+    Elasticity describes the drivers, so only policies that assume the same one compete.
+    Each site has one best policy for each elasticity; nearly equal revenues go to the
+    lowest policy id.
+    """
+    site = ["site_label"]
+    summary = _summary_by(policy_kpis(policy_pricing(clean, policies, site), site), [*site, "policy_id"])
+    rivals = Window.partitionBy("site_label", "elasticity")
+    top = F.max("total_revenue").over(rivals)
+    judged = with_policy_params(summary, policies).withColumn("_ties", top - F.col("total_revenue") <= F.abs(top) * REVENUE_TIE)
+    return judged.select(
+        "site_label",
+        "policy_id",
+        "wait_reduction_pct",
+        F.col("_resp").alias("customer_response_rate"),
+        F.col("_eff").alias("final_efficiency"),
+        F.col("_util").alias("final_utilization"),
+        F.col("_rev").alias("final_revenue"),
+        "total_revenue",
+        (F.col("policy_id") == F.min(F.when(F.col("_ties"), F.col("policy_id"))).over(rivals)).alias("best"),
+    )
+
+
 def kpi_trend(kpis: DataFrame) -> DataFrame:
     """Four KPI series per policy in long form, flagging windows with above-median wait.
 
@@ -465,6 +500,21 @@ SELECT policy_id,
 FROM ends
 """
 
+SITE_POLICY_REVIEW_SQL = "WITH site_kpis AS (" + SITE_POLICY_KPIS_SQL + """)
+, summary AS (
+  SELECT site_label, policy_id, arg_min(avg_wait_minutes, window_start) AS w0, arg_max(avg_wait_minutes, window_start) AS w1,
+         avg(abs(volume_change_frac)) AS customer_response_rate, arg_max(pricing_efficiency, window_start) AS final_efficiency,
+         arg_max(avg_utilization, window_start) AS final_utilization, arg_max(total_revenue, window_start) AS final_revenue,
+         sum(total_revenue) AS total_revenue
+  FROM site_kpis GROUP BY site_label, policy_id
+),
+rivals AS (SELECT s.*, p.elasticity, max(total_revenue) OVER (PARTITION BY site_label, p.elasticity) AS top FROM summary s JOIN tariff_policies p USING (policy_id))
+SELECT site_label, policy_id, CASE WHEN w0 > 0 THEN roundbankers((w0 - w1) / w0 * 10000, 0) / 100 ELSE 0 END AS wait_reduction_pct,
+       customer_response_rate, final_efficiency, final_utilization, final_revenue, total_revenue,
+       policy_id = min(policy_id) FILTER (WHERE top - total_revenue <= abs(top) * 1e-9) OVER (PARTITION BY site_label, elasticity) AS best
+FROM rivals
+"""
+
 KPI_TREND_SQL = POLICY_KPIS_SQL + """
 , flagged AS (
   SELECT *, avg_wait_minutes > median(avg_wait_minutes) OVER (PARTITION BY policy_id) AS high_wait FROM kpis

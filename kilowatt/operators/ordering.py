@@ -85,6 +85,38 @@ def with_rank(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str
     )
 
 
+# Rows of the same minute are ordered inside one task.
+SPAN_SECONDS = 60
+
+
+def in_time_order(rows: DataFrame, time: str, tie: str, value: str, previous: str, span_seconds: int = SPAN_SECONDS) -> DataFrame:
+    """Add ``previous`` (``value`` of the row just before, null for the first), ``_rank`` (from 1) and ``_n`` (all rows).
+
+    Rows are ordered by ``time``, then ``tie``, over the whole table without sorting it:
+    only rows of one short span meet in a task.  A table with one row for each span that
+    has rows, which the calendar bounds, carries the last value and the running count from
+    span to span.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    keyed = rows.withColumn("_span", F.floor(F.unix_seconds(time) / F.lit(span_seconds)))
+    spans = keyed.groupBy("_span").agg(F.count(F.lit(1)).alias("_rows"), F.max_by(value, F.struct(time, tie)).alias("_last"))
+    by_span = Window.orderBy("_span")
+    earlier = by_span.rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select(
+        "_span",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.lag("_last").over(by_span).alias("_carried"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_n"),
+    ).checkpoint()
+    inside = Window.partitionBy("_span").orderBy(time, tie)
+    place = F.row_number().over(inside)
+    placed = keyed.withColumns({"_place": place, "_within": F.lag(value).over(inside)})
+    joined = join_small(placed, carried, "_span", "inner")
+    return joined.withColumns({previous: F.when(F.col("_place") == 1, F.col("_carried")).otherwise(F.col("_within")), "_rank": F.col("_before") + F.col("_place")}).drop(
+        "_span", "_place", "_within", "_before", "_carried"
+    )
+
+
 # Value bins of the first counting pass of ``exact_quantiles``.
 QUANTILE_BINS = 4096
 # A wanted bin with at most this many rows is ranked inside one task.

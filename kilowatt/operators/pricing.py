@@ -135,6 +135,20 @@ def station_tariff_schedule(clean: DataFrame, params: TariffParams = DEFAULT_TAR
     )
 
 
+def forecast_tariff_schedule(scored: DataFrame, params: TariffParams = DEFAULT_TARIFF) -> DataFrame:
+    """Hour-of-week cells priced from predicted utilization, with the observed one beside it.
+
+    ``scored`` has a row for each session: hour, day_of_week, prediction, label (the observed
+    utilization, which doesn't enter the price) and kwh.
+    """
+    cells = scored.groupBy("hour", "day_of_week").agg(
+        F.avg("prediction").alias("predicted_util"), F.avg("label").alias("actual_util"), F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("session_count")
+    )
+    return price_cells(cells, params).select(
+        "hour", "day_of_week", "period", "predicted_util", "actual_util", "kwh", "session_count", "tariff_multiplier", "new_price", "kwh_adj", "revenue_old", "revenue_new"
+    )
+
+
 def tariff_summary(schedule: DataFrame) -> DataFrame:
     """Headline metrics of a schedule as (metric, value) rows."""
     offpeak = F.col("period") == "Off-Peak"
@@ -232,6 +246,7 @@ __all__ = [
     "tariff_schedule",
     "site_tariff_schedule",
     "station_tariff_schedule",
+    "forecast_tariff_schedule",
     "tariff_summary",
     "hourly_tariff",
     "period_revenue_change",

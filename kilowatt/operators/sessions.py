@@ -12,6 +12,8 @@ so no key is hot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +62,8 @@ def utc_wall_to_instant(c) -> F.Column:
     return F.concat(F.col(c) if isinstance(c, str) else c, F.lit("Z")).cast("timestamp")
 
 
-def session_versions(raw: DataFrame) -> DataFrame:
-    """Typed versions: parsed times, the version stamp as an instant, raw energy."""
+def session_versions(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed versions: parsed times, the version stamp as an instant, raw energy, and ``extra`` columns as they are."""
     return raw.select(
         "session_id",
         utc_wall_to_instant(F.col("modified_at")).alias("modified_at"),
@@ -74,6 +76,7 @@ def session_versions(raw: DataFrame) -> DataFrame:
         parse_export_time("disconnect_time").alias("disconnect_ts"),
         parse_export_time("done_charging_time").alias("done_ts"),
         "kwh_delivered",
+        *extra,
     )
 
 
@@ -135,9 +138,9 @@ def clean_projection(params: CleaningParams = DEFAULT_CLEANING) -> list[F.Column
     ]
 
 
-def finish_clean(assessed: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
+def finish_clean(assessed: DataFrame, params: CleaningParams = DEFAULT_CLEANING, extra: Sequence[str] = ()) -> DataFrame:
     """Clean-session columns of the rows whose status is ok."""
-    return assessed.filter(F.col("status") == "ok").select(*clean_projection(params))
+    return assessed.filter(F.col("status") == "ok").select(*clean_projection(params), *extra)
 
 
 STATE_COLUMNS = ["session_id", "modified_at", "status", *[c for c in CLEAN_COLUMNS if c != "session_id"]]
@@ -177,13 +180,13 @@ def finish_quarantine(assessed: DataFrame) -> DataFrame:
     )
 
 
-def assessed_sessions(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
-    return assess(latest_versions(session_versions(raw)), params)
+def assessed_sessions(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING, extra: Sequence[str] = ()) -> DataFrame:
+    return assess(latest_versions(session_versions(raw, extra)), params)
 
 
-def clean_sessions(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
-    """One clean, typed row per valid session of a raw export."""
-    return finish_clean(assessed_sessions(raw, params), params)
+def clean_sessions(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING, extra: Sequence[str] = ()) -> DataFrame:
+    """One clean, typed row per valid session of a raw export, with ``extra`` columns of its newest version."""
+    return finish_clean(assessed_sessions(raw, params, extra), params, extra)
 
 
 def quarantined_sessions(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
@@ -275,6 +278,7 @@ SQL_WHITESPACE = r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}
 CLEAN_SESSIONS_SQL = f"""
 WITH versions AS (
   SELECT session_id, modified_at, station_id, site, user_id, connection_time, disconnect_time, kwh_delivered,
+         site_id, cluster_id, timezone, user_inputs,
          {_parse_sql('connection_time')} AS connect_ts,
          {_parse_sql('disconnect_time')} AS disconnect_ts,
          {_parse_sql('done_charging_time')} AS done_ts
@@ -302,7 +306,7 @@ clean_sessions AS (
          CASE WHEN session_hours > 0 THEN least(greatest(charging_hours / session_hours, 0.0), 1.0) ELSE 0.0 END AS utilization,
          kwh * 15.0 AS revenue,
          hour(connect_ts) AS hour, isodow(connect_ts) - 1 AS day_of_week, CAST(connect_ts AS DATE) AS date,
-         week(connect_ts) AS week, month(connect_ts) AS month
+         week(connect_ts) AS week, month(connect_ts) AS month, site_id, cluster_id, timezone, user_inputs, modified_at
   FROM assessed WHERE status = 'ok'
 )
 """

@@ -12,12 +12,14 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilowatt.config import FULL_FORECAST, ForecastPreset
 from kilowatt.operators import features as FT
 from kilowatt.operators import forecast as FC
 from kilowatt.operators.panel_reports import top_zones
-from kilowatt.plans.panel_jobs import panel
+from kilowatt.operators.pricing import forecast_tariff_schedule as forecast_schedule
+from kilowatt.plans.panel_jobs import panel, panel_time_axis
 from kilowatt.plans.session_jobs import clean
 from kilowatt.plans.storage import job_dir, run_dir
 from kilowatt.sources.sinks import write_table
@@ -66,7 +68,9 @@ class ForecastRun:
         """Held-out metrics of the four models, written once so that all four are scored only once."""
         path = os.path.join(self.root, "metrics")
         write_table(FC.regression_metrics(FC.predictions(self.models, *self.features)), path)
-        return self.spark.read.parquet(path)
+        found = self.spark.read.parquet(path)
+        FC.save_best(FC.best_model(found), self.model_dir)
+        return found
 
     def best_predictions(self) -> DataFrame:
         """Held-out predictions of the best model of each task."""
@@ -99,15 +103,34 @@ def top_features(spark: SparkSession, data_dir: str, preset: ForecastPreset = FU
 
 
 def predict_demand(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
-    """Held-out predictions of each task's best forecaster, trained first where no saved one fits the data.
+    """Held-out predictions of each task's best saved forecaster; fails with ``ModelNotTrained`` if there is none."""
+    run = ForecastRun(spark, data_dir, preset)
+    best = FC.load_best(run.model_dir, spark)
+    return FC.predictions(dict(best.values()), *run.features, only={task: model for task, (model, _) in best.items()})
+
+
+def next_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's occupancy rate at the first step after the panel, by the saved zone forecaster; fails without one."""
+    name, model = FC.load_best(ForecastRun(spark, data_dir).model_dir, spark)["zone"]
+    features = FT.next_step_features(panel(spark, data_dir), panel_time_axis(spark, data_dir))
+    return model.transform(features).select(*features.columns, F.lit(name).alias("model"), F.col("prediction").cast("double").alias("prediction"))
 
-    To score new rows with a saved model, and fail without one, use ``forecast.score``.
+
+def forecast_tariff_schedule(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
+    """The tariff of the held-out sessions, priced from the saved forecaster's predictions; writes the schedule.
+
+    Fails without a saved forecaster.
     """
-    return ForecastRun(spark, data_dir, preset).best_predictions()
+    run = ForecastRun(spark, data_dir, preset)
+    _, model = FC.load_best(run.model_dir, spark)["session"]
+    held_out = run.features[0].filter(~F.col("is_train")).join(clean(spark, data_dir).select("session_id", "kwh"), "session_id")
+    path = os.path.join(run.root, "forecast_tariff_schedule")
+    write_table(forecast_schedule(model.transform(held_out)), path)
+    return spark.read.parquet(path)
 
 
 def residual_profile(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
-    return FC.residual_profile(predict_demand(spark, data_dir, preset))
+    return FC.residual_profile(ForecastRun(spark, data_dir, preset).best_predictions())
 
 
 def zone_forecast_trace(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:

@@ -9,6 +9,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatt.config import FULL_FORECAST, ForecastPreset
 from kilowatt.operators import monitoring as M
 from kilowatt.operators import panel_reports as PR
 from kilowatt.operators import pricing as P
@@ -19,7 +20,7 @@ from kilowatt.plans import forecast_jobs as FJ
 from kilowatt.plans import panel_jobs as PJ
 from kilowatt.plans.session_jobs import ingest_sessions
 from kilowatt.plans.storage import job_dir, new_run_dir
-from kilowatt.sources.sinks import write_json_record, write_table
+from kilowatt.sources.sinks import count_tables, write_json_file, write_table
 from kilowatt.sources.tables import (
     read_links,
     read_policies,
@@ -32,6 +33,7 @@ from kilowatt.sources.tables import (
 )
 from kilowatt.streaming import panel as SP
 from kilowatt.streaming import sessions as SS
+from kilowatt.streaming.files import stream_folder
 
 DEFAULT_CUTOFF = "2025-08-01 00:00:00"
 
@@ -46,63 +48,56 @@ def session_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUT
     """Load the versions before ``cutoff``, then merge the later ones as a batch."""
     raw = read_sessions(spark, data_dir)
     first, batch = split_export(raw, cutoff)
-    store = SS.session_store(spark, os.path.join(new_run_dir(spark, "session_upsert"), "table"))
-    SS.upsert(store, first)
-    SS.upsert(store, batch)
-    return SS.clean_table(store)
+    table = os.path.join(new_run_dir(spark, "session_upsert"), "table")
+    SS.upsert(table, first)
+    SS.upsert(table, batch)
+    return SS.clean_table(spark, table)
 
 
 def session_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw export into the clean sessions table; return the table once caught up.
 
-    A later call for the same folder goes on where the last one stopped.
+    A later call for the same folder goes on where the last one stopped, or starts anew
+    if files that were read before have been replaced.
     """
-    root = job_dir(spark, "session_stream_ingest", data_dir)
-    store = SS.stream_sessions(spark, table_pattern(data_dir, "charge_sessions"), root)
-    return SS.clean_table(store)
+    source = table_pattern(data_dir, "charge_sessions")
+    root = stream_folder(spark, source, job_dir(spark, "session_stream_ingest", data_dir))
+    return SS.clean_table(spark, SS.stream_sessions(spark, source, root))
 
 
 def panel_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream readings into the readings store; return the panel built from it."""
-    root = job_dir(spark, "panel_stream_ingest", data_dir)
-    store = SP.stream_readings(spark, table_pattern(data_dir, "zone_readings"), root)
-    return SP.panel_from_store(store, read_time_steps(spark, data_dir), read_zones(spark, data_dir))
+    """Stream readings into a table as ``session_stream_ingest`` does; return the panel built from it."""
+    source = table_pattern(data_dir, "zone_readings")
+    root = stream_folder(spark, source, job_dir(spark, "panel_stream_ingest", data_dir))
+    return SP.panel_from_readings(spark, SP.stream_readings(spark, source, root), read_time_steps(spark, data_dir), read_zones(spark, data_dir))
 
 
-def manifest_record(spark: SparkSession, data_dir: str, started: dt.datetime, seconds: float) -> dict:
+MANIFEST_SCHEMA = "raw_sessions bigint, clean_sessions bigint, zones bigint, timestamps bigint, outputs bigint, run_started timestamp, run_seconds double"
+
+
+def run_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None, started: dt.datetime | None = None) -> DataFrame:
+    """Describe a run that began at ``started`` (default: now) in one JSON file, ``manifest.json``, beside its output tables.
+
+    The record counts raw and clean sessions, zones, time steps and the tables that stand
+    in ``out_dir`` by then.
+    """
+    started = started or dt.datetime.now(dt.timezone.utc)
+    out = out_dir or job_dir(spark, "run_manifest", data_dir)
     raw = read_sessions(spark, data_dir)
-    counts = {
+    record = {
         "raw_sessions": raw.count(),
         "clean_sessions": S.clean_sessions(raw).count(),
         "zones": read_readings(spark, data_dir).select("zone_id").distinct().count(),
         "timestamps": read_time_steps(spark, data_dir).count(),
+        "outputs": count_tables(spark, out),
+        "run_started": started,
+        "run_seconds": max(0.0, (dt.datetime.now(dt.timezone.utc) - started).total_seconds()),
     }
-    return {**counts, "run_started": started, "run_seconds": seconds}
-
-
-MANIFEST_SCHEMA = "raw_sessions bigint, clean_sessions bigint, zones bigint, timestamps bigint, run_started timestamp, run_seconds double"
-
-
-def run_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count raw and clean sessions, zones and time steps; write the manifest as JSON."""
-    started = dt.datetime.now(dt.timezone.utc)
-    t0 = time.monotonic()
-    record = manifest_record(spark, data_dir, started, 0.0)
-    record["run_seconds"] = time.monotonic() - t0
-    out = out_dir or job_dir(spark, "run_manifest", data_dir)
-    write_json_record(spark, {**record, "run_started": started.isoformat()}, os.path.join(out, "manifest.json"))
-    row = (
-        int(record["raw_sessions"]),
-        int(record["clean_sessions"]),
-        int(record["zones"]),
-        int(record["timestamps"]),
-        started,
-        float(record["run_seconds"]),
-    )
-    return spark.createDataFrame([row], MANIFEST_SCHEMA)
+    write_json_file(spark, {**record, "run_started": started.isoformat()}, os.path.join(out, "manifest.json"))
+    return spark.createDataFrame([tuple(record.values())], MANIFEST_SCHEMA)
 
 
-def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def analytics_run(spark: SparkSession, data_dir: str, preset: ForecastPreset = FULL_FORECAST) -> DataFrame:
     """Clean both sources, describe them, train forecasters, price, score policies; write everything.
 
     Returns one row per written table with its path and row count.
@@ -165,14 +160,14 @@ def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(M.policy_kpis(M.policy_pricing(clean, policies)), kpi_path)
     kpis = spark.read.parquet(kpi_path)
     tables.update({"monitoring_summary": M.monitoring_summary(kpis), "kpi_trend": M.kpi_trend(kpis)})
-    tables["demand_forecast_metrics"] = FJ.demand_forecast_training(spark, data_dir)
+    tables["demand_forecast_metrics"] = FJ.demand_forecast_training(spark, data_dir, preset)
 
     written = [("clean_sessions", paths["clean_sessions"]), ("session_quarantine", paths["session_quarantine"]), ("panel", panel_path), ("tariff_schedule", schedule_path), ("policy_kpis", kpi_path)]
     for name, df in tables.items():
         path = os.path.join(out, name)
         write_table(df, path)
         written.append((name, path))
-    run_manifest(spark, data_dir, out_dir=out)
+    run_manifest(spark, data_dir, out, started)
     seconds = time.monotonic() - t0
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     listing = spark.createDataFrame(rows, "output string, path string, rows bigint")

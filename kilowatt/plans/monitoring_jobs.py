@@ -40,6 +40,10 @@ def site_policy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.policy_kpis(M.policy_pricing(clean(spark, data_dir), read_policies(spark, data_dir), by), by)
 
 
+def site_policy_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.site_policy_review(clean(spark, data_dir), read_policies(spark, data_dir))
+
+
 def recommend_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.recommend_bonuses(kpis(spark, data_dir), read_policies(spark, data_dir))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kilowatt.operators import panel as PN
 from kilowatt.operators import panel_reports as PR
 from kilowatt.operators import session_reports as R
+from kilowatt.operators import zone_neighbours as ZN
 from kilowatt.operators import zones as Z
 from kilowatt.plans.session_jobs import clean
 from kilowatt.plans.storage import run_dir
@@ -126,3 +127,7 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.rate_density(panel(spark, data_dir))
+
+
+def zone_relief(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ZN.zone_relief(panel(spark, data_dir), read_links(spark, data_dir), read_zones(spark, data_dir))

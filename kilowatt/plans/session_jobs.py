@@ -8,6 +8,7 @@ returns a DataFrame.  ``session_ingest`` also writes the clean sessions
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,9 @@ from kilowatt.sources.sinks import write_table
 from kilowatt.sources.tables import read_sessions
 
 
-def clean(spark: SparkSession, data_dir: str, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
-    """The clean sessions of ``data_dir``, computed lazily."""
-    return S.clean_sessions(read_sessions(spark, data_dir), params)
+def clean(spark: SparkSession, data_dir: str, params: CleaningParams = DEFAULT_CLEANING, extra: Sequence[str] = ()) -> DataFrame:
+    """The clean sessions of ``data_dir``, computed lazily, with ``extra`` columns of the raw export."""
+    return S.clean_sessions(read_sessions(spark, data_dir), params, extra)
 
 
 def ingest_sessions(spark: SparkSession, data_dir: str, out_dir: str, params: CleaningParams = DEFAULT_CLEANING) -> dict[str, str]:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatt.operators import session_reports as R
+from kilowatt.operators import site_reports as SR
+from kilowatt.operators import stations as ST
 from kilowatt.plans.session_jobs import clean
+from kilowatt.plans.storage import run_dir
+from kilowatt.sources.sinks import write_ordered
 
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +76,18 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.session_summary(clean(spark, data_dir))
+
+
+def station_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.station_load(clean(spark, data_dir, extra=ST.STATION_NUMBERS))
+
+
+def site_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily report ordered by site and date, and return it."""
+    path = os.path.join(run_dir(spark, "site_daily_report", data_dir), "site_daily_report")
+    write_ordered(SR.site_daily_report(clean(spark, data_dir, extra=["timezone"])), path, ["site_label", "local_date"])
+    return spark.read.parquet(path)
+
+
+def driver_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.driver_requests(clean(spark, data_dir, extra=["user_inputs"]))

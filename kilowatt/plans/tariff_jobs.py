@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatt.config import DEFAULT_TARIFF, TariffParams
 from kilowatt.operators import pricing as P
+from kilowatt.operators.backtest import tariff_backtest as backtest
 from kilowatt.plans.session_jobs import clean
 from kilowatt.plans.storage import run_dir
 from kilowatt.sources.sinks import write_table
@@ -65,3 +66,7 @@ def multiplier_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offpeak_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.offpeak_uplift(schedule(spark, data_dir))
+
+
+def tariff_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest(clean(spark, data_dir))

@@ -26,14 +26,35 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     return path
 
 
+def write_ordered(df: DataFrame, path: str, keys: Sequence[str]) -> str:
+    """Overwrite ``path`` with a report in the order of ``keys``, across its files and within each."""
+    return write_table(df.orderBy(*keys), path)
+
+
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     if fmt == "csv":
         return spark.read.option("header", True).option("inferSchema", True).csv(path)
     return spark.read.format(fmt).load(path)
 
 
-def write_json_record(spark: SparkSession, record: dict, path: str) -> str:
-    """Write one JSON object as a one-line JSON table at ``path`` (a folder)."""
-    line = json.dumps(record, default=str, sort_keys=True)
-    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-    return os.path.join(path)
+def _file_system(spark: SparkSession, path: str):
+    """The path and the file system it lies in, as Spark's own writers reach them."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def write_json_file(spark: SparkSession, record: dict, path: str) -> str:
+    """Write one JSON object as a single file, in place of an older one."""
+    target, files = _file_system(spark, path)
+    out = files.create(target, True)
+    try:
+        out.write(bytearray(json.dumps(record, default=str, sort_keys=True).encode() + b"\n"))
+    finally:
+        out.close()
+    return path
+
+
+def count_tables(spark: SparkSession, folder: str) -> int:
+    """Tables written into ``folder``, each a folder of its own; 0 if there is no such folder."""
+    target, files = _file_system(spark, folder)
+    return sum(x.isDirectory() for x in files.listStatus(target)) if files.exists(target) else 0

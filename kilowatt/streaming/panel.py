@@ -1,41 +1,24 @@
 """Keeping the zone panel current as readings arrive.
 
-Arriving readings are merged into a store keyed by (zone, step), which gives one
-reading for each pair (re-sent readings are copies).  The
-panel - dense grid, gap fill and occupancy rate - is rebuilt from the
-stored readings, so the final panel equals the batch panel whatever the
-arrival order or batching.
+Arriving readings are appended to a Parquet table.  The panel - one reading for each
+zone and step, dense grid, gap fill and occupancy rate - is built from that table, so
+the final panel equals the batch panel whatever the arrival order or batching.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatt.operators import panel as PN
 from kilowatt.sources.tables import ZONE_READINGS
-from kilowatt.streaming.store import FILES_PER_BATCH, VersionedTable
+from kilowatt.streaming.files import FILES_PER_BATCH, record
 
 
-def readings_store(spark: SparkSession, root: str, compact_after: int = 16) -> VersionedTable:
-    return VersionedTable(spark, root, ZONE_READINGS, PN.distinct_readings, compact_after)
+def stream_readings(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> str:
+    """Stream readings from ``source`` (a folder or a pattern) until caught up; return the path of the readings table."""
+    reader = spark.readStream.schema(ZONE_READINGS).option("maxFilesPerTrigger", max_files_per_trigger)
+    return record(reader.parquet(source), root)
 
 
-def stream_readings(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> VersionedTable:
-    """Stream readings from ``source`` (a folder or a pattern) into the store under ``root``."""
-    store = readings_store(spark, os.path.join(root, "readings"))
-    reader = spark.readStream.schema(ZONE_READINGS).option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
-        reader.parquet(source)
-        .writeStream.foreachBatch(lambda df, batch_id: store.merge(df, version=batch_id))
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return store
-
-
-def panel_from_store(store: VersionedTable, time_steps: DataFrame, zones: DataFrame) -> DataFrame:
-    return PN.build_panel(store.read(), time_steps, zones).select(*PN.PANEL_COLUMNS)
+def panel_from_readings(spark: SparkSession, table: str, time_steps: DataFrame, zones: DataFrame) -> DataFrame:
+    return PN.build_panel(spark.read.parquet(table), time_steps, zones).select(*PN.PANEL_COLUMNS)

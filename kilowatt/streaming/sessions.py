@@ -1,64 +1,40 @@
 """Keeping the clean sessions table current as raw versions arrive.
 
-Batch upserts and Structured Streaming share one merge: the stored table
-gives the newest known version of every session (rejected versions stay as
-tombstones): per ``session_id``, the row with the latest ``modified_at``
-over all batches.  The clean sessions are the stored rows
-whose status is ``ok``.  Because the merge keeps the maximum stamp per key,
-it is idempotent and independent of arrival order, so any split of the
-export into batches ends at the table a single batch cleaning gives.
+Batch loads and Structured Streaming both append assessed versions to a Parquet
+table; rejected ones stay in it, so that they can replace older ones.  Reading takes
+the version with the latest ``modified_at`` of each ``session_id`` and keeps those
+whose status is ``ok``.  As that is the maximum stamp per key, repeated batches and
+any order of arrival lead to the table that cleaning the whole export at once gives.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from kilowatt.config import DEFAULT_CLEANING, CleaningParams
 from kilowatt.operators import sessions as S
 from kilowatt.sources.tables import CHARGE_SESSIONS
-from kilowatt.streaming.store import FILES_PER_BATCH, VersionedTable
-
-
-def state_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], CHARGE_SESSIONS)
-    return S.version_states(S.assess(S.session_versions(empty))).schema
-
-
-def batch_states(raw_batch: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
-    """Newest assessed version of each session in a batch of raw versions."""
-    return S.version_states(S.assessed_sessions(raw_batch, params), params)
+from kilowatt.streaming.files import FILES_PER_BATCH, record
 
 
-def session_store(spark: SparkSession, root: str, compact_after: int = 16) -> VersionedTable:
-    return VersionedTable(spark, root, state_schema(spark), S.newest_state, compact_after)
+def states(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
+    """Every raw version, assessed by itself."""
+    return S.version_states(S.assess(S.session_versions(raw), params), params)
 
 
-def upsert(store: VersionedTable, raw_batch: DataFrame, batch_id: int | None = None) -> int:
-    """Merge a batch of raw versions into the store; returns the committed version."""
-    return store.merge(batch_states(raw_batch), version=batch_id)
+def upsert(table: str, raw_batch: DataFrame) -> None:
+    """Merge a batch of raw versions into the table, of which it writes only the batch's newest version of each session."""
+    S.newest_state(states(raw_batch)).write.mode("append").parquet(table)
 
 
-def clean_table(store: VersionedTable) -> DataFrame:
-    return S.clean_from_states(store.read())
+def clean_table(spark: SparkSession, table: str) -> DataFrame:
+    return S.clean_from_states(S.newest_state(spark.read.parquet(table)))
 
 
-def stream_sessions(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> VersionedTable:
-    """Stream raw session versions from ``source`` (a folder or a pattern) into the store under ``root`` until caught up.
+def stream_sessions(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> str:
+    """Stream raw session versions from ``source`` (a folder or a pattern) until caught up; return the table's path.
 
-    Progress is checkpointed under ``root``; a restart resumes from the last
-    committed micro-batch and replays an unfinished one under the same id.
+    A later call with the same ``root`` goes on where this one stopped.
     """
-    store = session_store(spark, os.path.join(root, "table"))
     reader = spark.readStream.schema(CHARGE_SESSIONS).option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: upsert(store, df, batch_id))
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return store
+    return record(states(reader.parquet(source)), root)

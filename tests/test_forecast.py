@@ -11,6 +11,7 @@ from conftest import data_dir
 from kilowatt.config import QUICK_FORECAST, BoostingParams, ForestParams
 from kilowatt.operators import features as FT
 from kilowatt.operators import forecast as FC
+from kilowatt.operators.pricing import forecast_tariff_schedule
 from kilowatt.plans import forecast_jobs
 from kilowatt.plans.panel_jobs import panel
 from kilowatt.plans.session_jobs import clean
@@ -87,6 +88,10 @@ def test_forecast_jobs(spark):
         zone_forest=ForestParams(3, 4, 5),
         zone_boosting=BoostingParams(2, 3, 0.1, 0.8),
     )
+    untrained = [lambda: forecast_jobs.predict_demand(spark, d, small), lambda: forecast_jobs.next_step_forecast(spark, d), lambda: forecast_jobs.forecast_tariff_schedule(spark, d, small)]
+    for job in untrained:
+        with pytest.raises(FC.ModelNotTrained):
+            job()
     metrics = forecast_jobs.demand_forecast_training(spark, d, small)
     best = {r["task"]: r["model"] for r in FC.best_model(metrics).collect()}
     predicted = forecast_jobs.predict_demand(spark, d, small)
@@ -97,3 +102,21 @@ def test_forecast_jobs(spark):
     trace = [(r["step"], r["zone_id"]) for r in forecast_jobs.zone_forecast_trace(spark, d, small).collect()]
     assert trace and trace == sorted(trace)
     assert metrics.count() == 4  # later runs leave earlier results readable
+
+    coming = forecast_jobs.next_step_forecast(spark, d)
+    assert coming.count() == panel(spark, d).select("zone_id").distinct().count()
+    assert coming.filter("prediction is null or step <> 720").count() == 0
+    assert {r["model"] for r in coming.select("model").distinct().collect()} == {best["zone"]}
+    held_out = FT.session_features(clean(spark, d)).filter("not is_train").count()
+    priced = forecast_jobs.forecast_tariff_schedule(spark, d, small)
+    assert priced.agg(F.sum("session_count")).first()[0] == held_out
+
+
+def test_observed_use_does_not_enter_the_forecast_price(spark):
+    rows = [(8, 0, 0.9, use, 10.0) for use in (0.1, 0.2)] + [(9, 1, 0.1, 0.95, 5.0)]
+    schema = "hour int, day_of_week int, prediction double, label double, kwh double"
+    priced = forecast_tariff_schedule(spark.createDataFrame(rows, schema))
+    other = forecast_tariff_schedule(spark.createDataFrame([(*r[:3], 0.5, r[4]) for r in rows], schema))
+    columns = ["hour", "session_count", "tariff_multiplier", "revenue_new"]
+    assert sorted(map(tuple, priced.select(columns).collect())) == sorted(map(tuple, other.select(columns).collect()))
+    assert {r["hour"]: r["tariff_multiplier"] for r in priced.collect()} == {8: pytest.approx(1.55), 9: pytest.approx(0.85 - 0.25 * 2 / 3)}

@@ -14,6 +14,10 @@ from kilowatt.operators import panel as PN
 from kilowatt.operators import panel_reports as PR
 from kilowatt.operators import zones as Z
 from kilowatt.operators import session_reports as R
+from kilowatt.operators import backtest as BT
+from kilowatt.operators import site_reports as SR
+from kilowatt.operators import stations as ST
+from kilowatt.operators import zone_neighbours as ZN
 from kilowatt.plans import forecast_jobs as FJ
 from kilowatt.plans import monitoring_jobs as MJ
 from kilowatt.plans import panel_jobs as PJ
@@ -88,6 +92,13 @@ CASES = {
     "previous_session_energy": (FJ.previous_session_energy, FT.PREVIOUS_SESSION_ENERGY_SQL),
     "session_features": (FJ.session_features, FT.SESSION_FEATURES_SQL),
     "zone_features": (FJ.zone_features, FT.ZONE_FEATURES_SQL),
+    "next_step_features": (lambda s, d: FT.next_step_features(PJ.panel(s, d), PJ.panel_time_axis(s, d)), FT.NEXT_STEP_FEATURES_SQL),
+    "station_load": (RJ.station_load, ST.STATION_LOAD_SQL),
+    "site_daily_report": (RJ.site_daily_report, SR.SITE_DAILY_REPORT_SQL),
+    "driver_requests": (RJ.driver_requests, SR.DRIVER_REQUESTS_SQL),
+    "tariff_backtest": (tariff_jobs.tariff_backtest, BT.TARIFF_BACKTEST_SQL),
+    "site_policy_review": (MJ.site_policy_review, M.SITE_POLICY_REVIEW_SQL),
+    "zone_relief": (PJ.zone_relief, ZN.ZONE_RELIEF_SQL),
 }
 
 

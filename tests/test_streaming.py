@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from kilowatt.operators import panel as PN
 from kilowatt.operators import sessions as S
+from kilowatt.plans import ingest_jobs, panel_jobs, session_jobs
+from kilowatt.plans.storage import job_dir
 from kilowatt.sources.tables import read_readings, read_sessions, read_time_steps, read_zones
 from kilowatt.streaming import panel as SP
 from kilowatt.streaming import sessions as SS
@@ -35,25 +37,14 @@ def test_upsert_any_cutoff_and_replay(spark, tmp_dir):
     raw = read_sessions(spark, data_dir("odd"))
     expected = S.clean_sessions(raw)
     for cutoff in ["2025-05-01 00:00:00", "2025-09-15 00:00:00"]:
-        store = SS.session_store(spark, os.path.join(tmp_dir, cutoff[:10]))
+        table = os.path.join(tmp_dir, cutoff[:10])
         edge = F.to_timestamp_ntz(F.lit(cutoff))
-        SS.upsert(store, raw.filter(F.col("modified_at") < edge))
+        SS.upsert(table, raw.filter(F.col("modified_at") < edge))
         batch = raw.filter(F.col("modified_at") >= edge)
-        SS.upsert(store, batch)
-        assert same_rows(SS.clean_table(store), expected)
-        SS.upsert(store, batch)
-        assert same_rows(SS.clean_table(store), expected)
-
-
-def test_replayed_batch_rewrites_the_same_version(spark, tmp_dir):
-    raw = read_sessions(spark, data_dir("sf0.001"))
-    store = SS.session_store(spark, os.path.join(tmp_dir, "t"))
-    SS.upsert(store, raw.limit(0), batch_id=0)
-    SS.upsert(store, raw, batch_id=1)
-    first = sorted(map(tuple, SS.clean_table(store).collect()))
-    SS.upsert(store, raw, batch_id=1)
-    assert store.committed() == 2
-    assert sorted(map(tuple, SS.clean_table(store).collect())) == first
+        SS.upsert(table, batch)
+        assert same_rows(SS.clean_table(spark, table), expected)
+        SS.upsert(table, batch)
+        assert same_rows(SS.clean_table(spark, table), expected)
 
 
 def test_session_stream_restart(spark, tmp_dir):
@@ -67,8 +58,8 @@ def test_session_stream_restart(spark, tmp_dir):
     SS.stream_sessions(spark, source + "/*", root, max_files_per_trigger=1)
     for p in pieces[2:]:
         os.rename(p, os.path.join(source, os.path.basename(p)))
-    store = SS.stream_sessions(spark, source + "/*", root, max_files_per_trigger=1)
-    assert same_rows(SS.clean_table(store), S.clean_sessions(raw))
+    table = SS.stream_sessions(spark, source + "/*", root, max_files_per_trigger=1)
+    assert same_rows(SS.clean_table(spark, table), S.clean_sessions(raw))
 
 
 def test_panel_stream_matches_batch_panel(spark, tmp_dir):
@@ -76,43 +67,40 @@ def test_panel_stream_matches_batch_panel(spark, tmp_dir):
     readings = read_readings(spark, d)
     source = os.path.join(tmp_dir, "readings")
     readings.repartition(3, "step").write.parquet(source)
-    store = SP.stream_readings(spark, source, os.path.join(tmp_dir, "stream"), max_files_per_trigger=1)
-    got = SP.panel_from_store(store, read_time_steps(spark, d), read_zones(spark, d))
+    table = SP.stream_readings(spark, source, os.path.join(tmp_dir, "stream"), max_files_per_trigger=1)
+    got = SP.panel_from_readings(spark, table, read_time_steps(spark, d), read_zones(spark, d))
     want = PN.build_panel(readings, read_time_steps(spark, d), read_zones(spark, d)).select(*PN.PANEL_COLUMNS)
     assert same_rows(got, want)
 
 
 def test_small_batch_writes_only_its_own_rows(spark, tmp_dir):
     raw = read_sessions(spark, data_dir("sf0.001"))
-    store = SS.session_store(spark, os.path.join(tmp_dir, "b"))
-    SS.upsert(store, raw)
-    one = raw.filter(F.col("session_id") == raw.select(F.min("session_id")).first()[0])
-    v = SS.upsert(store, one)
-    assert spark.read.parquet(os.path.join(store.state_dir, f"version={v}")).count() == 1
-    assert same_rows(SS.clean_table(store), S.clean_sessions(raw))
-
-
-def test_compaction_keeps_the_table_and_its_earlier_versions(spark, tmp_dir):
-    raw = read_sessions(spark, data_dir("odd"))
-    pieces = [raw.filter(F.pmod(F.xxhash64("session_id", "modified_at"), F.lit(5)) == i) for i in range(5)]
-    store = SS.session_store(spark, os.path.join(tmp_dir, "c"), compact_after=2)
-    for piece in pieces[:2]:
-        SS.upsert(store, piece)
-    before = store.read(1)
-    for piece in pieces[2:]:
-        SS.upsert(store, piece)
-    log = {r["version"]: r["whole"] for r in spark.read.parquet(store.commit_dir).collect()}
-    assert log == {0: False, 1: False, 2: True, 3: False, 4: True}
-    assert same_rows(SS.clean_table(store), S.clean_sessions(raw))
-    assert same_rows(S.clean_from_states(before), S.clean_sessions(pieces[0].unionByName(pieces[1])))
-
-
-def test_unreadable_log_stops_the_merge(spark, tmp_dir):
-    raw = read_sessions(spark, data_dir("sf0.001")).limit(10)
-    store = SS.session_store(spark, os.path.join(tmp_dir, "u"))
-    os.makedirs(store.commit_dir)
-    # a log that was damaged, made up for this test
-    with open(os.path.join(store.commit_dir, "part-0.parquet"), "wb") as damaged:
-        damaged.write(b"not a Parquet file")
-    with pytest.raises(Exception, match="(?i)parquet"):
-        SS.upsert(store, raw)
+    table = os.path.join(tmp_dir, "b")
+    SS.upsert(table, raw)
+    before = spark.read.parquet(table).count()
+    SS.upsert(table, raw.filter(F.col("session_id") == raw.select(F.min("session_id")).first()[0]))
+    assert spark.read.parquet(table).count() == before + 1
+    assert same_rows(SS.clean_table(spark, table), S.clean_sessions(raw))
+
+
+@pytest.mark.parametrize(("job", "batch", "name"), [(ingest_jobs.session_stream_ingest, session_jobs.clean, "charge_sessions"), (ingest_jobs.panel_stream_ingest, panel_jobs.panel, "zone_readings")])
+def test_replaced_input_gives_new_rows_and_added_files_go_on(spark, tmp_dir, job, batch, name):
+    for table in ("charge_sessions", "zone_readings", "time_steps", "grid_zones"):
+        os.symlink(os.path.join(data_dir("sf0.001"), f"{table}.parquet"), os.path.join(tmp_dir, f"{table}.parquet"))
+    path = os.path.join(tmp_dir, f"{name}.parquet")
+    rows = spark.read.parquet(path).checkpoint()
+    os.unlink(path)
+    first, second, third = rows.randomSplit([1.0, 1.0, 1.0], 7)
+    first.write.parquet(path)
+    assert same_rows(job(spark, tmp_dir), batch(spark, tmp_dir))
+    second.write.mode("append").parquet(path)
+    assert same_rows(job(spark, tmp_dir), batch(spark, tmp_dir))
+    folders = [x for x in os.listdir(job_dir(spark, job.__name__, tmp_dir)) if x.isdigit()]
+    assert folders == ["000000"]
+    # another file under a name that was read before
+    part = next(x for x in os.listdir(path) if x.startswith("part-"))
+    third.coalesce(1).write.parquet(os.path.join(tmp_dir, "new"))
+    new = next(x for x in os.listdir(os.path.join(tmp_dir, "new")) if x.startswith("part-"))
+    os.replace(os.path.join(tmp_dir, "new", new), os.path.join(path, part))
+    os.unlink(os.path.join(path, f".{part}.crc"))
+    assert same_rows(job(spark, tmp_dir), batch(spark, tmp_dir))
