@@ -17,8 +17,10 @@ The work stays in proportion to the texts:
   and two sets are a pair only where they meet early enough for their own shingles.
   Passages that thousands of texts share bring none together.
 * Within a signature, each class is first compared with one leader, the class with
-  the fewest shingles of its own.  Other pairs are compared only between classes
-  that these links have not already brought together.
+  the fewest shingles of its own.  Classes that this leaves apart are then compared with
+  others of the signature in rounds, the nearest in order first and ever more in each
+  round.  Links join components between rounds, so a class stops comparing itself with
+  a component once it belongs to it, which in a large group is soon.
 
 Every candidate is checked on the full shingle sets.
 """
@@ -41,6 +43,8 @@ from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 SIMILAR = 75
 #: The first look for partners takes so many tenths of all shingles; at least 100 - SIMILAR hundredths are needed to rule a set out.
 FIRST_LOOK = 3
+#: Each round of comparisons reaches so many times as far as the last.
+WIDER = 8
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -182,6 +186,19 @@ def candidate_groups(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
     return placed.drop("_sets", "parts", "differ").checkpoint()
 
 
+def _open_members(members: DataFrame, joined: DataFrame, near: int) -> tuple[DataFrame, DataFrame]:
+    """Of the groups with several components, members outside of the first one's component, and all members.
+
+    Groups whose members are all nearer to each other than ``near`` places are done.
+    """
+    labelled = join_small(members.where(F.col("members") > near), joined, F.col("set_key") == F.col("node")).withColumn("component", F.coalesce("component", "set_key")).drop("node")
+    whole = Window.partitionBy("signature")
+    spread = labelled.withColumns({"_first": F.min_by("component", "at").over(whole), "_least": F.min("component").over(whole), "_most": F.max("component").over(whole)})
+    asked = spread.where("_least < _most").drop("_least", "_most").checkpoint()
+    # new names for the columns, as members meet the table that they come from
+    return asked.where("component <> _first").select(*(F.col(x).alias(x) for x in asked.columns)), asked
+
+
 def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """(set_key, component) of the sets that are linked with others, from (set_key, n_shingles, own, shared)."""
     groups = candidate_groups(sets, similar)
@@ -190,17 +207,23 @@ def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
     led = led.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct().checkpoint()
     links = _links(led, sets, similar).checkpoint()
 
-    joined = connected(links)
-    labelled = join_small(groups, joined, F.col("set_key") == F.col("node")).withColumn("component", F.coalesce("component", "set_key")).drop("node")
-    whole = Window.partitionBy("signature")
-    open_groups = labelled.withColumns({"_least": F.min("component").over(whole), "_most": F.max("component").over(whole)}).where("_least < _most").drop("_least", "_most")
-    rest = open_groups.alias("a").join(open_groups.alias("b"), "signature").where("a.component < b.component").where(_may_link(similar))
-    rest = rest.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct()
-    tested = led.unionByName(led.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = _links(rest.join(tested, ["a", "b"], "left_anti"), sets, similar).checkpoint()
-    if more.isEmpty():
-        return joined.withColumnRenamed("node", "set_key")
-    return connected(links.unionByName(more)).withColumnRenamed("node", "set_key")
+    joined, tested = connected(links), led
+    members = groups.withColumns({"at": F.row_number().over(Window.partitionBy("signature").orderBy("own", "set_key", "next_band")), "members": F.count("*").over(Window.partitionBy("signature"))}).checkpoint()
+    near = 1
+    while True:
+        asking, asked = _open_members(members, joined, near)
+        if asking.isEmpty():
+            return joined.withColumnRenamed("node", "set_key")
+        distance = F.sequence(F.lit(near), F.least(F.lit(near * WIDER), F.col("members")) - 1)
+        places = F.explode(F.filter(F.concat(F.transform(distance, lambda x: F.col("at") - x), F.transform(distance, lambda x: F.col("at") + x)), lambda x: (x > 0) & (x <= F.col("members"))))
+        met = asking.withColumn("to", places).alias("a").join(asked.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.to") == F.col("b.at")) & (F.col("a.component") != F.col("b.component")) & _may_link(similar))
+        pairs = met.select(F.least("a.set_key", "b.set_key").alias("a"), F.greatest("a.set_key", "b.set_key").alias("b")).distinct()
+        known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        pairs = pairs.join(known, ["a", "b"], "left_anti").checkpoint()
+        more = _links(pairs, sets, similar).checkpoint()
+        if not more.isEmpty():
+            joined = connected(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+        tested, near = tested.unionByName(pairs), near * WIDER
 
 
 def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:

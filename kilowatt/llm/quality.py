@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kilowatt.llm.tables import in_small_batches, read_table
 from kilowatt.llm.token_counts import SPACE, UNITS
 from kilowatt.llm.words import CASE_CODES, SPACES, slices, text_bytes, window_hashes, word_hashes
-from kilowatt.plans.storage import ensure_checkpoint_dir, join_small, new_run_dir
+from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 3
@@ -163,15 +163,19 @@ def default_model() -> str:
 def keep_good(docs: DataFrame, model: str | None = None) -> DataFrame:
     """The documents that no rule rejects, with their own columns, whatever their names.
 
-    Measured documents are written once, since the usual bands need all of them
-    before the first can be judged, and measuring costs far more than reading.
+    A verdict depends on language and text alone.  So only the measures are kept until the
+    usual bands are known, and then what tells rejected texts apart; the documents
+    themselves are read again.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "measured_documents")
-    rows = docs.select(F.struct("*").alias("document"), "lang", "text")
-    measure(rows, model or default_model()).drop("text").write.parquet(path)
-    measured = spark.read.parquet(path)
-    return judge(measured, usual_bands(measured)).where("kept").select("document.*")
+    ensure_checkpoint_dir(docs.sparkSession)
+
+    def text_key(seed: int) -> Column:
+        return F.xxhash64(F.lit(seed), "text")
+
+    measured = measure(docs.select("lang", "text"), model or default_model()).select("lang", text_key(1).alias("_key"), text_key(2).alias("_key_too"), "facts").checkpoint()
+    rejected = judge(measured, usual_bands(measured).checkpoint()).where("not kept").select(F.col("lang").alias("_language"), "_key", "_key_too").distinct().checkpoint()
+    same = (text_key(1) == F.col("_key")) & (text_key(2) == F.col("_key_too")) & F.col("lang").eqNullSafe(F.col("_language"))
+    return join_small(docs, rejected, same, "left_anti")
 
 
 def document_quality(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
