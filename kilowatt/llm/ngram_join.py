@@ -18,7 +18,7 @@ The work stays in proportion to the texts:
   Passages that thousands of texts share bring none together.
 * Within a signature, each class is first compared with one leader, the class with
   the fewest shingles of its own.  Classes that this leaves apart are then compared with
-  others of the signature in rounds, the nearest in order first and ever more in each
+  others of the signature in rounds, within small blocks first and in larger ones each
   round.  Links join components between rounds, so a class stops comparing itself with
   a component once it belongs to it, which in a large group is soon.
 
@@ -43,7 +43,7 @@ from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 SIMILAR = 75
 #: The first look for partners takes so many tenths of all shingles; at least 100 - SIMILAR hundredths are needed to rule a set out.
 FIRST_LOOK = 3
-#: Each round of comparisons reaches so many times as far as the last.
+#: The blocks of each round of comparisons are so many times as large as those of the last.
 WIDER = 8
 
 
@@ -189,7 +189,7 @@ def candidate_groups(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
 def _open_members(members: DataFrame, joined: DataFrame, near: int) -> tuple[DataFrame, DataFrame]:
     """Of the groups with several components, members outside of the first one's component, and all members.
 
-    Groups whose members are all nearer to each other than ``near`` places are done.
+    Groups of up to ``near`` members are done, as they have been one block.
     """
     labelled = join_small(members.where(F.col("members") > near), joined, F.col("set_key") == F.col("node")).withColumn("component", F.coalesce("component", "set_key")).drop("node")
     whole = Window.partitionBy("signature")
@@ -214,9 +214,10 @@ def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
         asking, asked = _open_members(members, joined, near)
         if asking.isEmpty():
             return joined.withColumnRenamed("node", "set_key")
-        distance = F.sequence(F.lit(near), F.least(F.lit(near * WIDER), F.col("members")) - 1)
-        places = F.explode(F.filter(F.concat(F.transform(distance, lambda x: F.col("at") - x), F.transform(distance, lambda x: F.col("at") + x)), lambda x: (x > 0) & (x <= F.col("members"))))
-        met = asking.withColumn("to", places).alias("a").join(asked.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.to") == F.col("b.at")) & (F.col("a.component") != F.col("b.component")) & _may_link(similar))
+        blocks, smaller = (F.floor((F.col("at") - 1) / size) for size in (near * WIDER, near))
+        asking, asked = (x.withColumns({"block": blocks, "inner": smaller}) for x in (asking, asked))
+        apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.inner") != F.col("b.inner"))
+        met = asking.alias("a").join(asked.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.block") == F.col("b.block")) & apart & _may_link(similar))
         pairs = met.select(F.least("a.set_key", "b.set_key").alias("a"), F.greatest("a.set_key", "b.set_key").alias("b")).distinct()
         known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = pairs.join(known, ["a", "b"], "left_anti").checkpoint()
