@@ -17,10 +17,9 @@ The work stays in proportion to the texts:
   and two sets are a pair only where they meet early enough for their own shingles.
   Passages that thousands of texts share bring none together.
 * Within a signature, each class is first compared with one leader, the class with
-  the fewest shingles of its own.  Classes that this leaves apart are then compared with
-  others of the signature in rounds, within small blocks first and in larger ones each
-  round.  Links join components between rounds, so a class stops comparing itself with
-  a component once it belongs to it, which in a large group is soon.
+  the fewest shingles of its own.  Other pairs are compared only between classes
+  that these links have not already brought together, and whose sketches don't rule
+  a link out.
 
 Every candidate is checked on the full shingle sets.
 """
@@ -43,8 +42,8 @@ from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 SIMILAR = 75
 #: The first look for partners takes so many tenths of all shingles; at least 100 - SIMILAR hundredths are needed to rule a set out.
 FIRST_LOOK = 3
-#: The blocks of each round of comparisons are so many times as large as those of the last.
-WIDER = 8
+#: 64-bit numbers in the sketch of a set.
+SKETCH = 8
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -162,6 +161,25 @@ def _may_link(similar: int) -> Column:
     return ((100 + similar) * differ <= (100 - similar) * sizes) & (F.col("a.next_band") + F.col("b.next_band") < 2)
 
 
+def odd_places(sets: pa.Array) -> pa.Array:
+    """A sketch of each set: its shingles fall on 64 * SKETCH places, and each place says whether it got an odd number.
+
+    Shingles that two sets share cancel out, so they differ in at least as many shingles
+    as their sketches in places.
+    """
+    found = np.zeros((len(sets), 64 * SKETCH), np.uint8)
+    values, lengths = np.asarray(sets.flatten(), np.int64).view(np.uint64), np.asarray(sets.value_lengths())
+    np.add.at(found, (np.repeat(np.arange(len(sets)), lengths), (values >> np.uint64(7)) % np.uint64(64 * SKETCH)), 1)
+    packed = np.packbits(found & 1, axis=1).view(np.int64)
+    return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(packed[:, k])) for k in range(SKETCH)], [f"odd{k}" for k in range(SKETCH)])
+
+
+def _near_enough(similar: int) -> Column:
+    """Whether the sketches of a pair (a, b) leave it possible that it is similar enough."""
+    differ = sum((F.bit_count(F.col(f"a.odd{k}").bitwiseXOR(F.col(f"b.odd{k}"))) for k in range(SKETCH)), F.col("a.own") + F.col("b.own"))
+    return (100 + similar) * differ <= (100 - similar) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("set_key").alias("a"), F.col("shared").alias("_a"), F.col("n_shingles").alias("_size"))
@@ -186,45 +204,28 @@ def candidate_groups(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
     return placed.drop("_sets", "parts", "differ").checkpoint()
 
 
-def _open_members(members: DataFrame, joined: DataFrame, near: int) -> tuple[DataFrame, DataFrame]:
-    """Of the groups with several components, members outside of the first one's component, and all members.
-
-    Groups of up to ``near`` members are done, as they have been one block.
-    """
-    labelled = join_small(members.where(F.col("members") > near), joined, F.col("set_key") == F.col("node")).withColumn("component", F.coalesce("component", "set_key")).drop("node")
-    whole = Window.partitionBy("signature")
-    spread = labelled.withColumns({"_first": F.min_by("component", "at").over(whole), "_least": F.min("component").over(whole), "_most": F.max("component").over(whole)})
-    asked = spread.where("_least < _most").drop("_least", "_most").checkpoint()
-    # new names for the columns, as members meet the table that they come from
-    return asked.where("component <> _first").select(*(F.col(x).alias(x) for x in asked.columns)), asked
-
-
 def similar_sets(sets: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """(set_key, component) of the sets that are linked with others, from (set_key, n_shingles, own, shared)."""
     groups = candidate_groups(sets, similar)
+    odd = F.arrow_udf(odd_places, f"struct<{','.join(f'odd{k}:long' for k in range(SKETCH))}>")
     member = F.struct("own", "set_key", "n_shingles", "next_band", "place")
     led = groups.select(F.min(member).over(Window.partitionBy("signature")).alias("a"), member.alias("b")).where("a.set_key != b.set_key").where(_may_link(similar))
     led = led.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct().checkpoint()
     links = _links(led, sets, similar).checkpoint()
 
-    joined, tested = connected(links), led
-    members = groups.withColumns({"at": F.row_number().over(Window.partitionBy("signature").orderBy("own", "set_key", "next_band")), "members": F.count("*").over(Window.partitionBy("signature"))}).checkpoint()
-    near = 1
-    while True:
-        asking, asked = _open_members(members, joined, near)
-        if asking.isEmpty():
-            return joined.withColumnRenamed("node", "set_key")
-        blocks, smaller = (F.floor((F.col("at") - 1) / size) for size in (near * WIDER, near))
-        asking, asked = (x.withColumns({"block": blocks, "inner": smaller}) for x in (asking, asked))
-        apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.inner") != F.col("b.inner"))
-        met = asking.alias("a").join(asked.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.block") == F.col("b.block")) & apart & _may_link(similar))
-        pairs = met.select(F.least("a.set_key", "b.set_key").alias("a"), F.greatest("a.set_key", "b.set_key").alias("b")).distinct()
-        known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = pairs.join(known, ["a", "b"], "left_anti").checkpoint()
-        more = _links(pairs, sets, similar).checkpoint()
-        if not more.isEmpty():
-            joined = connected(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
-        tested, near = tested.unionByName(pairs), near * WIDER
+    joined = connected(links)
+    labelled = join_small(groups, joined, F.col("set_key") == F.col("node")).withColumn("component", F.coalesce("component", "set_key")).drop("node")
+    whole = Window.partitionBy("signature")
+    open_groups = labelled.withColumns({"_least": F.min("component").over(whole), "_most": F.max("component").over(whole)}).where("_least < _most").drop("_least", "_most")
+    # sketches only for the classes that are still compared
+    sketched = join_small(open_groups, sets.join(open_groups.select("set_key").distinct(), "set_key", "left_semi").select("set_key", odd("shared").alias("odd")).checkpoint(), "set_key", "inner").select("*", "odd.*").drop("odd").checkpoint()
+    rest = sketched.alias("a").join(sketched.alias("b"), "signature").where("a.component < b.component").where(_may_link(similar)).where(_near_enough(similar))
+    rest = rest.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct()
+    tested = led.unionByName(led.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    more = _links(rest.join(tested, ["a", "b"], "left_anti"), sets, similar).checkpoint()
+    if more.isEmpty():
+        return joined.withColumnRenamed("node", "set_key")
+    return connected(links.unionByName(more)).withColumnRenamed("node", "set_key")
 
 
 def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
