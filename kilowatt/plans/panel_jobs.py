@@ -12,6 +12,7 @@ from kilowatt.operators import panel_reports as PR
 from kilowatt.operators import session_reports as R
 from kilowatt.operators import zone_neighbours as ZN
 from kilowatt.operators import zones as Z
+from kilowatt.operators.price_response import price_response as response
 from kilowatt.plans.session_jobs import clean
 from kilowatt.plans.storage import run_dir
 from kilowatt.sources.sinks import write_table
@@ -131,3 +132,7 @@ def rate_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_relief(spark: SparkSession, data_dir: str) -> DataFrame:
     return ZN.zone_relief(panel(spark, data_dir), read_links(spark, data_dir), read_zones(spark, data_dir))
+
+
+def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return response(panel(spark, data_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kilowatt.config import DEFAULT_CLEANING, CleaningParams
 from kilowatt.functions.expressions import utc_date
 from kilowatt.operators import sessions as S
+from kilowatt.operators.restatement import revenue_restatement as restatement
 from kilowatt.plans.storage import run_dir
 from kilowatt.sources.sinks import write_table
 from kilowatt.sources.tables import read_sessions
@@ -77,6 +78,10 @@ def distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.distinct_sites(clean(spark, data_dir))
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatement(read_sessions(spark, data_dir))
+
+
 __all__ = [
     "clean",
     "ingest_sessions",
@@ -87,4 +92,5 @@ __all__ = [
     "session_calendar",
     "queue_length_proxy",
     "distinct_sites",
+    "revenue_restatement",
 ]

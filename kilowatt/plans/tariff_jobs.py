@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatt.config import DEFAULT_TARIFF, TariffParams
+from kilowatt.operators import charging_plan as CP
 from kilowatt.operators import pricing as P
 from kilowatt.operators.backtest import tariff_backtest as backtest
 from kilowatt.plans.session_jobs import clean
@@ -70,3 +71,10 @@ def offpeak_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tariff_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(clean(spark, data_dir))
+
+
+def smart_charging_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every session's plan, energy per clock hour; return the network's hourly load and cost before and after."""
+    path = os.path.join(run_dir(spark, "smart_charging_plan", data_dir), "session_plans")
+    write_table(CP.charging_plan(clean(spark, data_dir), CP.hourly_prices(schedule(spark, data_dir))), path)
+    return CP.network_load(spark.read.parquet(path))

@@ -15,6 +15,8 @@ from kilowatt.operators import panel_reports as PR
 from kilowatt.operators import zones as Z
 from kilowatt.operators import session_reports as R
 from kilowatt.operators import backtest as BT
+from kilowatt.operators import charging_plan as CP
+from kilowatt.operators import price_response as PP
 from kilowatt.operators import site_reports as SR
 from kilowatt.operators import stations as ST
 from kilowatt.operators import zone_neighbours as ZN
@@ -98,6 +100,8 @@ CASES = {
     "driver_requests": (RJ.driver_requests, SR.DRIVER_REQUESTS_SQL),
     "tariff_backtest": (tariff_jobs.tariff_backtest, BT.TARIFF_BACKTEST_SQL),
     "site_policy_review": (MJ.site_policy_review, M.SITE_POLICY_REVIEW_SQL),
+    "smart_charging_plan": (tariff_jobs.smart_charging_plan, CP.SMART_CHARGING_SQL),
+    "price_response": (PJ.price_response, PP.PRICE_RESPONSE_SQL),
     "zone_relief": (PJ.zone_relief, ZN.ZONE_RELIEF_SQL),
 }
 
