@@ -46,10 +46,15 @@ def session_features(clean: DataFrame, train_share: float = 0.8) -> DataFrame:
         "kwh_lag1",
         "queue_length_proxy",
         F.col("utilization").alias("label"),
-        (F.col("_rank") - 1 <= F.floor((F.col("_n") - 1).cast("double") * F.lit(train_share))).alias("is_train"),
+        is_training_row(train_share).alias("is_train"),
     )
 
 
+def is_training_row(train_share: float) -> F.Column:
+    """Whether a session ranked by ``in_time_order`` is among the first ``train_share`` of all after the very first one."""
+    return F.col("_rank") - 1 <= F.floor((F.col("_n") - 1).cast("double") * F.lit(train_share))
+
+
 def zone_features(panel: DataFrame, k: int = 20, train_share: float = 0.8) -> DataFrame:
     """Lagged rates, trailing mean and calendar parts for the k busiest zones, split per zone."""
     rows = keep_zones(panel, top_zones(panel, k, "occupancy")).select("zone_id", "step", "ts", "occupancy_rate")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULT_TARIFF, TariffParams
@@ -27,7 +27,9 @@ from kilowatt.functions.expressions import (
     utc_hour,
     utc_weekday,
 )
+from kilowatt.operators.panel import distinct_readings
 from kilowatt.operators.sessions import CLEAN_SESSIONS_SQL
+from kilowatt.plans.storage import join_small
 
 SCHEDULE_COLUMNS = [
     "hour",
@@ -260,6 +262,48 @@ __all__ = [
 # DuckDB statements of the tariff queries over the clean sessions, used to
 # check the Spark operators.
 
+def zone_tariff(readings: DataFrame, zones: DataFrame, params: TariffParams = DEFAULT_TARIFF) -> DataFrame:
+    """The price that each zone announces after every reading, from the occupancy known by then.
+
+    A reading without occupancy keeps the last known rate, and a zone that has none yet
+    charges the flat price.  Only earlier steps of the same zone count, so later readings
+    change no earlier price.  Zones without chargers announce nothing.
+    """
+    equipped = zones.where("charger_count > 0").select("zone_id", "charger_count")
+    rate = clip(F.col("occupancy") / F.col("charger_count"), 0.0, 1.0)
+    by_step = Window.partitionBy("zone_id").orderBy("step")
+    known = join_small(distinct_readings(readings), equipped, "zone_id", "inner").select("zone_id", "step", F.last(rate, True).over(by_step).alias("known_rate"))
+    priced = known.withColumn("multiplier", tariff_multiplier("known_rate", params))
+    return priced.select(
+        "zone_id",
+        "step",
+        "known_rate",
+        "multiplier",
+        (F.lit(params.flat_price) * F.col("multiplier")).alias("new_price"),
+        (F.col("multiplier") != F.lag("multiplier", 1, 1.0).over(by_step)).alias("changed"),
+    )
+
+
+ZONE_TARIFF_SQL = """
+WITH rates AS (
+  SELECT DISTINCT r.zone_id, r.step, least(greatest(r.occupancy / g.charger_count, 0.0), 1.0) AS rate, r.occupancy
+  FROM zone_readings r JOIN grid_zones g ON g.zone_id = r.zone_id WHERE g.charger_count > 0
+),
+known AS (
+  SELECT zone_id, step, last_value(CASE WHEN occupancy IS NOT NULL THEN rate END IGNORE NULLS) OVER (PARTITION BY zone_id ORDER BY step) AS known_rate
+  FROM rates
+),
+priced AS (
+  SELECT *, CASE WHEN known_rate >= 0.8 THEN 1.3 + 0.5 * least((known_rate - 0.8) / 0.2, 1.0)
+                 WHEN known_rate <= 0.3 THEN 0.85 - 0.25 * least((0.3 - known_rate) / 0.3, 1.0)
+                 ELSE 1.0 END AS multiplier
+  FROM known
+)
+SELECT zone_id, step, known_rate, multiplier, 15.0 * multiplier AS new_price,
+       multiplier <> lag(multiplier, 1, 1.0) OVER (PARTITION BY zone_id ORDER BY step) AS changed
+FROM priced
+"""
+
 DEMAND_PROFILE_SQL = CLEAN_SESSIONS_SQL + """
 SELECT hour, day_of_week, avg(utilization) AS predicted_util, sum(kwh) AS kwh, count(*) AS session_count
 FROM clean_sessions GROUP BY hour, day_of_week

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kilowatt.config import FULL_FORECAST, ForecastPreset
 from kilowatt.operators import features as FT
 from kilowatt.operators import forecast as FC
+from kilowatt.operators.drift import demand_drift as drift
 from kilowatt.operators.panel_reports import top_zones
 from kilowatt.operators.pricing import forecast_tariff_schedule as forecast_schedule
 from kilowatt.plans.panel_jobs import panel, panel_time_axis
@@ -37,6 +38,10 @@ def zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.zone_features(panel(spark, data_dir)).drop("ts")
 
 
+def demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift(clean(spark, data_dir))
+
+
 class ForecastRun:
     """Feature tables and models of one input folder.
 

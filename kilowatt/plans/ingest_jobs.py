@@ -72,6 +72,17 @@ def panel_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.panel_from_readings(spark, SP.stream_readings(spark, source, root), read_time_steps(spark, data_dir), read_zones(spark, data_dir))
 
 
+def live_zone_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream readings into a table as ``session_stream_ingest`` does; return each zone's price after every reading so far.
+
+    Prices follow from the recorded readings in step order, so late ones take their place
+    and any order of arrival leads to the same prices.
+    """
+    source = table_pattern(data_dir, "zone_readings")
+    root = stream_folder(spark, source, job_dir(spark, "live_zone_tariff", data_dir))
+    return P.zone_tariff(spark.read.parquet(SP.stream_readings(spark, source, root)), read_zones(spark, data_dir))
+
+
 MANIFEST_SCHEMA = "raw_sessions bigint, clean_sessions bigint, zones bigint, timestamps bigint, outputs bigint, run_started timestamp, run_seconds double"
 
 

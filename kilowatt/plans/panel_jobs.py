@@ -12,9 +12,11 @@ from kilowatt.operators import panel_reports as PR
 from kilowatt.operators import session_reports as R
 from kilowatt.operators import zone_neighbours as ZN
 from kilowatt.operators import zones as Z
+from kilowatt.operators.peak_events import peak_events as events
 from kilowatt.operators.price_response import price_response as response
 from kilowatt.plans.session_jobs import clean
 from kilowatt.plans.storage import run_dir
+from kilowatt.sources.csv_inputs import check_matrix_lines, read_time_axis, read_zone_matrices
 from kilowatt.sources.sinks import write_table
 from kilowatt.sources.tables import read_links, read_readings, read_stations, read_time_steps, read_zones
 
@@ -30,8 +32,11 @@ def steps(spark: SparkSession, data_dir: str) -> int:
 
 def write_panel(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the panel partitioned by wall-clock date; overwriting makes reruns converge."""
-    path = os.path.join(out_dir, "panel")
-    dated = panel(spark, data_dir).withColumn("date", F.to_date("ts")).repartitionByRange("date", "zone_id", "step")
+    return _write_dated(panel(spark, data_dir), os.path.join(out_dir, "panel"))
+
+
+def _write_dated(rows: DataFrame, path: str) -> str:
+    dated = rows.withColumn("date", F.to_date("ts")).repartitionByRange("date", "zone_id", "step")
     write_table(dated, path, partition_by=["date"])
     return path
 
@@ -41,6 +46,19 @@ def panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*PN.PANEL_COLUMNS)
 
 
+def matrix_ingest(spark: SparkSession, folder: str, zones: DataFrame) -> DataFrame:
+    """Write the panel from the files of ``folder`` as the network publishes them, and return it.
+
+    ``time.csv`` is the time axis, and each measure has a file with one line for each of its
+    lines and one column per zone.  The job fails if a file is longer or shorter.
+    """
+    axis = read_time_axis(spark, os.path.join(folder, "time.csv"))
+    check_matrix_lines(spark, folder, axis.count())
+    rows = PN.build_panel(read_zone_matrices(spark, folder), axis, zones)
+    path = _write_dated(rows, os.path.join(run_dir(spark, "matrix_ingest", folder), "panel"))
+    return spark.read.parquet(path).select(*PN.PANEL_COLUMNS)
+
+
 def panel_time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     return PN.time_axis(read_time_steps(spark, data_dir))
 
@@ -136,3 +154,7 @@ def zone_relief(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return response(panel(spark, data_dir))
+
+
+def peak_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events(panel(spark, data_dir), read_links(spark, data_dir))

@@ -102,6 +102,20 @@ def read_wide_matrix(spark: SparkSession, path: str, measure: str) -> DataFrame:
     )
 
 
+class MatrixLengthError(ValueError):
+    """A matrix does not have exactly one line for each line of the time axis."""
+
+
+def check_matrix_lines(spark: SparkSession, folder: str, lines: int, measures=MEASURES) -> None:
+    """Fail unless every matrix of ``folder`` has ``lines`` lines with a row number of their own."""
+    for m in measures:
+        text = read_text_csv(spark, os.path.join(folder, f"{m}.csv"))
+        number = F.expr(f"try_cast(`{text.columns[0]}` AS INT)")
+        found = text.agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(number).alias("numbers")).first()
+        if found["lines"] != lines or found["numbers"] != lines:
+            raise MatrixLengthError(f"{m}.csv has {found['lines']} lines with {found['numbers']} row numbers, but the time axis has {lines} lines")
+
+
 def read_zone_matrices(spark: SparkSession, folder: str, measures=MEASURES) -> DataFrame:
     """The four measure matrices of ``folder`` combined into the readings table.
 
@@ -121,16 +135,16 @@ def read_zone_matrices(spark: SparkSession, folder: str, measures=MEASURES) -> D
 
 
 def read_time_axis(spark: SparkSession, path: str) -> DataFrame:
-    """Date parts of each step; steps are numbered in time order from 0.
+    """Date parts of each step; steps are the lines of the file, counted from 0.
 
-    The axis is a small dimension (one row per step), so numbering it with
-    one ordered window is cheap.
+    The clock may show an hour twice when daylight saving ends, so lines are not sorted by
+    time.  The axis is a small dimension (one row per step), so numbering it with one
+    ordered window is cheap.
     """
     text = read_text_csv(spark, path)
     parts = ["year", "month", "day", "hour", "minute", "second"]
-    typed = text.select(*[F.expr(f"try_cast(`{p}` AS INT)").alias(p) for p in parts])
-    order = Window.orderBy(*parts)
-    return typed.select((F.row_number().over(order) - 1).cast("int").alias("step"), *parts)
+    typed = text.select(*[F.expr(f"try_cast(`{p}` AS INT)").alias(p) for p in parts], F.monotonically_increasing_id().alias("_line"))
+    return typed.select((F.row_number().over(Window.orderBy("_line")) - 1).cast("int").alias("step"), *parts)
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:

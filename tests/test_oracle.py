@@ -16,6 +16,8 @@ from kilowatt.operators import zones as Z
 from kilowatt.operators import session_reports as R
 from kilowatt.operators import backtest as BT
 from kilowatt.operators import charging_plan as CP
+from kilowatt.operators import drift as DR
+from kilowatt.operators import peak_events as PE
 from kilowatt.operators import price_response as PP
 from kilowatt.operators import site_reports as SR
 from kilowatt.operators import stations as ST
@@ -23,11 +25,14 @@ from kilowatt.operators import zone_neighbours as ZN
 from kilowatt.plans import forecast_jobs as FJ
 from kilowatt.plans import monitoring_jobs as MJ
 from kilowatt.plans import panel_jobs as PJ
-from kilowatt.plans import session_jobs, session_report_jobs as RJ, tariff_jobs
+from kilowatt.plans import ingest_jobs, session_jobs, session_report_jobs as RJ, tariff_jobs
 
 ROUNDED_TOTALS = {"tariff_summary", "period_summary", "monitoring_summary"}
 
 CASES = {
+    "peak_events": (PJ.peak_events, PE.PEAK_EVENTS_SQL),
+    "demand_drift": (FJ.demand_drift, DR.DEMAND_DRIFT_SQL),
+    "live_zone_tariff": (ingest_jobs.live_zone_tariff, P.ZONE_TARIFF_SQL),
     "session_ingest": (session_jobs.clean, S.SESSION_INGEST_SQL),
     "parse_session_times": (session_jobs.parse_session_times, S.PARSE_SESSION_TIMES_SQL),
     "cleaning_audit": (session_jobs.cleaning_audit, S.CLEANING_AUDIT_SQL),
