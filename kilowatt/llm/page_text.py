@@ -3,8 +3,9 @@
 A page is read into its elements.  Those that are not text by their kind or name
 (navigation, adverts, forms, comments and their like) go.  Then the remaining
 element subtrees are hashed and counted over the different articles of each host:
-a subtree that recurs in many of them belongs to the site's template and goes too,
-also from within articles.  A text that is published at several addresses counts
+a subtree that recurs in many of them belongs to the site's template and goes too.
+Headings stay, and within articles only containers go: recipes share the heading
+"Ingredients", and letters a greeting.  A text that is published at several addresses counts
 once, so it is never taken for a template itself.
 """
 
@@ -23,7 +24,8 @@ from kilowatt.llm.tables import in_small_batches, read_table
 from kilowatt.llm.url_filter import host
 from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.DOTALL)
+#: Comments, declarations and tags. Each alternative also matches up to the end of the page, so a missing end costs one pass only.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)""", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[a-z]+")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
@@ -41,11 +43,15 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp",
     "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+BLOCKS = "*"
 #: Elements that a new one of these ends if their own end tag is missing.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ARTICLE = {"article", "main"}
 #: Elements whose names tell what is in them, not what they are.
 NAMED_FOR_CONTENT = ARTICLE | {"html", "body"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: The only elements that may belong to a template within an article; all others there are its text.
+CONTAINERS = {"div", "section", "article", "center", "details", "fieldset", "figure"}
 #: A subtree is part of a template from this many different articles and this share of a host's articles on.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
 
@@ -70,6 +76,11 @@ class Block:
     #: Open inline elements of the same name in an inline one.
     nested: int = 0
     digest: bytes = b""
+    in_article: bool = False
+
+    @property
+    def may_be_template(self) -> bool:
+        return self.name in CONTAINERS if self.in_article else self.name not in HEADINGS
 
     @property
     def inline(self) -> bool:
@@ -89,7 +100,7 @@ class Block:
                 if line := joined(run):
                     found.append(line)
                 run = []
-            if part and not part.aside and part.digest not in dropped:
+            if part and not part.aside and not (part.digest in dropped and part.may_be_template):
                 todo += [" " if part.inline else None, *reversed(part.parts)]
         return found
 
@@ -161,6 +172,16 @@ def parse(page: str) -> list[Block]:
     """The elements of a page in page order, the page itself first; end tags may be missing, crossed or cut off."""
     root = Block("page")
     blocks, open_blocks, at = [root], [root], 0
+    # where open elements of each name lie, and under BLOCKS all that are not inline
+    places: dict[str, list[int]] = {BLOCKS: [0]}
+
+    def close(depth: int) -> None:
+        for block in reversed(open_blocks[depth:]):
+            places[block.name].pop()
+            if not block.inline:
+                places[BLOCKS].pop()
+        del open_blocks[depth:]
+
     while tag := TAG.search(page, at):
         if tag.start() > at:
             open_blocks[-1].parts.append(page[at : tag.start()])
@@ -169,16 +190,14 @@ def parse(page: str) -> list[Block]:
             continue
         name, attributes = tag[2].lower(), tag[3]
         if tag[1]:
-            for depth in range(len(open_blocks) - 1, 0, -1):
-                if open_blocks[depth].name == name:
-                    if open_blocks[depth].nested:
-                        open_blocks[depth].nested -= 1
-                    else:
-                        del open_blocks[depth:]
-                    break
+            if same := places.get(name):
+                if open_blocks[same[-1]].nested:
+                    open_blocks[same[-1]].nested -= 1
+                else:
+                    close(same[-1])
             continue
         if name in RAW:
-            end = re.compile(f"</{re.escape(name)}[^>]*>", re.IGNORECASE).search(page, at)
+            end = re.compile(rf"</{re.escape(name)}[^>]*+(?:>|\Z)", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
         if name in EMPTY:
@@ -186,25 +205,27 @@ def parse(page: str) -> list[Block]:
             continue
         sure, hints = aside_signs(name, attributes)
         if name in INLINE:
-            same = next((k for k in range(len(open_blocks) - 1, 0, -1) if open_blocks[k].name == name), 0)
+            same = places.get(name)
             if same and name == "a":
                 # links hold no links: a new one ends the last
-                del open_blocks[same:]
+                close(same[-1])
             elif same and not sure and not hints:
-                open_blocks[same].nested += 1
+                open_blocks[same[-1]].nested += 1
             if not sure and not hints:
                 continue
         else:
             # a paragraph also ends where any other block begins, and inline elements in it end with it
-            ended, last = ENDS.get(name, set()) | {"p"}, len(open_blocks) - 1
-            while open_blocks[last].inline:
-                last -= 1
-            if open_blocks[last].name in ended:
-                del open_blocks[last:]
-        block = Block(name, open_blocks[-1], sure, hints)
-        open_blocks[-1].parts.append(block)
+            last = places[BLOCKS][-1]
+            if open_blocks[last].name in ENDS.get(name, set()) | {"p"}:
+                close(last)
+        holder = open_blocks[-1]
+        block = Block(name, holder, sure, hints, in_article=holder.in_article or holder.name in ARTICLE)
+        holder.parts.append(block)
         blocks.append(block)
         if not attributes.endswith("/"):
+            places.setdefault(name, []).append(len(open_blocks))
+            if not block.inline:
+                places[BLOCKS].append(len(open_blocks))
             open_blocks.append(block)
     if at < len(page):
         open_blocks[-1].parts.append(page[at:])
@@ -260,12 +281,11 @@ def subtrees(page: str) -> list[tuple[bytes, bytes]]:
             whole = block.digest
             wholes.add(whole)
         if block.digest:
-            found.add((whole, block.digest))
+            found |= {(whole, b""), (whole, block.digest)} if block.may_be_template else {(whole, b"")}
         todo += [(x, whole) for x in block.inner()]
     wholes.discard(b"")
     rest = b"".join(sorted(wholes)) or b"".join(x.digest for x in articles(blocks[0])) or blocks[0].digest
-    found = {(whole or rest, subtree) for whole, subtree in found}
-    return sorted(found | {(whole, b"") for whole, _ in found})
+    return sorted({(whole or rest, subtree) for whole, subtree in found})
 
 
 def subtree_lists(pages: pa.Array) -> pa.Array:

@@ -10,12 +10,14 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import pytest
 import sentencepiece
 
-from kilowatt.llm import byte_bpe, components, fingerprints, licences, mixing, ngram_join, page_text, quality, secret_scan, token_counts, url_filter
+from kilowatt.llm import byte_bpe, fingerprints, licences, mixing, ngram_join, page_text, quality, secret_scan, token_counts, url_filter
+from kilowatt.operators import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, ids string"
@@ -191,6 +193,27 @@ def test_repeated_blocks_leave_articles_but_repeated_articles_stay(spark):
     assert [found[x] for x, _ in bare] == ["No article", "Buy our book"]
 
 
+def test_wording_that_articles_share_stays(spark):
+    shared = "<h2>Ingredients</h2><ul><li>1 egg</li></ul><h2>Method</h2><p>Heat the oven.</p><table><tr><td>Serves 2</td></tr></table>"
+    rows = [(f"http://a.example/{k}", f"<article><p>Recipe {k}</p>{shared}<div><p>Buy our book</p></div></article>") for k in range(8)]
+    rows += [(f"http://b.example/{k}", f"<body><h2>Method</h2><div>Recipe {k}</div><div>Buy our book</div></body>") for k in range(8)]
+    found = {x.url: x.text for x in page_text.extract(spark.createDataFrame(rows, "url string, html string")).collect()}
+    for k in range(8):
+        assert found[f"http://a.example/{k}"] == f"Recipe {k}\nIngredients\n1 egg\nMethod\nHeat the oven.\nServes 2"
+        assert found[f"http://b.example/{k}"] == f"Method\nRecipe {k}"
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a ="', "</script", "<!--", "</b>", "<b>", "<span class=ad><p></p>"])
+def test_long_pages_of_broken_tags_take_time_in_proportion(part):
+    def seconds(copies: int) -> float:
+        start = time.process_time()
+        page_text.main_text("<div>" * 5000 + "<script>" * (part == "</script") + part * copies + "'")
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 10
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
