@@ -10,11 +10,13 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import time
 import zlib
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from kilowatt.llm import byte_bpe, fingerprints, licences, mixing, ngram_join, page_text, quality, secret_scan, token_counts, url_filter
 from kilowatt.operators import components
@@ -157,6 +159,25 @@ def test_licences_are_found_whatever_their_case_spelling_and_holder(spark):
     assert sorted((x.doc_id, x.licence, tuple(x.notices)) for x in found) == [(1, "MIT", ()), (2, None, ()), (3, None, ()), (4, None, ()), (4, None, ("MIT",))]
 
 
+def test_licences_are_found_however_they_are_wrapped_and_titled(spark):
+    known = licences.known_licences(spark)
+    texts = {x.licence: x.text for x in known.where("not is_notice").orderBy(F.length("text")).collect()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "ISC", "LGPL-2.1-only", "MIT", "MPL-2.0"} <= set(texts)
+    rows = []
+    for name, text in texts.items():
+        paragraphs = [x for x in text.split("\n\n") if not (name in {"MIT", "ISC"} and "License" in x[:12])]
+        for width in (60, 72, 79):
+            # titles and statements of copyright keep lines of their own
+            wrapped = "\n\n".join(x if "Copyright (" in x or x is paragraphs[0] else "\n".join(textwrap.wrap(x, width)) for x in paragraphs)
+            rows += [(name, wrapped), (name, f"The {name} License\n\n{wrapped}" if name in {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"} else wrapped)]
+    rows.append((None, texts["MIT"].replace("without restriction", "with restrictions")))
+    found = licences.scan(spark.createDataFrame(rows, "name string, text string"), known).collect()
+    assert [(x.name, x.text[:40]) for x in found if x.licence != x.name] == []
+    header = [(1, '// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not'), (2, "# SPDX-License-Identifier: ISC")]
+    found = licences.scan(spark.createDataFrame(header, "doc_id long, text string"), known).collect()
+    assert sorted((x.doc_id, x.notices) for x in found) == [(1, ["Apache-2.0"]), (2, ["ISC"])]
+
+
 def test_mix_meets_its_targets_again_and_again(spark):
     rows = [(k, f"s{k % 4}" if k % 4 else None, "word " * (1 + k % 7)) for k in range(2000)] + [(-1, "empty", None), (-2, "empty", "")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
