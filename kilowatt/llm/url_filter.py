@@ -3,15 +3,16 @@
 Names in hosts are words run together.  A unigram model, counted over the titles
 of all pages, splits them by the most likely sequence of words (Viterbi).  The
 words of host and path then go through a multinomial naive Bayes model.  It
-learns from addresses whose host holds a word that stands for unwanted content:
-what else such hosts are called counts against an address too.
+learns from addresses whose host holds a word that stands for unwanted content,
+without seeing that word: what else such addresses say counts against others too.
+
+Both models stay in Spark tables, joined to distinct names, hosts and paths, so every
+word has its weight however large the tables are.
 """
 
 from __future__ import annotations
 
-import functools
 import math
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -19,15 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatt.llm.tables import read_table
+from kilowatt.plans.storage import ensure_checkpoint_dir, join_small
 
 #: Host, path and verdict; the longest rule that fits an address decides.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: Words in host names that stand for gambling, adult content, advertising, spam and malware.
 UNWANTED = ("adult", "ads", "bets", "betting", "casino", "gambling", "jackpot", "malware", "phishing", "pills", "poker", "porn", "slots", "spam", "viagra", "warez", "xxx")
-#: Words rarer than this in titles, and tokens rarer than this in addresses, are left out, so that neither model has more than a million entries.
-LEAST_SHARE = 1e-6
-LONGEST_WORD = 24
-TOKEN = re.compile(r"[^\W\d_]+")
+#: The most letters that a part of a host name can have. Longer ones are no names and stay one word.
+LONGEST_LABEL = 63
+LETTERS = r"(\p{L}+)"
 
 
 def host(url: Column) -> Column:
@@ -48,22 +49,20 @@ def rule_and_verdict(rules: Sequence[tuple[str, str, str]] = RULES) -> tuple[Col
     return rule, verdict
 
 
-def word_costs(texts: DataFrame, text: str, extra: Sequence[str] = UNWANTED, least_share: float = LEAST_SHARE) -> dict[str, float]:
-    """Negative log probability of the words of all texts; ``extra`` words count as common ones."""
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"))).alias("word"))
-    counts = words.groupBy("word").count()
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    known = dict(counts.where(F.col("count") >= least_share * total).where(F.length("word") <= LONGEST_WORD).toPandas().itertuples(index=False, name=None))
-    known |= {x: max(known.get(x, 0), total / 1000) for x in extra}
-    return {x: -math.log(n / (total + 1)) for x, n in known.items()}
+def word_costs(texts: DataFrame, text: str, extra: Sequence[str] = UNWANTED) -> DataFrame:
+    """(word, cost): negative log probability of every word of all texts; ``extra`` words count as common ones."""
+    words = texts.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(LETTERS))).alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").cast("double").alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 1.0
+    common = texts.sparkSession.createDataFrame([(x, total / 1000) for x in extra], "word string, n double")
+    return counts.unionByName(common).groupBy("word").agg((-F.log(F.max("n") / (total + 1))).alias("cost"))
 
 
-def segment(name: str, costs: dict[str, float]) -> list[str]:
-    """The most likely words that make up a name; an unknown stretch costs more for every letter."""
-    unknown = max(costs.values(), default=0.0) + 2.0
+def segment(name: str, costs: dict[str, float], unknown: float) -> list[str]:
+    """The most likely words that make up a name; an unknown stretch costs ``unknown``, and more for every letter."""
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
-        best.append(min((best[start][0] + costs.get(name[start:end], unknown + 3.0 * (end - start)), start) for start in range(max(0, end - LONGEST_WORD), end)))
+        best.append(min((best[start][0] + costs.get(name[start:end], unknown + 3.0 * (end - start)), start) for start in range(end)))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -71,55 +70,72 @@ def segment(name: str, costs: dict[str, float]) -> list[str]:
     return words[::-1]
 
 
-def address_tokens(hosts: pa.Array, paths: pa.Array, costs: dict[str, float]) -> pa.Array:
-    @functools.lru_cache(100_000)
-    def host_words(name: str) -> list[str]:
-        return [f"host:{word}" for label in TOKEN.findall(name) for word in segment(label, costs)]
+def segmented(labels: DataFrame, costs: DataFrame) -> DataFrame:
+    """(label, words) of distinct labels, each split with the costs of the words that it may hold."""
+    short = labels.where(F.length("label") <= LONGEST_LABEL)
+    pieces = "flatten(transform(sequence(1, length(label)), i -> transform(sequence(1, length(label) - i + 1), n -> substring(label, i, n))))"
+    known = join_small(short.select("label", F.explode(F.array_distinct(F.expr(pieces))).alias("word")), costs, "word", "inner")
+    known = known.groupBy("label").agg(F.map_from_entries(F.collect_list(F.struct("word", "cost"))).alias("_costs"))
+    unknown = (costs.agg(F.max("cost")).first()[0] or 0.0) + 2.0
 
-    return pa.array([[*host_words(x), *(f"path:{word}" for word in TOKEN.findall(y.lower()))] for x, y in zip(hosts.to_pylist(), paths.to_pylist(), strict=True)], pa.list_(pa.string()))
+    def split(names: pa.Array, costs: pa.Array) -> pa.Array:
+        return pa.array([segment(x, dict(y or ()), unknown) if len(x) <= LONGEST_LABEL else [x] for x, y in zip(names.to_pylist(), costs.to_pylist(), strict=True)], pa.list_(pa.string()))
 
+    return labels.join(known, "label", "left").select("label", F.arrow_udf(split, "array<string>")("label", "_costs").alias("words"))
 
-def naive_bayes(examples: DataFrame, least_share: float = LEAST_SHARE) -> tuple[float, dict[str, float]]:
-    """Log odds of a block by itself, and by token, from rows of (tokens, blocked).
 
-    A token counts once an address.  Tokens outside of the model say nothing.
-    """
-    totals = examples.agg(F.count_if("blocked"), F.count_if(~F.col("blocked"))).first()
-    tokens = examples.select("blocked", F.explode(F.array_distinct("tokens")).alias("token"))
-    counts = tokens.groupBy("token").agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"))
-    sums = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    bad, good, kinds = (x or 0 for x in sums)
-    odds = F.log((F.col("bad") + 1) / float(bad + kinds + 1)) - F.log((F.col("good") + 1) / float(good + kinds + 1))
-    kept = counts.where(F.col("bad") + F.col("good") >= least_share * (bad + good)).select("token", odds)
-    return math.log((totals[0] + 1) / (totals[1] + 1)), dict(kept.toPandas().itertuples(index=False, name=None))
+def naive_bayes(tokens: DataFrame) -> DataFrame:
+    """(token, weight): log odds that a token adds for a block, from rows of (token, blocked, n addresses)."""
+    bad, good = (F.sum(F.when(x, F.col("n")).otherwise(0)) for x in (F.col("blocked"), ~F.col("blocked")))
+    counts = tokens.groupBy("token").agg(bad.alias("bad"), good.alias("good"))
+    all_bad, all_good, kinds = (x or 0 for x in counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first())
+    return counts.select("token", (F.log((F.col("bad") + 1) / float(all_bad + kinds + 1)) - F.log((F.col("good") + 1) / float(all_good + kinds + 1))).alias("weight"))
 
 
-def judge(pages: DataFrame, costs: dict[str, float], rules: Sequence[tuple[str, str, str]] = RULES, unwanted: Sequence[str] = UNWANTED, url: str = "url") -> DataFrame:
+def judge(pages: DataFrame, costs: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, unwanted: Sequence[str] = UNWANTED, url: str = "url") -> DataFrame:
     """Add host, path, rule and verdict (allow or block) to every address.
 
-    A null address, or one without ``://``, has an empty host and path; no rule fits
-    it and the classifier has nothing against it.  Rows and other columns stay;
-    columns with the added names are replaced.
+    Without a rule, a host with an unwanted word is blocked, and so is an address that the
+    classifier finds more like those than like others.  A null address, or one without
+    ``://``, has an empty host and path; no rule fits it and it is allowed.  Rows and other
+    columns stay; columns with the added names are replaced.
     """
-    spark = pages.sparkSession
-    shared = spark.sparkContext.broadcast(costs)
-    tokens = F.arrow_udf(lambda hosts, paths: address_tokens(hosts, paths, shared.value), "array<string>")
+    ensure_checkpoint_dir(pages.sparkSession)
     parts = pages.withColumns({"host": host(F.col(url)), "path": path(F.col(url))})
-    marks = F.array(*(F.lit(f"host:{x}") for x in unwanted))
-    examples = parts.where("host != ''").select(tokens("host", "path").alias("tokens")).select("tokens", F.arrays_overlap("tokens", marks).alias("blocked"))
-    prior, odds = naive_bayes(examples)
-    model = spark.sparkContext.broadcast(odds)
-
-    def verdicts(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = address_tokens(hosts, paths, shared.value).to_pylist()
-        return pa.array(["block" if x and prior + sum(model.value.get(token, 0.0) for token in set(x)) > 0 else "allow" for x in found])
-
+    addresses = parts.where("host != ''").groupBy("host", "path").agg(F.count("*").alias("n")).checkpoint()
+    labels = addresses.select("host").distinct().select("host", F.explode_outer(F.array_distinct(F.regexp_extract_all("host", F.lit(LETTERS)))).alias("label"))
+    split = segmented(labels.where("label is not null").select("label").distinct(), costs).checkpoint()
+    words = join_small(labels, split, "label").groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"))
+    listed = F.array(*map(F.lit, unwanted))
+    hosts = words.select("host", F.arrays_overlap("words", listed).alias("blocked"), F.array_except("words", listed).alias("words")).checkpoint()
+
+    marked = join_small(addresses, hosts.select("host", "blocked"), "host", "inner")
+    totals = marked.groupBy("blocked").agg(F.sum("n").alias("n")).collect()  # two rows
+    counts = {x.blocked: x.n for x in totals}
+    prior = math.log((counts.get(True, 0) + 1) / (counts.get(False, 0) + 1))
+    host_tokens = addresses.groupBy("host").agg(F.sum("n").alias("n")).join(hosts, "host").select("blocked", "n", F.explode("words").alias("word"))
+    path_words = F.array_distinct(F.regexp_extract_all(F.lower("path"), F.lit(LETTERS)))
+    path_tokens = marked.groupBy("path", "blocked").agg(F.sum("n").alias("n")).select("blocked", "n", F.explode(path_words).alias("word"))
+    tokens = host_tokens.withColumn("token", F.concat(F.lit("host:"), "word")).unionByName(path_tokens.withColumn("token", F.concat(F.lit("path:"), "word")))
+    weights = naive_bayes(tokens.select("token", "blocked", "n")).checkpoint()
+
+    def scores(rows: DataFrame, key: str, words: Column) -> DataFrame:
+        each = rows.select(F.col(key).alias(f"_{key}"), F.explode(words).alias("word")).withColumn("token", F.concat(F.lit(f"{key}:"), "word"))
+        return join_small(each, weights, "token", "inner").groupBy(f"_{key}").agg(F.sum("weight").alias(f"_{key}_score"))
+
+    by_host = hosts.select(F.col("host").alias("_name"), "blocked").join(scores(hosts, "host", F.col("words")), F.col("_name") == F.col("_host"), "left").select("_name", F.col("blocked").alias("_listed"), "_host_score").checkpoint()
+    by_path = scores(addresses.select("path").distinct(), "path", path_words).checkpoint()
+    scored = join_small(join_small(parts, by_host, F.col("host") == F.col("_name")), by_path, F.col("path") == F.col("_path"))
+    # sums may differ in their last digits from run to run
+    score = F.round(F.lit(prior) + F.coalesce("_host_score", F.lit(0.0)) + F.coalesce("_path_score", F.lit(0.0)), 9)
+    found = F.when((F.col("host") != "") & (F.col("_listed") | (score > 0)), "block").otherwise("allow")
     rule, verdict = rule_and_verdict(rules)
-    return parts.withColumns({"rule": rule, "verdict": F.coalesce(verdict, F.arrow_udf(verdicts, "string")("host", "path"))})
+    return scored.withColumns({"rule": rule, "verdict": F.coalesce(verdict, found)}).drop("_name", "_listed", "_host_score", "_path", "_path_score")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's address."""
+    ensure_checkpoint_dir(spark)
     pages = read_table(spark, folder, "pages")
-    costs = word_costs(pages.select(F.regexp_extract("html", r"(?is)<title[^>]*>([^<]*)", 1).alias("title")), "title")
+    costs = word_costs(pages.select(F.regexp_extract("html", r"(?is)<title[^>]*>([^<]*)", 1).alias("title")), "title").checkpoint()
     return judge(pages.select("page_id", "url"), costs).select("page_id", "host", "path", "rule", "verdict")

@@ -144,12 +144,25 @@ def test_urls_follow_the_longest_rule_and_then_the_classifier(spark):
     }
     pages = spark.createDataFrame([(x,) for x in [*urls, *cases]], "url string")
     costs = url_filter.word_costs(spark.createDataFrame([("The garden house is the best home",)] * 50, "title string"), "title")
-    assert url_filter.segment("thegardenhouse", costs) == ["the", "garden", "house"]
+    assert url_filter.segment("thegardenhouse", {x.word: x.cost for x in costs.collect()}, 20.0) == ["the", "garden", "house"]
     found = {x.url: (x.host, x.path, x.rule, x.verdict) for x in url_filter.judge(pages, costs).collect()}
     assert {x: found[x] for x in cases} == cases
     assert all(found[x][3] == ("block" if "casino" in x else "allow") for x in urls)
 
 
+def test_addresses_are_blocked_for_what_goes_with_unwanted_words(spark):
+    titles = spark.createDataFrame([("Lucky spin in the garden of our house",)] * 50, "title string")
+    urls = [f"http://luckycasino{k}.example.com/spin" for k in range(20)] + [f"http://garden{k}.example.com/house" for k in range(20)]
+    cases = {"http://luckygarden.example.com/spin": "block", "http://luckyhouse.example.com/spin": "block", "http://gardenhouse.example.com/house": "allow", "http://house.example.com/": "allow", "http://" + "x" * 5000 + "/": "allow"}
+    rows = [(x, "y") for x in [*urls, *cases]]
+    for copies in (1, 5):  # a larger table of the same kind leads to the same verdicts
+        pages = spark.createDataFrame(rows * copies, "url string, _host string")
+        found = url_filter.judge(pages, url_filter.word_costs(titles, "title")).collect()
+        assert len(found) == copies * len(rows)
+        verdicts = {x.url: x.verdict for x in found}
+        assert {x: verdicts[x] for x in cases} == cases
+
+
 def test_licences_are_found_whatever_their_case_spelling_and_holder(spark):
     known = licences.known_licences(spark)
     mit = known.where("licence = 'MIT' and not is_notice").first().text
@@ -295,6 +308,6 @@ def test_operators_take_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     results = [
         byte_bpe.encode(docs, byte_bpe.ranks_path()), token_counts.count_tokens(docs, MODEL), ngram_join.near_duplicate_groups(docs), fingerprints.edit_likeness(docs), mixing.mix(docs),
-        quality.keep_good(docs), secret_scan.scan(docs), page_text.extract(pages), licences.scan(docs, licences.known_licences(spark)), url_filter.judge(pages, {}),
+        quality.keep_good(docs), secret_scan.scan(docs), page_text.extract(pages), licences.scan(docs, licences.known_licences(spark)), url_filter.judge(pages, url_filter.word_costs(pages, "html")),
     ]
     assert [x.count() for x in results] == [0] * len(results)
