@@ -78,3 +78,17 @@ def test_zone_edges_from_matrices(spark, tmp_dir):
             fd.write(f"{a}," + ",".join(str(float(abs(a - b))) for b in ids) + "\n")
     edges = {(r["src_zone"], r["dst_zone"]): (r["adjacent"], r["distance_km"]) for r in C.read_zone_edges(spark, adj, dist).collect()}
     assert len(edges) == 9 and edges[(101, 102)] == (1, 1.0) and edges[(101, 103)] == (0, 2.0)
+
+
+def test_stations_in_either_layout(spark, tmp_dir):
+    def stations(name: str, text: str):
+        path = os.path.join(tmp_dir, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
+        return C.read_stations(spark, path)
+
+    named = stations("named.csv", "station_id,longitude,latitude,fast,slow,count,grid\n7,114.1,22.5,2,3,5,102\n8,,x,,1,,\n")
+    assert [tuple(x) for x in named.orderBy("station_id").collect()] == [(7, 102, 114.1, 22.5, 2, 3, 5), (8, None, None, None, None, 1, None)]
+    # without an id, a station is known by all of its values
+    plain = stations("plain.csv", "longitude,latitude,fast,slow,count\n114.1,22.5,2,3,5\n114.1,22.5,2,3,6\n").collect()
+    assert len({x.station_id for x in plain}) == 2 and {x.zone_id for x in plain} == {None}
