@@ -79,6 +79,23 @@ def test_changed_rows_or_sizes_refit(trained, tmp_path):
     assert FC.fit_or_load("zone_forest", z, str(tmp_path), smaller).stages[-1].getNumTrees == 1
 
 
+def test_more_sessions_do_not_mean_more_rows_to_fit(spark):
+    sessions = spark.range(20_000).select(
+        (F.col("id") % 4).cast("int").alias("hour"),
+        *[F.lit(1).alias(c) for c in ("day_of_week", "is_weekend", "month", "queue_length_proxy")],
+        (F.col("id") / 7).alias("kwh_lag1"),
+        ((F.col("id") % 4) / 4 + F.when(F.col("id") < 10_000, 0.1).otherwise(0.0)).alias("label"),
+    )
+    merged = FC.merge_alike("session_forest", sessions, FC.feature_bins("session_forest", sessions))
+    assert merged.count() <= 4 * 64
+    assert merged.agg(F.sum("weight")).first()[0] == 20_000
+    assert merged.agg(F.sum(F.col("weight") * F.col("label"))).first()[0] == pytest.approx(sessions.agg(F.sum("label")).first()[0])
+    preset = replace(QUICK_FORECAST, session_forest=ForestParams(5, 6, 5))
+    scored = FC.predict(FC.fit("session_forest", sessions, preset), sessions)
+    assert scored.count() == 20_000
+    assert scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0] < 0.01
+
+
 def test_forecast_jobs(spark):
     d = data_dir("sf0.001")
     small = replace(
