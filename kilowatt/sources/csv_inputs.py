@@ -90,16 +90,25 @@ def read_session_export(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
+def read_matrix_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The header of a zone x step matrix, and its other lines with their number.
+
+    Lines stay text: a column for each zone would make plans grow with the network.  Zone
+    ids and numbers hold no commas, so quotes around them can go.
+    """
+    text = spark.read.text(path).select(F.translate("value", '"', "").alias("line")).where(F.trim("line") != "")
+    header = text.first()["line"]
+    number = F.expr("try_cast(substring_index(line, ',', 1) AS INT)")
+    return header, text.where(F.col("line") != header).select(number.alias("step"), "line")
+
+
 def read_wide_matrix(spark: SparkSession, path: str, measure: str) -> DataFrame:
     """One zone x step matrix as long rows (zone_id, step, measure)."""
-    text = read_text_csv(spark, path)
-    step_col, zone_cols = text.columns[0], text.columns[1:]
-    long = text.unpivot([step_col], zone_cols, "zone_id", measure)
-    return long.select(
-        F.expr("try_cast(zone_id AS BIGINT)").alias("zone_id"),
-        F.expr(f"try_cast(`{step_col}` AS INT)").alias("step"),
-        F.expr(f"try_cast(`{measure}` AS DOUBLE)").alias(measure),
-    )
+    header, lines = read_matrix_lines(spark, path)
+    width = header.count(",")
+    zones, cells = (F.slice(F.split(x, ","), 2, width) for x in (F.lit(header), F.col("line")))
+    long = lines.select("step", F.inline(F.arrays_zip(zones.alias("zone"), cells.alias("cell"))).alias("zone", "cell"))
+    return long.select(F.expr("try_cast(zone AS BIGINT)").alias("zone_id"), "step", F.expr("try_cast(cell AS DOUBLE)").alias(measure))
 
 
 class MatrixLengthError(ValueError):
@@ -109,9 +118,8 @@ class MatrixLengthError(ValueError):
 def check_matrix_lines(spark: SparkSession, folder: str, lines: int, measures=MEASURES) -> None:
     """Fail unless every matrix of ``folder`` has ``lines`` lines with a row number of their own."""
     for m in measures:
-        text = read_text_csv(spark, os.path.join(folder, f"{m}.csv"))
-        number = F.expr(f"try_cast(`{text.columns[0]}` AS INT)")
-        found = text.agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(number).alias("numbers")).first()
+        _, text = read_matrix_lines(spark, os.path.join(folder, f"{m}.csv"))
+        found = text.agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("step").alias("numbers")).first()
         if found["lines"] != lines or found["numbers"] != lines:
             raise MatrixLengthError(f"{m}.csv has {found['lines']} lines with {found['numbers']} row numbers, but the time axis has {lines} lines")
 
@@ -123,14 +131,16 @@ def read_zone_matrices(spark: SparkSession, folder: str, measures=MEASURES) -> D
     rather than joined pairwise.  Steps count from 0 by their position, whatever
     number the files start with.
     """
-    stacked = None
+    stacked = numbers = None
     for m in measures:
+        _, lines = read_matrix_lines(spark, os.path.join(folder, f"{m}.csv"))
+        numbers = lines.select("step") if numbers is None else numbers.union(lines.select("step"))
         long = read_wide_matrix(spark, os.path.join(folder, f"{m}.csv"), m)
         long = long.select("zone_id", "step", *[(F.col(m) if o == m else F.lit(None).cast("double")).alias(o) for o in measures])
         stacked = long if stacked is None else stacked.unionByName(long)
     readings = stacked.groupBy("zone_id", "step").agg(*[F.max(m).alias(m) for m in measures])
     # One row per step of the time axis, which the calendar bounds.
-    steps = stacked.select("step").distinct().select("step", (F.row_number().over(Window.orderBy("step")) - 1).alias("_position"))
+    steps = numbers.distinct().select("step", (F.row_number().over(Window.orderBy("step")) - 1).alias("_position"))
     return readings.join(F.broadcast(steps), "step").withColumn("step", F.col("_position")).select("zone_id", "step", *measures)
 
 

@@ -40,6 +40,17 @@ def test_zone_matrices_round_trip(spark, tmp_dir):
     assert same_rows(back.select("zone_id", "step", *PN.MEASURES), readings)
 
 
+def test_matrix_of_a_very_large_network(spark, tmp_dir):
+    zones = range(1, 25_001)
+    path = os.path.join(tmp_dir, "occupancy.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(",".join(["step", *map(str, zones)]) + "\n")
+        fh.write(",".join(["0", *(f"{z}.5" for z in zones)]) + "\n")
+        fh.write(",".join(["1", "", *(str(z) for z in zones[1:])]) + "\n")
+    found = {(r["zone_id"], r["step"]): r["occupancy"] for r in C.read_wide_matrix(spark, path, "occupancy").collect()}
+    assert found == {(z, 0): z + 0.5 for z in zones} | {(z, 1): float(z) if z > 1 else None for z in zones}
+
+
 def test_time_axis_with_bom(spark, tmp_dir):
     axis = read_time_steps(spark, data_dir("sf0.001"))
     path = os.path.join(tmp_dir, "time.csv")
