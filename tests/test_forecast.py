@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 
 import pytest
@@ -129,6 +130,18 @@ def test_forecast_jobs(spark):
     assert priced.agg(F.sum("session_count")).first()[0] == held_out
 
 
+def test_zone_fits_do_not_wait_for_the_session_table(trained, tmp_path, monkeypatch):
+    s, z, _, _ = trained
+    begun = threading.Event()
+    monkeypatch.setattr(FC, "fit_or_load", lambda model, *_: begun.set() or model)
+
+    def late_sessions():
+        assert begun.wait(60)
+        return s
+
+    assert set(FC.train_tasks({"session": late_sessions, "zone": lambda: z}, str(tmp_path))) == set(FC.MODEL_TASKS)
+
+
 def test_observed_use_does_not_enter_the_forecast_price(spark):
     rows = [(8, 0, 0.9, use, 10.0) for use in (0.1, 0.2)] + [(9, 1, 0.1, 0.95, 5.0)]
     schema = "hour int, day_of_week int, prediction double, label double, kwh double"
