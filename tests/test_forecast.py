@@ -130,6 +130,22 @@ def test_forecast_jobs(spark):
     assert priced.agg(F.sum("session_count")).first()[0] == held_out
 
 
+def test_jobs_on_zones_need_no_sessions(spark, tmp_path):
+    for table in ("zone_readings", "time_steps", "grid_zones"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{data_dir('sf0.001')}/{table}.parquet")
+    d = str(tmp_path)
+    small = replace(QUICK_FORECAST, zone_forest=ForestParams(3, 4, 5), zone_boosting=BoostingParams(2, 3, 0.1, 0.8))
+    assert forecast_jobs.zone_forecast_trace(spark, d, small).count() > 0
+    with pytest.raises(FC.ModelNotTrained):
+        forecast_jobs.next_step_forecast(spark, d)
+    metrics = forecast_jobs.demand_forecast_training(spark, d, small, ["zone"])
+    assert {r["model"] for r in metrics.collect()} == {"zone_forest", "zone_boosting"}
+    assert forecast_jobs.next_step_forecast(spark, d).count() > 0
+    for job in (forecast_jobs.predict_demand, forecast_jobs.forecast_tariff_schedule):
+        with pytest.raises(FC.ModelNotTrained):
+            job(spark, d, small)
+
+
 def test_zone_fits_do_not_wait_for_the_session_table(trained, tmp_path, monkeypatch):
     s, z, _, _ = trained
     begun = threading.Event()
