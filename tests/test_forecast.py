@@ -97,6 +97,25 @@ def test_more_sessions_do_not_mean_more_rows_to_fit(spark):
     assert scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0] < 0.01
 
 
+def test_large_forests_are_saved_in_small_parts(spark, trained, tmp_path):
+    z = trained[1]
+    trees = 2 * FC.GROVE_TREES + 5
+    preset = replace(QUICK_FORECAST, zone_forest=ForestParams(trees, 4, 5))
+    FC.fit_or_load("zone_forest", z.filter("is_train"), str(tmp_path), preset)
+    saved = FC.load_model("zone_forest", str(tmp_path), spark)
+    groves = [x for x in saved.stages if hasattr(x, "getNumTrees")]
+    assert [x.getNumTrees for x in groves] == [FC.GROVE_TREES, FC.GROVE_TREES, 5]
+    assert len({x.trees[0].toDebugString.split("\n", 1)[1] for x in groves}) == 3  # each grows trees of its own
+
+    test = z.filter("not is_train").limit(20)
+    scored = saved.transform(test)
+    assert set(scored.columns) == {*test.columns, "features", "prediction"}
+    for r in scored.collect():
+        assert r["prediction"] == pytest.approx(sum(t.predict(r["features"]) for x in groves for t in x.trees) / trees)
+    weights = [r["importance"] for r in FC.feature_importances({"zone_forest": saved}, spark).collect()]
+    assert len(weights) == 9 and sum(weights) == pytest.approx(1.0, abs=1e-9)
+
+
 def test_forecast_jobs(spark):
     d = data_dir("sf0.001")
     small = replace(
