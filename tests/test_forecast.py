@@ -185,3 +185,41 @@ def test_observed_use_does_not_enter_the_forecast_price(spark):
     columns = ["hour", "session_count", "tariff_multiplier", "revenue_new"]
     assert sorted(map(tuple, priced.select(columns).collect())) == sorted(map(tuple, other.select(columns).collect()))
     assert {r["hour"]: r["tariff_multiplier"] for r in priced.collect()} == {8: pytest.approx(1.55), 9: pytest.approx(0.85 - 0.25 * 2 / 3)}
+
+
+def test_models_are_scored_while_others_still_grow(trained, tmp_path, monkeypatch):
+    s = trained[0]
+    scored = {"session_forest": threading.Event(), "session_boosting": threading.Event()}
+
+    def late_boosting(model, *_):
+        assert model != "session_boosting" or scored["session_forest"].wait(60)
+        return model
+
+    monkeypatch.setattr(FC, "fit_or_load", late_boosting)
+    FC.train_tasks({"session": lambda: s}, str(tmp_path), then=lambda model, fitted, table: scored[model].set())
+    assert all(x.is_set() for x in scored.values())
+
+
+def test_a_run_cleans_its_tables_once_and_scores_each_model_once(spark, tmp_path, monkeypatch):
+    for table in ("charge_sessions", "zone_readings", "time_steps", "grid_zones"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{data_dir('sf0.001')}/{table}.parquet")
+    calls = []
+    for module, name in ((forecast_jobs, "clean"), (forecast_jobs, "panel"), (FC, "held_out_predictions")):
+        monkeypatch.setattr(module, name, lambda *a, f=getattr(module, name), name=name: calls.append(name) or f(*a))
+    small = replace(
+        QUICK_FORECAST,
+        session_forest=ForestParams(3, 4, 5),
+        session_boosting=BoostingParams(2, 3, 0.1, 0.8),
+        zone_forest=ForestParams(3, 4, 5),
+        zone_boosting=BoostingParams(2, 3, 0.1, 0.8),
+    )
+    run = forecast_jobs.ForecastRun(spark, str(tmp_path), small)
+    best = {(r["task"], r["model"]) for r in FC.best_model(run.train()).collect()}
+    assert {(r["task"], r["model"]) for r in run.best_predictions().select("task", "model").distinct().collect()} == best
+    assert sorted(calls) == ["clean", *["held_out_predictions"] * 4, "panel"]
+
+    held_out = run.session_features.filter("not is_train")
+    priced = run.forecast_tariff_schedule().agg(F.sum("session_count"), F.sum("kwh")).first()
+    assert tuple(priced) == (held_out.count(), pytest.approx(held_out.agg(F.sum("kwh")).first()[0]))
+    assert run.next_step_forecast().count() > 0
+    assert calls.count("clean") == calls.count("panel") == 1
