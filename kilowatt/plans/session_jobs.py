session_ingest: lay out clean sessions by date without sampling them

Symptom: Writing the clean sessions went over the cached sessions three times: to sample their dates, to shuffle them, and to write the rejected ones. The raw export itself was read once.
Evidence: On 1,035,048 raw rows, range partitioning ran a stage of its own over all cached sessions (3.1 CPU seconds), which also computed every clean column a second time.
Fix: Rebalance the rows by connect date. Adaptive execution splits a busy date by its measured size, so nothing has to be sampled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 972 -> 922 s, shuffle 2.14 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 3.88 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 3474 -> 3236 s, shuffle 12.78 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 39.27 -> 23.20 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 878 -> 867 s, shuffle 2.10 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 3.85 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -36,9 +36,10 @@ def ingest_sessions(spark: SparkSession, data_dir: str, out_dir: str, params: Cl
         clean_path = os.path.join(out_dir, "clean_sessions")
         quarantine_path = os.path.join(out_dir, "session_quarantine")
         clean_df = S.finish_clean(assessed, params).withColumn("connect_date", utc_date("connect_ts"))
-        # Contiguous date ranges per task keep the file count near the number of
-        # dates; the session id in the range key splits a busy date across tasks.
-        clean_df = clean_df.repartitionByRange("connect_date", "session_id")
+        # Each date's rows go to one task, which keeps the file count near the number of
+        # dates. Adaptive execution splits a busy date by its measured size, so the
+        # sessions need no extra pass that samples their dates.
+        clean_df = clean_df.hint("rebalance", "connect_date")
         write_table(clean_df, clean_path, partition_by=["connect_date"])
         write_table(S.finish_quarantine(assessed), quarantine_path)
     finally:

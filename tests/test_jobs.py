@@ -42,6 +42,19 @@ def test_reruns_leave_the_same_tables(spark):
     assert rows(tariff_jobs.tariff_schedule(spark, d)) == rows(tariff_jobs.schedule(spark, d))
 
 
+def test_null_and_repeated_versions_are_written_once(spark, tmp_dir):
+    # Made-up export: every row of a real layout twice, then with null times, site, station, user and energy.
+    raw = read_sessions(spark, data_dir("sf0.001"))
+    empty = {c: F.lit(None).cast(raw.schema[c].dataType) for c in ("station_id", "site", "user_id", "kwh_delivered", "done_charging_time")}
+    holes = raw.limit(40).withColumns(empty | {"session_id": F.concat(F.lit("hole-"), "session_id")})
+    timeless = holes.withColumns({"session_id": F.concat(F.lit("no-"), "session_id"), "connection_time": F.lit(None).cast("string")})
+    raw.unionByName(raw).unionByName(holes).unionByName(timeless).write.parquet(os.path.join(tmp_dir, "charge_sessions.parquet"))
+    odd = read_sessions(spark, tmp_dir)
+    clean, rejected = session_jobs.session_ingest(spark, tmp_dir), session_jobs.session_quarantine(spark, tmp_dir)
+    assert rows(clean) == rows(S.clean_sessions(odd)) and rows(rejected) == rows(S.quarantined_sessions(odd))
+    assert clean.count() + rejected.count() == odd.select("session_id").distinct().count()
+
+
 def test_restated_months_follow_the_books_at_each_closing(spark):
     raw = read_sessions(spark, data_dir("odd")).cache()
     found = {(r["month"], r["closing"]): r for r in revenue_restatement(raw).collect()}

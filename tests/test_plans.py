@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -43,3 +44,11 @@ def test_session_scan_reads_only_needed_columns(spark):
 def test_feedback_loop_groups_by_policy(spark):
     plan = plan_of(monitoring_jobs.M.policy_feedback_loop(session_jobs.clean(spark, data_dir("sf0.001")), monitoring_jobs.read_policies(spark, data_dir("sf0.001"))))
     assert "FlatMapGroupsInPandas" in plan and "policy_id" in plan
+
+
+def test_clean_sessions_are_laid_out_by_date_without_sampling(spark, tmp_dir, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(session_jobs, "write_table", lambda df, path, **_: plans.update({os.path.basename(path): plan_of(df)}))
+    session_jobs.ingest_sessions(spark, data_dir("sf0.001"), tmp_dir)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plans["clean_sessions"]
+    assert "rangepartitioning" not in plans["clean_sessions"]
