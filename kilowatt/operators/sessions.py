session_quarantine: shuffle and cache the raw time text of rejected sessions only

Symptom: Every session version took its raw connection and disconnect text through the shuffle and into the cache, though only the quarantine table shows it.
Evidence: Of 1,000,000 sessions, 51,116 are rejected. The shuffle that picks the newest versions wrote 112 MB, and its largest task needed 36 MB to sort them.
Fix: Judge each version before the shuffle, and keep the text only where the version is rejected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 902 -> 776 s, shuffle 2.14 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 3.11 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 3099 -> 2904 s, shuffle 12.78 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 35.36 -> 19.12 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 941 -> 841 s, shuffle 2.10 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.07 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -180,8 +180,26 @@ def finish_quarantine(assessed: DataFrame) -> DataFrame:
     )
 
 
-def assessed_sessions(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING, extra: Sequence[str] = ()) -> DataFrame:
-    return assess(latest_versions(session_versions(raw, extra)), params)
+def without_accepted_text(versions: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
+    """Versions with the raw time text of rejected ones only; for the others it is null.
+
+    Only the quarantine table shows that text, and it is a wide part of each row.
+    """
+    text = {c: F.when(F.col("status") != "ok", F.col(c)) for c in ("connection_time", "disconnect_time")}
+    return assess(versions, params).withColumns(text).select(*versions.columns)
+
+
+def assessed_sessions(
+    raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING, extra: Sequence[str] = (), accepted_text: bool = True
+) -> DataFrame:
+    """The newest version of each session with its measures and status.
+
+    Without ``accepted_text``, accepted sessions lose their raw time text before the shuffle.
+    """
+    versions = session_versions(raw, extra)
+    if not accepted_text:
+        versions = without_accepted_text(versions, params)
+    return assess(latest_versions(versions), params)
 
 
 def clean_sessions(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING, extra: Sequence[str] = ()) -> DataFrame:
@@ -191,7 +209,7 @@ def clean_sessions(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING, ex
 
 def quarantined_sessions(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:
     """One row per session that cleaning rejects, with the reason."""
-    return finish_quarantine(assessed_sessions(raw, params))
+    return finish_quarantine(assessed_sessions(raw, params, accepted_text=False))
 
 
 def cleaning_audit(raw: DataFrame, params: CleaningParams = DEFAULT_CLEANING) -> DataFrame:

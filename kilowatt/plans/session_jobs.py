@@ -31,7 +31,7 @@ def ingest_sessions(spark: SparkSession, data_dir: str, out_dir: str, params: Cl
 
     Cleaning runs once: its result is persisted while both tables are written.
     """
-    assessed = S.assessed_sessions(read_sessions(spark, data_dir), params).persist()
+    assessed = S.assessed_sessions(read_sessions(spark, data_dir), params, accepted_text=False).persist()
     try:
         clean_path = os.path.join(out_dir, "clean_sessions")
         quarantine_path = os.path.join(out_dir, "session_quarantine")

@@ -79,6 +79,23 @@ def test_audit_and_quarantine(dirty):
     assert q["s7"]["session_hours"] is None and q["s6"]["session_hours"] == pytest.approx(48.0)
 
 
+def test_only_rejected_sessions_carry_their_time_text(spark, dirty):
+    # Made-up later versions: one spoils an accepted session, one mends a rejected one, one has no times at all.
+    later = [
+        raw_row("s1", "a", "N/A", "2024-01-01 12:00:00", None, 10.0, modified=WALL + dt.timedelta(1)),
+        raw_row("s7", "c", "2024-01-01 08:00:00", "2024-01-01 09:00:00", None, 5.0, modified=WALL + dt.timedelta(1)),
+        raw_row("s9", "c", None, None, None, None),
+    ]
+    raw = dirty.unionByName(spark.createDataFrame(later, CHARGE_SESSIONS))
+    text = ("connection_time", "disconnect_time")
+    whole, lean = by_id(S.assessed_sessions(raw)), by_id(S.assessed_sessions(raw, accepted_text=False))
+    assert {s for s, r in whole.items() if r["status"] != "ok"} == {"s1", "s3", "s6", "s9"}
+    for sid, r in whole.items():
+        expect = r.asDict() | (dict.fromkeys(text) if r["status"] == "ok" else {})
+        assert {k: str(v) for k, v in lean[sid].asDict().items()} == {k: str(v) for k, v in expect.items()}
+    assert lean["s1"]["connection_time"] == "N/A"
+
+
 def test_results_do_not_depend_on_session_time_zone(spark, dirty):
     before = sorted(map(tuple, S.clean_sessions(dirty).select("session_id", F.unix_micros("connect_ts")).collect()))
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
